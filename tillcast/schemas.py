@@ -74,6 +74,10 @@ FEED_SCHEMA = schema_of(
     **dict.fromkeys(RAW_COLUMNS, TEXT),
 )
 
+UPLOADS_SCHEMA = schema_of(
+    upload_id=WHOLE, file_name=TEXT, received_at=TimestampNTZType(), csv_text=TEXT
+)
+
 # The published tables. `products` holds cleaned invoices rather than a catalogue, and
 # `inventory` records units sold on the sale date rather than stock on hand.
 TABLE_SCHEMAS = {
