@@ -15,7 +15,7 @@ from tillcast.functions.smoothing import (
     holt_error_sums,
     holt_fits,
 )
-from tillcast.operators.series import observations, period_totals
+from tillcast.operators.series import observations
 
 OK, TOO_SHORT, NON_FINITE = "ok", "too_short", "non_finite"
 
@@ -28,7 +28,7 @@ Z_95 = 1.96
 
 def trend_models(series: DataFrame, fewest_points: int = FEWEST_POINTS) -> DataFrame:
     """Add Holt's `fit` with its estimated start to each series that is long enough."""
-    fits = holt_fits(F.col("values").cast("array<double>"))
+    fits = holt_fits("values")
     return series.where(F.col("points") >= fewest_points).withColumn("fit", fits.estimated)
 
 
@@ -65,7 +65,7 @@ def product_models(inventory: DataFrame) -> DataFrame:
     return (
         history.daily_demand(inventory)
         .where(F.col("points") >= FEWEST_POINTS)
-        .withColumn("fits", holt_fits(F.col("values")))
+        .withColumn("fits", holt_fits("values"))
         .select("product_name", "points", "fits.*")
         .unpivot(["product_name", "points"], ["estimated", "simple"], "start_kind", "fit")
         .select("product_name", "start_kind", "points", "fit.*")
@@ -103,7 +103,7 @@ def daily_backtest(inventory: DataFrame) -> DataFrame:
     return (
         history.daily_demand(inventory)
         .where(forecasts > 0)
-        .withColumn("errors", holt_error_sums(F.col("values")))
+        .withColumn("errors", holt_error_sums("values"))
         .select(
             "product_name",
             forecasts.cast("bigint").alias("forecasts"),
@@ -159,13 +159,10 @@ def branch_weekly_forecast(products: DataFrame) -> DataFrame:
 
 def intermittent_forecast(products: DataFrame) -> DataFrame:
     """Mean daily units per branch and line by Croston's method, which suits occasional sales."""
-    rows = products.dropna(subset=list(SHELF_KEYS))
-    units = F.sum(F.col("quantity").cast("double"))
-    demand_days = period_totals(rows, SHELF_KEYS, "sale_date", DAY, units).where("value > 0")
     return (
-        observations(demand_days, SHELF_KEYS)
+        observations(history.demand_days(products), SHELF_KEYS)
         .where(F.col("observed_count") >= 2)
-        .withColumn("fit", croston_fit(F.col("observed")))
+        .withColumn("fit", croston_fit("observed"))
         .select(
             *SHELF_KEYS,
             F.col("observed_count").cast("bigint").alias("demand_days"),

@@ -56,6 +56,12 @@ def weekly_demand(products: DataFrame) -> DataFrame:
     return _complete_series(rows, SHELF_KEYS, "sale_date", WEEK, unit_sum("quantity"))
 
 
+def demand_days(products: DataFrame) -> DataFrame:
+    """Units per branch, product line and day, for the days on which they are positive."""
+    rows, units = products.dropna(subset=list(SHELF_KEYS)), F.sum(F.col("quantity").cast("double"))
+    return period_totals(rows, SHELF_KEYS, "sale_date", DAY, units).where("value > 0")
+
+
 def daily_branch_revenue(sales: DataFrame) -> DataFrame:
     """Each branch's revenue for every day from its first sale through the table's last."""
     rows = complete_sales(sales, "branch")

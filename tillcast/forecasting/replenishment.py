@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.forecasting import history
 from tillcast.forecasting.history import SHELF_KEYS
-from tillcast.functions.periods import WEEK
+from tillcast.functions.columns import computed_once
+from tillcast.functions.periods import DAY, WEEK
 from tillcast.functions.smoothing import holt_fits
 from tillcast.reports.stock import located_inventory
 
@@ -43,6 +44,34 @@ def cover_targets(products: DataFrame, percent: int = 95) -> DataFrame:
     )
 
 
+def dormant_lines(products: DataFrame, waits: float = 5.0, fewest_days: int = 5) -> DataFrame:
+    """Lines that a branch has stopped selling, where further deliveries would be overstock.
+
+    A line that sold on at least `fewest_days` is dormant once the branch has gone on trading for
+    more than `waits` of the line's mean waits without selling it. For five, chance alone would do
+    that less than once in a hundred times.
+    """
+    branch_last_day = F.max("last_day").over(Window.partitionBy("branch"))
+    return (
+        history.demand_days(products)
+        .groupBy(*SHELF_KEYS)
+        .agg(
+            F.count("*").alias("demand_days"),
+            F.max("period").alias("last_day"),
+            F.try_divide(F.max("period") - F.min("period"), F.count("*") - 1).alias("mean_wait"),
+        )
+        .select(
+            *SHELF_KEYS,
+            "demand_days",
+            DAY.start(F.col("last_day")).alias("last_date"),
+            "mean_wait",
+            (branch_last_day - F.col("last_day")).alias("silent_days"),
+        )
+        .where(F.col("demand_days") >= fewest_days)
+        .where(F.col("silent_days") > F.col("mean_wait") * waits)
+    )
+
+
 def restock_alerts(
     inventory: DataFrame,
     sales: DataFrame,
@@ -79,10 +108,9 @@ def restock_alerts(
     fit, stock, forecast = F.col("fit"), F.col("stock_units"), F.col("forecast_units")
     expected = (fit.final_level + fit.final_trend * ((lead_weeks + 1) / 2)) * lead_weeks
     weekly_error = F.sqrt(F.greatest(fit.sse, F.lit(0.0)) / (F.col("points") - 2))
-    fits = holt_fits(F.col("values").cast("array<double>"), SHELF_ALPHA, SHELF_BETA)
+    fits = holt_fits("values", SHELF_ALPHA, SHELF_BETA)
     return (
-        # Coming from a generator, the fit is computed once and not again by the filter below.
-        series.withColumn("fit", F.explode_outer(F.array(fits.estimated)))
+        series.withColumn("fit", computed_once(fits.estimated))
         .select(
             "branch",
             "product_name",

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import column_function
+
 # Tills report money to four decimals; one tick is the smallest such step.
 MONEY_DECIMALS = 4
 TICKS_PER_UNIT = 10.0**MONEY_DECIMALS
@@ -13,22 +15,20 @@ TICKS_PER_UNIT = 10.0**MONEY_DECIMALS
 _LARGEST_EXACT_AMOUNT = 2.0**53 / TICKS_PER_UNIT
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def finite(amount: Column | str) -> Column:
+@column_function
+def finite(amount: Column) -> Column:
     """The amount, or null if it is NaN or infinite."""
-    amount = _column(amount)
     return F.when(F.abs(amount) < math.inf, amount)
 
 
-def ticks(amount: Column | str) -> Column:
+@column_function
+def ticks(amount: Column) -> Column:
     """The amount as a whole number of ten-thousandths, which doubles add without error."""
-    return F.rint(_column(amount) * TICKS_PER_UNIT)
+    return F.rint(amount * TICKS_PER_UNIT)
 
 
-def money_sum(amount: Column | str) -> Column:
+@column_function
+def money_sum(amount: Column) -> Column:
     """The sum of the finite amounts in a group, 0 without any.
 
     A plain sum of doubles depends on the order of its terms, so ranks and ties would change with
@@ -36,7 +36,6 @@ def money_sum(amount: Column | str) -> Column:
     That is exact for four-decimal amounts, loses nothing of finer ones, and unlike a decimal sum
     it cannot overflow and stays in primitive arithmetic.
     """
-    amount = _column(amount)
     whole = F.when(F.abs(amount) < _LARGEST_EXACT_AMOUNT, ticks(amount)).otherwise(0.0)
     rest = finite(amount) - whole / TICKS_PER_UNIT
     return F.coalesce(F.sum(whole) / TICKS_PER_UNIT + F.sum(rest), F.lit(0.0))

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillcast.functions.amounts import finite
+from tillcast.functions.columns import column_function
 from tillcast.schemas import DATE, NUMBER, TEXT, WHOLE, InvoiceField
 
 # What spreadsheets and tills write into a field that has no value.
@@ -35,63 +36,76 @@ FIRST_YEAR, LAST_YEAR = "1678", "2261"
 # Spark's casts also accept text such as "1d", "0x1p3" or "2024", so the form is checked first.
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _NUMERAL = r"\A *+[+-]?+(?=\.?[0-9])[0-9]*+\.?+[0-9]*+(?:[eE][+-]?[0-9]++)?+ *+\z"
-_MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 _YEAR_MONTH_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIME_OF_DAY = r"\A([01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?\z"
 
 
+@column_function
 def read_text(text: Column) -> Column:
     """The text exactly as it is, or null for a missing marker."""
     return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
+@column_function
 def read_number(text: Column) -> Column:
     """A finite decimal numeral with optional sign, point, exponent and outer spaces."""
     return F.when(text.rlike(_NUMERAL), finite(text.try_cast("double")))
 
 
+@column_function
 def read_quantity(text: Column) -> Column:
     """A number that is whole and fits 64 bits: "3.0" and "3e2" read, "2.5" does not."""
-    nearest = F.trim(text).try_cast("decimal(38, 0)").try_cast("bigint")
-    digits = _significant_digits(text)
-    # Rounding changes the digits of any number that is not whole, however slightly. The size
-    # check keeps absurd exponents away from the decimal cast.
-    is_whole = F.abs(text.try_cast("double")).between(1.0, 1e19) & (
-        digits == _significant_digits(nearest.cast("string"))
-    )
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).when(
-        text.rlike(_NUMERAL), F.when(digits == "", 0).when(is_whole, nearest)
-    )
+    # Few quantities need the long way. Inside a lambda it stays out of the generated code, which
+    # would otherwise grow too large for the JVM to compile when all fields are read at once.
+    long_way = F.transform(F.array(text), _whole_number)[0]
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).when(text.rlike(_NUMERAL), long_way)
+
+
+def _whole_number(numeral: Column) -> Column:
+    nearest = F.trim(numeral).try_cast("decimal(38, 0)").try_cast("bigint")
+    digits = _significant_digits(numeral)
+    # The size check keeps absurd exponents away from the decimal cast. Rounding then changes the
+    # digits of any number that is not whole, however slightly.
+    in_range = F.abs(numeral.try_cast("double")).between(1.0, 1e19)
+    is_whole = digits == _significant_digits(nearest.cast("string"))
+    return F.when(digits == "", 0).when(in_range & is_whole, nearest)
 
 
 def _significant_digits(numeral: Column) -> Column:
     return F.btrim(F.regexp_replace(numeral, "[eE].*|[^0-9]", ""), F.lit("0"))
 
 
+@column_function
 def read_date(text: Column) -> Column:
     """A real day written as month/day/year, such as 1/5/2024 or 01/05/2024."""
-    in_range = F.substring(text, -4, 4).between(FIRST_YEAR, LAST_YEAR)
-    reordered = F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
-    return F.when(text.rlike(_MONTH_DAY_YEAR) & in_range, reordered.try_cast("date"))
+    year = F.substring(text, -4, 4)
+    month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    day = F.concat_ws("-", year, month_day).try_cast("date")
+    return F.when(text.rlike(_MONTH_DAY_YEAR) & year.between(FIRST_YEAR, LAST_YEAR), day)
 
 
+@column_function
 def read_iso_date(text: Column) -> Column:
     """A real day written exactly like 2024-01-05."""
     in_range = F.substring(text, 1, 4).between(FIRST_YEAR, LAST_YEAR)
     return F.when(text.rlike(_YEAR_MONTH_DAY) & in_range, text.try_cast("date"))
 
 
+@column_function
 def lenient_date(text: Column) -> Column:
     """A day in either the month/day/year or the ISO form."""
     return F.coalesce(read_date(text), read_iso_date(text))
 
 
+@column_function
 def strict_date(text: Column) -> Column:
     """Like `lenient_date`, but the job fails on text that is neither missing nor a date."""
     failure = F.raise_error(F.concat(F.lit("Not a date: "), text))
     return F.when(read_text(text).isNotNull(), F.coalesce(lenient_date(text), failure))
 
 
+@column_function
 def read_hour(text: Column) -> Column:
     """The hour of a 24-hour time such as 9:05 or 21:05:30."""
     return F.regexp_extract(text, _TIME_OF_DAY, 1).try_cast("int")
@@ -102,4 +116,4 @@ _READERS = {TEXT: read_text, NUMBER: read_number, WHOLE: read_quantity, DATE: re
 
 def read_field(field: InvoiceField) -> Column:
     """The field's raw column, read as its type and given its cleaned name."""
-    return _READERS[field.kind](F.col(field.raw_name)).alias(field.name)
+    return _READERS[field.kind](field.raw_name).alias(field.name)

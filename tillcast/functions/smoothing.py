@@ -10,6 +10,8 @@ Holt's linear trend (Holt 1957) in error-correction form is, for each value y in
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import column_function
+
 # The demand model's smoothing constants for level and trend.
 DEMAND_ALPHA, DEMAND_BETA = 0.8, 0.2
 
@@ -25,8 +27,9 @@ def _first_step(values: Column) -> Column:
     return F.get(values, 1) - F.get(values, 0)
 
 
+@column_function
 def holt_fits(values: Column, alpha: float = DEMAND_ALPHA, beta: float = DEMAND_BETA) -> Column:
-    """Fit Holt's model to an array of doubles from two different starts, in one pass.
+    """Fit Holt's model to an array of numbers from two different starts, in one pass.
 
     The result has the fields `simple`, which starts on the line through the first two values, and
     `estimated`, which starts where the sum of squared errors is least. Each is a struct of
@@ -36,7 +39,7 @@ def holt_fits(values: Column, alpha: float = DEMAND_ALPHA, beta: float = DEMAND_
     unit of starting level (`a`) or trend (`b`) moves every prediction, and regresses the errors on
     those two effects. The coefficients are the shift from the simple start to the best one.
     """
-    trend_gain = alpha * beta
+    values, trend_gain = values.cast("array<double>"), alpha * beta
     zero, one = F.lit(0.0), F.lit(1.0)
     start_trend = _first_step(values)
     start_level = F.get(values, 0) - start_trend
@@ -93,6 +96,7 @@ def holt_fits(values: Column, alpha: float = DEMAND_ALPHA, beta: float = DEMAND_
     return F.aggregate(values, start, step, finish)
 
 
+@column_function
 def holt_error_sums(
     values: Column, alpha: float = DEMAND_ALPHA, beta: float = DEMAND_BETA
 ) -> Column:
@@ -123,6 +127,7 @@ def holt_error_sums(
     return F.aggregate(F.slice(values, 3, F.size(values)), start, step)
 
 
+@column_function
 def croston_fit(demands: Column, alpha: float = INTERMITTENT_ALPHA) -> Column:
     """Smooth demand sizes and the waits between them separately (Croston 1972).
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import UnusableInputError
+from tillcast.functions.columns import computed_once
 from tillcast.functions.parsing import read_date, read_field, read_number, read_quantity, read_text
 from tillcast.operators.skew import first_per_key, salted_join
 from tillcast.schemas import (
@@ -50,7 +51,7 @@ def typed(raw: DataFrame) -> DataFrame:
 
 def with_id_read(raw: DataFrame) -> DataFrame:
     """Turn every missing invoice id into null, so that all of them group together."""
-    return raw.withColumn("invoice_id", read_text(F.col("invoice_id")))
+    return raw.withColumn("invoice_id", read_text("invoice_id"))
 
 
 def is_unusable(amount: Column) -> Column:
@@ -70,9 +71,9 @@ def fault(sale_date: Column, unit_price: Column, quantity: Column) -> Column:
 def raw_fault() -> Column:
     """The `fault` of a row whose fields are still text."""
     return fault(
-        read_date(F.col("date_text")),
-        read_number(F.col("unit_price")),
-        read_quantity(F.col("quantity")),
+        read_date("date_text"),
+        read_number("unit_price"),
+        read_quantity("quantity"),
     )
 
 
@@ -84,7 +85,8 @@ def judge(raw: DataFrame, file_key: str | None = None) -> DataFrame:
     keys = [file_key, "invoice_id"] if file_key else ["invoice_id"]
     firsts = first_per_key(with_id_read(conform(raw)), keys, ["row_id"])
     rows = typed(firsts.withColumn("raw_date", F.col("date_text")))
-    return rows.withColumn("fault", fault(rows.sale_date, rows.unit_price, rows.quantity))
+    verdict = fault(rows.sale_date, rows.unit_price, rows.quantity)
+    return rows.withColumn("fault", computed_once(verdict))
 
 
 def survivors(judged: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def rejects(raw: DataFrame) -> DataFrame:
 
     A repeat also names the `first_row_id` of its invoice.
     """
-    keyed = conform(raw).withColumn("read_id", read_text(F.col("invoice_id")))
+    keyed = conform(raw).withColumn("read_id", read_text("invoice_id"))
     firsts = repeated_ids(raw).withColumnRenamed("invoice_id", "read_id")
     is_repeat = F.col("row_id") > F.col("first_row_id")
     return (

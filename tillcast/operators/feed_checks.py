@@ -5,6 +5,7 @@ The feed is a raw batch whose rows also carry their `file_id` and the time they
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillcast.functions.amounts import unit_sum
 from tillcast.functions.parsing import (
@@ -21,15 +22,14 @@ from tillcast.schemas import DATE, INVOICE_FIELDS, NUMBER, RAW_COLUMNS, TEXT, WH
 
 def date_quality(feed: DataFrame) -> DataFrame:
     """Per file, how many dates are valid, recoverable as ISO dates, missing or broken."""
-    text = F.col("date_text")
     copies = F.col("copies")
+    is_valid, missing = read_date("date_text").isNotNull(), read_text("date_text").isNull()
     # A file repeats few date texts many times, so they are counted before they are read.
     dates = (
-        feed.groupBy("file_id", text)
+        feed.groupBy("file_id", "date_text")
         .agg(F.count("*").alias("copies"))
-        .withColumns({"date": lenient_date(text), "valid": read_date(text).isNotNull()})
+        .withColumns({"date": lenient_date("date_text"), "valid": is_valid})
     )
-    missing = read_text(text).isNull()
     return (
         dates.groupBy("file_id")
         .agg(
@@ -45,11 +45,38 @@ def date_quality(feed: DataFrame) -> DataFrame:
     )
 
 
+def recoverable_dates(raw: DataFrame) -> DataFrame:
+    """The rows that cleaning drops for their date, with the day a lenient reading would give."""
+    rows = cleaning.invalid_dates(cleaning.judge(raw))
+    return rows.withColumn("recovered_date", lenient_date("date_text"))
+
+
+def resent_files(feed: DataFrame) -> DataFrame:
+    """The files that hold the same records, in any order, as an earlier one: `first_file_id`.
+
+    A file is compared by the number of its records and the sum of their 64-bit hashes. Tasks add
+    these up separately, so no file is sorted or gathered.
+    """
+    # The hash passes over nulls, so it is told where they are.
+    parts = [part for name in RAW_COLUMNS for part in (F.isnull(name), name)]
+    first = F.min("file_id").over(Window.partitionBy("row_count", "fingerprint"))
+    return (
+        cleaning.conform(feed)
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(F.xxhash64(*parts).cast("decimal(28, 0)")).alias("fingerprint"),
+        )
+        .select("file_id", first.alias("first_file_id"), "row_count")
+        .where("file_id > first_file_id")
+    )
+
+
 def column_profile(feed: DataFrame) -> DataFrame:
     """Per invoice field: missing, unreadable and distinct values, length and numeric range."""
     text, copies = F.col("text"), F.col("copies")
 
-    def holds(kind) -> Column:
+    def holds(kind: DataType) -> Column:
         return F.col("column_name").isin([f.raw_name for f in INVOICE_FIELDS if f.kind == kind])
 
     # Each different text is read once. The rows without copies keep an empty feed's fields listed.
@@ -62,14 +89,14 @@ def column_profile(feed: DataFrame) -> DataFrame:
         .groupBy("column_name", "text")
         .agg(F.count("*").alias("copies"))
         .unionByName(fields, allowMissingColumns=True)
-        .withColumn("text", read_text(text))
+        .withColumn("text", read_text("text"))
         .withColumn(
             "value",
-            F.when(holds(NUMBER), read_number(text)).when(holds(WHOLE), read_quantity(text)),
+            F.when(holds(NUMBER), read_number("text")).when(holds(WHOLE), read_quantity("text")),
         )
     )
     readable = (
-        holds(TEXT) | F.col("value").isNotNull() | (holds(DATE) & read_date(text).isNotNull())
+        holds(TEXT) | F.col("value").isNotNull() | (holds(DATE) & read_date("text").isNotNull())
     )
     return texts.groupBy("column_name").agg(
         unit_sum(F.when(text.isNull(), copies)).alias("missing_count"),
@@ -83,7 +110,7 @@ def column_profile(feed: DataFrame) -> DataFrame:
 
 def repeated_invoices(feed: DataFrame) -> DataFrame:
     """Per repeated id: how its copies differ, and whether keeping the first loses a usable one."""
-    contents = [read_text(F.col(name)) for name in RAW_COLUMNS if name != "invoice_id"]
+    contents = [read_text(name) for name in RAW_COLUMNS if name != "invoice_id"]
     rows = cleaning.with_id_read(cleaning.conform(feed))
     copies = salted_join(rows, cleaning.repeated_ids(feed), "invoice_id", "left_semi").select(
         "invoice_id",

@@ -8,7 +8,7 @@ Under these rules, loading files one after another gives each key to its earlies
 (file, row) order. A whole backlog is therefore planned in one pass, not one load per file.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,11 +19,24 @@ from tillcast.functions.parsing import read_date, read_number, read_quantity
 from tillcast.operators import cleaning
 from tillcast.operators.membership import KeyFilter
 from tillcast.operators.skew import first_per_key
-from tillcast.schemas import SOURCE_FIELDS, TABLE_SCHEMAS, UNKNOWN_ID
+from tillcast.schemas import (
+    INVOICE_FIELDS,
+    REQUIRED_HEADERS,
+    SOURCE_FIELDS,
+    TABLE_SCHEMAS,
+    UNKNOWN_ID,
+)
 
 _SHARED_VIEW = ("invoice_id", "sale_date", "quantity", "total", "branch", "product_line")
 
 
+def fields_for(tables: Sequence[str], raw: DataFrame) -> DataFrame:
+    """A raw batch without the fields that neither cleaning nor any of the tables needs."""
+    taken = {SOURCE_FIELDS.get(name, name) for t in tables for name in TABLE_SCHEMAS[t].names}
+    spare = [f for f in INVOICE_FIELDS if f.name not in taken and f.header not in REQUIRED_HEADERS]
+    return raw.drop(*[field.raw_name for field in spare])
+
+
 def shape_for(table: str, invoices: DataFrame, *carried: str) -> DataFrame:
     """Cleaned invoices in the columns of `products`, `sales` or `inventory`."""
     columns = [f"{SOURCE_FIELDS.get(name, name)} AS {name}" for name in TABLE_SCHEMAS[table].names]
@@ -136,15 +149,14 @@ def mark_existing(cleaned: DataFrame, sales: DataFrame) -> DataFrame:
 
 def audit_files(feed: DataFrame, sales: DataFrame) -> DataFrame:
     """Account for every row of every file, as if the files were loaded one after another."""
+    price, quantity = read_number("unit_price"), read_quantity("quantity")
+    bad_value = cleaning.is_unusable(price) | cleaning.is_unusable(quantity)
     rows = cleaning.with_id_read(cleaning.conform(feed)).select(
         "file_id",
         "invoice_id",
         "row_id",
-        read_date(F.col("date_text")).alias("sale_date"),
-        (
-            cleaning.is_unusable(read_number(F.col("unit_price")))
-            | cleaning.is_unusable(read_quantity(F.col("quantity")))
-        ).alias("bad_value"),
+        read_date("date_text").alias("sale_date"),
+        bad_value.alias("bad_value"),
     )
     firsts = (
         rows.groupBy("file_id", "invoice_id")

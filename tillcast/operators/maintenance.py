@@ -1,76 +1,12 @@
-"""Checks and corrections of what the store already holds."""
+"""Rewriting tables: dropping verbatim copies and merging in corrected invoices."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.amounts import finite, round_money
 from tillcast.operators.loading import shape_for
 from tillcast.operators.skew import first_per_key, salted_join
 from tillcast.schemas import UNKNOWN_ID
 
-TAX_RATE = 0.05
-
-# Amounts that differ by no more than a cent agree.
-AMOUNT_TOLERANCE = 0.01
-
-
-def amount_mismatches(products: DataFrame) -> DataFrame:
-    """The invoices whose cost, tax or total does not follow from their other amounts."""
-    price, cogs, tax, total = (finite(name) for name in ("unit_price", "cogs", "tax", "total"))
-
-    def differ(stated: Column, computed: Column) -> Column:
-        gap = F.abs(stated - computed)
-        # Rounding is slow, and cannot lift a gap that is within the tolerance above it.
-        return (gap > AMOUNT_TOLERANCE) & (round_money(gap) > AMOUNT_TOLERANCE)
-
-    return products.select(
-        "invoice_id",
-        "sale_date",
-        "branch",
-        "cogs",
-        "tax",
-        "total",
-        differ(cogs, price * F.col("quantity")).alias("bad_cogs"),
-        differ(tax, cogs * TAX_RATE).alias("bad_tax"),
-        differ(total, cogs + tax).alias("bad_total"),
-    ).where("bad_cogs OR bad_tax OR bad_total")
-
-
-def disagreements(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ids that the three invoice tables do not hold once each with one date and quantity."""
-
-    def facts(table: str, date: str, quantity: str) -> DataFrame:
-        return tables[table].selectExpr(
-            f"'{table}' AS source", "invoice_id", f"{date} AS date", f"{quantity} AS quantity"
-        )
-
-    def rows_in(table: str) -> Column:
-        return F.count_if(F.col("source") == table)
-
-    def varies(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return partly_null | ~F.min(name).eqNullSafe(F.max(name))
-
-    return (
-        facts("products", "sale_date", "quantity")
-        .unionByName(facts("sales", "sale_date", "quantity_sold"))
-        .unionByName(facts("inventory", "restock_date", "stock_quantity"))
-        .groupBy("invoice_id")
-        .agg(
-            rows_in("products").alias("product_rows"),
-            rows_in("sales").alias("sales_rows"),
-            rows_in("inventory").alias("inventory_rows"),
-            varies("date").alias("dates_differ"),
-            varies("quantity").alias("quantities_differ"),
-        )
-        .where(
-            "product_rows != 1 OR sales_rows != 1 OR inventory_rows != 1"
-            " OR dates_differ OR quantities_differ"
-        )
-    )
-
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each different row once, with the number of `copies` it stands for."""

@@ -3,21 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions import csv_text
 from tillcast.functions.parsing import read_date
 from tillcast.operators import cleaning
 from tillcast.schemas import CLEAN_COLUMNS, HEADERS
-from tillcast.sources.uploads import (
-    absent_headers,
-    header_of,
-    is_known_header,
-    raw_records,
-    split_uploads,
-)
+from tillcast.sources.uploads import raw_records, split_uploads
 
 
 def scan(uploads: DataFrame) -> DataFrame:
     """Every record of every well-formed file, typed but not cleaned."""
-    records = raw_records(split_uploads(uploads), F.col("long_records") == 0)
+    records = raw_records(split_uploads(uploads).where("long_records = 0"))
     return cleaning.typed(records.drop("extra_fields"))
 
 
@@ -29,7 +24,7 @@ def unreadable_files(uploads: DataFrame) -> DataFrame:
 
 def raw_batch(uploads: DataFrame) -> DataFrame:
     """The records of the files that can be cleaned, with the record number as `row_id`."""
-    records = raw_records(split_uploads(uploads), F.col("fault").isNull())
+    records = raw_records(split_uploads(uploads).where("fault IS NULL"))
     return records.withColumnRenamed("record_no", "row_id")
 
 
@@ -44,7 +39,7 @@ def verdicts(uploads: DataFrame) -> DataFrame:
         .groupBy("upload_id", "invoice_id")
         .agg(
             F.min_by(cleaning.raw_fault().isNull(), "row_id").alias("survives"),
-            F.bool_or(read_date(F.col("date_text")).isNotNull()).alias("dated"),
+            F.bool_or(read_date("date_text").isNotNull()).alias("dated"),
         )
         .groupBy("upload_id")
         .agg(F.count_if("survives").alias("clean_rows"), F.bool_or("dated").alias("dated"))
@@ -71,28 +66,29 @@ def verdicts(uploads: DataFrame) -> DataFrame:
 
 def header_layouts(uploads: DataFrame) -> DataFrame:
     """One row per list of headers in use, with how it maps to the standard column names."""
-    headers = F.col("headers")
 
     def standard_name(header: Column, index: Column) -> Column:
-        place = F.array_position(F.lit(list(HEADERS)), header).cast("int")
-        name = F.get(F.lit(list(CLEAN_COLUMNS)), place - 1)
-        return F.when(is_known_header(headers, index), name).otherwise(header)
+        field_no = F.array_position("positions", index).cast("int") - 1
+        return F.coalesce(F.get(F.lit(list(CLEAN_COLUMNS)), field_no), header)
 
+    unknown = F.transform(csv_text.unknown_positions("headers"), lambda i: F.get("headers", i))
     return (
-        uploads.groupBy(header_of(F.col("csv_text")).alias("headers"))
+        uploads.select("upload_id", csv_text.headers_of("csv_text").alias("headers"))
+        .groupBy("headers")
         .agg(
             F.min("upload_id").alias("first_upload_id"),
             F.max("upload_id").alias("last_upload_id"),
             F.count("*").alias("file_count"),
         )
-        .where(F.size(headers) > 0)
+        .where("size(headers) > 0")
+        .withColumn("positions", csv_text.field_positions("headers"))
         .select(
             "first_upload_id",
             "last_upload_id",
             "file_count",
-            headers,
-            F.transform(headers, standard_name).alias("standard_names"),
-            F.filter(headers, lambda _, i: ~is_known_header(headers, i)).alias("unknown_headers"),
-            absent_headers(sorted(HEADERS), headers).alias("absent_headers"),
+            "headers",
+            F.transform("headers", standard_name).alias("standard_names"),
+            unknown.alias("unknown_headers"),
+            csv_text.absent_headers("headers", tuple(sorted(HEADERS))).alias("absent_headers"),
         )
     )

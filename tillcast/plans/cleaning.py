@@ -2,22 +2,21 @@
 
 import logging
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import UnusableInputError
 from tillcast.operators import cleaning, upload_checks
-from tillcast.sources.scratch import Staged, stage
+from tillcast.sources.scratch import Discardable, Staged, stage
 from tillcast.sources.store import Table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class CleanedBatch:
-    """A staged batch after cleaning. As a context manager it frees its scratch space at the end.
+class CleanedBatch(Discardable):
+    """A staged batch after cleaning.
 
     `file_key` is the column that tells separately cleaned files apart, if there is one.
     """
@@ -50,10 +49,8 @@ class CleanedBatch:
         clean_rows = F.count_if(F.isnull("fault")).alias("clean_rows")
         return self.judged.rows.groupBy(self.file_key).agg(clean_rows)
 
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *error: object) -> None:
+    def discard(self) -> None:
+        """Free the staged rows."""
         self.judged.discard()
 
 
@@ -61,7 +58,7 @@ def clean_batch(raw: DataFrame) -> CleanedBatch:
     """Clean raw rows as one batch, and fail if it is empty, lacks a column or has no survivor."""
     batch = _clean(raw, None)
     if batch.row_count == 0:
-        batch.judged.discard()
+        batch.discard()
         raise _nothing_usable(raw)
     return batch
 

@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.queries import cleaning, exports, forecasts, loading, reports
+from tillcast.queries import cleaning, exports, forecasts, loading, quality, reports
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (cleaning, loading, forecasts, exports, reports)
+    for module in (cleaning, quality, loading, forecasts, exports, reports)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -1,8 +1,7 @@
-"""Cleaning the feed and the uploads, and checking them before a load."""
+"""Cleaning the feed and the uploads."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators import feed_checks, upload_checks
 from tillcast.plans import cleaning
 from tillcast.queries import inputs
 from tillcast.schemas import CLEAN_COLUMNS
@@ -30,31 +29,6 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repeated_invoice_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that repeat in the feed, and whether their copies conflict."""
-    return feed_checks.repeated_invoices(inputs.feed(spark, data_dir))
-
-
-def date_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, recoverable, missing and broken dates per delivered file."""
-    return feed_checks.date_quality(inputs.feed(spark, data_dir))
-
-
-def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, unreadable and distinct values, length and range of each raw column."""
-    return feed_checks.column_profile(inputs.feed(spark, data_dir))
-
-
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five cleaned invoices of every delivered file."""
-    return feed_checks.preview(inputs.feed(spark, data_dir))
-
-
-def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long invoices take to arrive, per branch and month."""
-    return feed_checks.arrival_lags(inputs.feed(spark, data_dir))
-
-
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All uploaded records as one typed table, uncleaned. Unreadable files are reported."""
     unreadable = inputs.trial_table(spark, "unreadable_uploads")
@@ -66,13 +40,3 @@ def clean_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = inputs.trial_table(spark, "quarantined_uploads")
     batch = cleaning.clean_uploads(inputs.uploads(spark, data_dir), quarantine)
     return batch.rows.selectExpr("upload_id", "row_id AS record_no", *CLEAN_COLUMNS, "extra_fields")
-
-
-def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict for each upload, before anything is loaded."""
-    return upload_checks.verdicts(inputs.uploads(spark, data_dir))
-
-
-def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The header layouts that senders use, and how each maps to the standard names."""
-    return upload_checks.header_layouts(inputs.uploads(spark, data_dir))

@@ -137,6 +137,11 @@ def stock_cover_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.cover_targets(inputs.stored(spark, data_dir, "products"))
 
 
+def dormant_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product lines that a branch has stopped selling, where stock would pile up."""
+    return replenishment.dormant_lines(inputs.stored(spark, data_dir, "products"))
+
+
 def restock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that each branch should reorder, given their forecast demand."""
     inventory = inputs.stored(spark, data_dir, "inventory")

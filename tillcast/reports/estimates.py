@@ -24,9 +24,9 @@ def distinct_invoices(feed: DataFrame) -> DataFrame:
     branch, month = "branch", "month_start"
     # The subtotals merge the finest groups' sketches instead of reading the ids four times.
     sketches = (
-        feed.where(read_text(F.col("invoice_id")).isNotNull())
+        feed.where(read_text("invoice_id").isNotNull())
         .groupBy(
-            read_text(F.col(branch)).alias(branch),
+            read_text(branch).alias(branch),
             F.trunc(F.to_date("received_at"), "month").alias(month),
         )
         .agg(

@@ -125,7 +125,7 @@ def hourly_profile(products: DataFrame) -> DataFrame:
         products.groupBy(
             "branch",
             (F.weekday("sale_date") + 1).alias("weekday_no"),
-            read_hour(F.col("sale_time")).alias("sale_hour"),
+            read_hour("sale_time").alias("sale_hour"),
         )
         .agg(F.count("*").alias("row_count"), money_sum("total").alias("revenue"))
         .withColumn("row_share", F.col("row_count") / branch_rows)

@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python line behind every column takes several times as long as building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

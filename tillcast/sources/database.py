@@ -30,6 +30,16 @@ class SalesDatabase:
     table: str = "sales"
     connections: int = 8
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> Self | None:
+        """The database that `spark.tillcast.jdbc.url`, `.user` and `.password` name, if any."""
+        settings = {
+            name: value
+            for name in ("url", "user", "password")
+            if (value := spark.conf.get(f"spark.tillcast.jdbc.{name}", None)) is not None
+        }
+        return cls(spark, settings.pop("url"), settings) if "url" in settings else None
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> Self:
         """A new Derby database in scratch space, which only this session's own process can open."""

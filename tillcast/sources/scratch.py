@@ -4,10 +4,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from abc import abstractmethod
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
-from typing import Any, Self
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -37,12 +39,20 @@ def _folder_for_local_session() -> str:
     return Path(folder).as_uri()
 
 
-@dataclass(frozen=True)
-class Staged:
-    """Rows that `stage` has written, and the aggregates it observed while writing them.
+class Discardable(AbstractContextManager):
+    """Something held in scratch space. As a context manager, it is discarded after the block."""
+
+    @abstractmethod
+    def discard(self) -> None:
+        """Free the scratch space."""
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
 
-    Used as a context manager, it discards them when the block ends.
-    """
+
+@dataclass(frozen=True)
+class Staged(Discardable):
+    """Rows that `stage` has written, and the aggregates it observed while writing them."""
 
     rows: DataFrame
     metrics: dict[str, Any]
@@ -53,12 +63,6 @@ class Staged:
         system, location = filesystem.locate(self.rows.sparkSession, self.path)
         system.delete(location, True)
 
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self.discard()
-
 
 def stage(rows: DataFrame, label: str, **metrics: Column) -> Staged:
     """Compute the rows once into a new scratch folder and read them from there.

@@ -7,44 +7,24 @@ are held as text, one row per file, and cut into records and fields by column ex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions import csv_text
+from tillcast.functions.columns import computed_once
 from tillcast.functions.parsing import read_text
-from tillcast.schemas import HEADERS, RAW_COLUMNS, REQUIRED_HEADERS
+from tillcast.schemas import RAW_COLUMNS, REQUIRED_HEADERS
 
 # Records are shared out in blocks of this size, so that a large file is typed by many tasks.
 RECORDS_PER_BLOCK = 2000
 
-# Quantifiers are possessive: matching takes linear time and no stack, however long the field.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?:\A\uFEFF)?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
-
 
 def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of CSV files as uploads. A file's path is its `upload_id` and its order."""
     files = spark.read.text(path, wholetext=True)
-    texts = files.select(F.col("_metadata.file_path").alias("upload_id"), "value")
+    texts = files.selectExpr("_metadata.file_path AS upload_id", "value AS csv_text")
     # A scan passes over files of no bytes, but their senders need a verdict too.
-    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "upload_id string")
-    listed = listed.select(F.regexp_replace("upload_id", r"^(\w+):///", "$1:/").alias("upload_id"))
-    empty = listed.join(texts, "upload_id", "left_anti").withColumn("value", F.lit(""))
-    return texts.unionByName(empty).select("upload_id", F.col("value").alias("csv_text"))
-
-
-def header_of(csv_text: Column) -> Column:
-    """The texts of a file's first record; none for a file without records."""
-    first = F.array_remove(F.array(F.regexp_extract(csv_text, _RECORD, 1)), "")
-    return F.flatten(F.transform(first, _fields))
-
-
-def is_known_header(headers: Column, index: Column) -> Column:
-    """Whether the header at a 0-based index is an invoice field's, used for the first time."""
-    header = F.get(headers, index)
-    return header.isin(*HEADERS) & (F.array_position(headers, header) == index + 1)
-
-
-def absent_headers(wanted: tuple[str, ...] | list[str], headers: Column) -> Column:
-    """Those of the wanted headers that a file lacks, in the order given."""
-    return F.array_except(F.lit(list(wanted)), headers)
+    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "path string")
+    listed = listed.select(F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("upload_id"))
+    empty = listed.join(texts, "upload_id", "left_anti").withColumn("csv_text", F.lit(""))
+    return texts.unionByName(empty)
 
 
 def split_uploads(uploads: DataFrame) -> DataFrame:
@@ -52,91 +32,60 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
 
     `fault` is 'empty', 'malformed' (a record is longer than the header), 'missing_columns' or null.
     """
-    text, headers, records = F.col("csv_text"), F.col("headers"), F.col("records")
-    lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
-    widths = F.transform(records, _field_count)
+    parts = F.struct(
+        csv_text.headers_of("csv_text").alias("headers"),
+        csv_text.records_of("csv_text").alias("records"),
+    )
+    fault = F.expr(
+        """CASE WHEN record_count = 0 THEN 'empty'
+                WHEN long_records > 0 THEN 'malformed'
+                WHEN size(missing_columns) > 0 THEN 'missing_columns' END"""
+    )
+    shape = {
+        "record_count": F.expr("bigint(size(records))"),
+        "short_records": F.expr("bigint(size(filter(widths, width -> width < size(headers))))"),
+        "long_records": F.expr("bigint(size(filter(widths, width -> width > size(headers))))"),
+        "missing_columns": csv_text.absent_headers("headers", REQUIRED_HEADERS),
+    }
     return (
-        uploads.select(
-            "upload_id",
-            header_of(text).alias("headers"),
-            F.filter(lines, lambda _, index: index > 0).alias("records"),
-        )
-        .withColumn("widths", widths)
-        .select(
-            "upload_id",
-            headers,
-            records,
-            F.size(records).cast("bigint").alias("record_count"),
-            _count_where("widths", lambda width: width < F.size(headers)).alias("short_records"),
-            _count_where("widths", lambda width: width > F.size(headers)).alias("long_records"),
-            absent_headers(REQUIRED_HEADERS, headers).alias("missing_columns"),
-        )
-        .withColumn(
-            "fault",
-            F.when(F.col("record_count") == 0, "empty")
-            .when(F.col("long_records") > 0, "malformed")
-            .when(F.size("missing_columns") > 0, "missing_columns"),
-        )
+        uploads.select("upload_id", computed_once(parts).alias("parts"))
+        .select("upload_id", "parts.*")
+        .withColumn("widths", computed_once(csv_text.field_counts("records")))
+        .withColumns(shape)
+        .withColumn("fault", fault)
     )
 
 
-def raw_records(files: DataFrame, readable: Column) -> DataFrame:
-    """One raw row per record of the `readable` files among those from `split_uploads`.
+def raw_records(files: DataFrame) -> DataFrame:
+    """One raw row per record of files from `split_uploads`.
 
     Columns bind by header. `record_no` counts from 1, and `extra_fields` lists 'header=value' for
     each value under a header that is not an invoice field's.
     """
-    headers, fields = F.col("headers"), F.col("fields")
-    positions = F.transform(F.lit(list(HEADERS)), lambda h: F.array_position(headers, h) - 1)
-    extra_positions = F.filter(
-        F.transform(headers, lambda _, index: index), lambda i: ~is_known_header(headers, i)
-    )
-    extras = F.transform(
-        "extra_positions",
-        lambda i: F.concat(F.get(headers, i), F.lit("="), read_text(F.get(fields, i))),
-    )
-    bound = _record_blocks(files, readable).withColumns(
-        {"positions": positions.cast("array<int>"), "extra_positions": extra_positions}
-    )
+
+    def labelled(index: Column) -> Column:
+        return F.concat(F.get("headers", index), F.lit("="), read_text(F.get("fields", index)))
+
+    binding = {
+        "positions": csv_text.field_positions("headers"),
+        "extra_positions": csv_text.unknown_positions("headers"),
+    }
     return (
-        bound.select("*", F.posexplode_outer("block").alias("index", "record"))
-        .withColumn("fields", _fields(F.col("record")))
-        .withColumn("extra_fields", F.array_compact(extras))
-        .selectExpr(
+        _record_blocks(files.where("record_count > 0"))
+        .withColumns(binding)
+        .selectExpr("*", "posexplode_outer(block) AS (index, record)")
+        .withColumn("fields", csv_text.fields_of("record"))
+        .select(
             "upload_id",
-            f"block_no * {RECORDS_PER_BLOCK}L + index + 1 AS record_no",
-            *[f"get(fields, positions[{i}]) AS {name}" for i, name in enumerate(RAW_COLUMNS)],
-            "extra_fields",
+            F.expr(f"block_no * {RECORDS_PER_BLOCK}L + index + 1 AS record_no"),
+            *[F.expr(f"get(fields, positions[{i}]) AS {n}") for i, n in enumerate(RAW_COLUMNS)],
+            F.array_compact(F.transform("extra_positions", labelled)).alias("extra_fields"),
         )
     )
 
 
-def _record_blocks(files: DataFrame, readable: Column) -> DataFrame:
+def _record_blocks(files: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(1), F.size("records"), F.lit(RECORDS_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_BLOCK))
-    # As a filter, the condition would be pushed below the split and repeat it.
-    wanted = F.when(readable & (F.col("record_count") > 0), blocks)
-    return files.select(
-        "upload_id", "headers", F.posexplode(wanted).alias("block_no", "block")
-    ).repartition("upload_id", "block_no")
-
-
-def _fields(record: Column) -> Column:
-    parts = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf",((?:{_QUOTED})?+[^,]*+)"))
-    return F.when(record.contains('"'), F.transform(parts, _unquote)).otherwise(
-        F.split(record, ",")
-    )
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
-
-
-def _field_count(record: Column) -> Column:
-    bare = F.when(record.contains('"'), F.regexp_replace(record, rf"(?<![^,]){_QUOTED}", ""))
-    return F.size(F.split(bare.otherwise(record), ","))
-
-
-def _count_where(array: str, condition) -> Column:
-    return F.size(F.filter(array, condition)).cast("bigint")
+    rows = files.select("upload_id", "headers", F.posexplode(blocks).alias("block_no", "block"))
+    return rows.repartition("upload_id", "block_no")

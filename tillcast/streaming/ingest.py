@@ -38,7 +38,7 @@ def load_arrivals(files: DataFrame, store: Store, tables: Sequence[str] = INVOIC
     if "row_id" not in files.columns:
         # One task reads a file from top to bottom, so this follows the order of its records.
         files = files.withColumn("row_id", F.monotonically_increasing_id())
-    load_files(files, store, tables).staged.discard()
+    load_files(files, store, tables).discard()
 
 
 def start_ingest(

@@ -46,6 +46,16 @@ class StreamRun:
             return writer.foreachBatch(on_batch).start(checkpointLocation=self.checkpoint)
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until every stream has ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def parquet_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
