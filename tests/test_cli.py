@@ -34,6 +34,12 @@ def test_an_unusable_delivery_ends_with_a_message(spark, tmp_path, store, caplog
     assert "The batch has no rows." in caplog.text
 
 
+def test_cleaning_accounts_for_every_row(spark, tmp_path):
+    call("clean", source=write_file(tmp_path / "in.csv", DELIVERY), output=tmp_path)
+    sizes = [spark.read.parquet(str(tmp_path / name)).count() for name in ("cleaned", "rejected")]
+    assert sizes == [5, 8]
+
+
 def test_a_store_is_loaded_corrected_and_published(spark, tmp_path, store, capsys):
     at, output = {"store": store.root}, tmp_path / "out"
     correction = HEADER + csv_line("I-01", "1/5/2019", quantity=77)

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
@@ -47,6 +48,17 @@ def test_appends_add_up_and_a_replace_supersedes_them(spark, store):
     assert len(sales.superseded_paths()) == 2
 
 
+def test_a_table_forgets_only_old_replacements_that_it_wrote_itself(spark, store):
+    Store(spark, store.root).derived("totals").replace(spark.range(1))
+    for size in range(12):
+        store.derived("totals").replace(spark.range(size, numPartitions=1))
+        store.forget_old_replacements()
+
+    versions = sorted(int(path.name[:10]) for path in Path(store.derived("totals").path).iterdir())
+    assert versions == [1, *range(4, 14)]
+    assert store.derived("totals").read().count() == 11
+
+
 def test_a_seed_is_read_but_never_changed(spark, tmp_path):
     seed = str(tmp_path / "seed")
     sales_of(spark, [1.0]).write.parquet(seed)
@@ -103,3 +115,17 @@ def test_the_database_keeps_values_exactly_and_inserts_only_absent_ids(spark):
     batch = feed(spark, *[{"invoice_id": name} for name in ("a", "A", "a ", "b")])
     assert [load_database(batch, database) for _run in range(2)] == [2, 0]
     assert sorted(row.invoice_id for row in database.read().collect()) == ["A", "a", "a ", "b"]
+
+
+def test_rows_that_a_retried_task_wrote_twice_reach_the_database_once(spark, monkeypatch):
+    database, write = SalesDatabase.embedded(spark), DataFrameWriter.jdbc
+    database.replace(sales_of(spark, [1.0]))
+
+    def write_twice(writer, url, name, mode, properties):
+        monkeypatch.undo()
+        write(writer, url, name, mode, properties)
+        write(writer, url, name, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    load_database(feed(spark, {"invoice_id": "new"}), database)
+    assert totals(database.read()) == [1.0, 2.1]

@@ -73,6 +73,21 @@ def test_arriving_files_are_loaded_once_and_the_forecasts_follow(spark, tmp_path
     assert_same_rows(store.read("forecast_inventory"), fresh)
 
 
+def test_the_parts_of_a_delivery_are_cleaned_as_one_file(spark, tmp_path, store, catch_up):
+    parts = {
+        "1/a.csv": csv_line("I-1", "soon"),
+        "1/b.csv": csv_line("I-1", "1/5/2019", quantity=2) + csv_line("I-2", "1/5/2019"),
+        "2/a.csv": csv_line("I-1", "1/5/2019", quantity=3),
+    }
+    for name, lines in parts.items():
+        write_file(tmp_path / "in" / name, HEADER + lines)
+    files = ingest.csv_deliveries(spark, str(tmp_path / "in"), in_parts=True)
+    catch_up(lambda run: ingest.start_ingest(files, store, run))
+
+    sold = store.read("sales").select("invoice_id", "quantity_sold")
+    assert sorted(sold.collect()) == [("I-1", 3), ("I-2", 1)]
+
+
 def test_a_file_with_another_header_is_not_loaded(spark, tmp_path, store, catch_up):
     write_file(tmp_path / "in" / "1.csv", DELIVERY.replace("Branch,City", "City,Branch"))
     files = ingest.csv_deliveries(spark, str(tmp_path / "in"))

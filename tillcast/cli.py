@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.errors import UnusableInputError
+from tillcast.operators.cleaning import rejects
 from tillcast.operators.publishing import FORECAST_VIEWS, labels_of
 from tillcast.plans import exports, forecasts, loading, maintenance, nightly
+from tillcast.plans.cleaning import clean_batch
 from tillcast.queries.catalog import QUERIES
 from tillcast.schemas import FEED_SCHEMA, TABLE_SCHEMAS
 from tillcast.session import build_session
@@ -50,6 +52,14 @@ def run(spark: SparkSession, source: str, store: str, output: str) -> None:
     nightly.run(source, Store(spark, store), output)
 
 
+def clean(spark: SparkSession, source: str, output: str) -> None:
+    """Clean CSV files as one batch into the new Parquet folders `cleaned` and `rejected`."""
+    raw = read_invoice_csv(spark, source)
+    with clean_batch(raw) as batch:
+        batch.rows.write.parquet(filesystem.join(output, "cleaned"))
+    rejects(raw).write.parquet(filesystem.join(output, "rejected"))
+
+
 def load(spark: SparkSession, source: str, store: str) -> None:
     """Load CSV files as one batch."""
     loading.load_batch(read_invoice_csv(spark, source), Store(spark, store)).discard()
@@ -160,6 +170,7 @@ def stream_monitor(
 
 COMMANDS = (
     run,
+    clean,
     load,
     backfill,
     load_uploads,

@@ -82,7 +82,7 @@ def judge(raw: DataFrame, file_key: str | None = None) -> DataFrame:
 
     With `file_key`, each value of that column is a file that is cleaned on its own.
     """
-    keys = [file_key, "invoice_id"] if file_key else ["invoice_id"]
+    keys = ["invoice_id", file_key] if file_key else ["invoice_id"]
     firsts = first_per_key(with_id_read(conform(raw)), keys, ["row_id"])
     rows = typed(firsts.withColumn("raw_date", F.col("date_text")))
     verdict = fault(rows.sale_date, rows.unit_price, rows.quantity)

@@ -7,12 +7,14 @@ machine. It takes 2.25 bytes per key and wrongly admits about one absent key in
 
 import operator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import column_function
+
 KEYS_PER_BLOCK = 32
 
 # A filter of up to this many blocks, about 100 MB, is sent to every executor.
@@ -32,7 +34,7 @@ class KeyFilter:
     def build(cls, rows: DataFrame, key: str, capacity: int) -> Self:
         """Summarize a column that has at most `capacity` different values."""
         block_count = capacity // KEYS_PER_BLOCK + 1
-        words = [F.bit_or(bit).alias(word) for word, bit in _bits(key).items()]
+        words = [F.bit_or(_bit(key, number)).alias(word) for number, word in enumerate(_WORDS)]
         return cls(rows.groupBy(_block(key, block_count).alias("block")).agg(*words), block_count)
 
     @property
@@ -43,10 +45,9 @@ class KeyFilter:
     def probe(self, rows: DataFrame, key: str, result: str) -> DataFrame:
         """Add a boolean column `result` that is false only for keys outside the set."""
         blocks = F.broadcast(self.blocks) if self.fits_broadcast else self.blocks
-        hits = [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items()]
         return (
             rows.join(blocks, _block(key, self.block_count) == F.col("block"), "left")
-            .withColumn(result, F.coalesce(reduce(operator.and_, hits), F.lit(False)))
+            .withColumn(result, _has_all_bits(key))
             .drop(*self.blocks.columns)
         )
 
@@ -55,9 +56,14 @@ def _block(key: str, block_count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(block_count))
 
 
-def _bits(key: str) -> dict[str, Column]:
-    """Each word's bit, chosen by six bits of a hash that is independent of the block's."""
-    return {
-        word: F.expr(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`, 1), {6 * index}) & 63))")
-        for index, word in enumerate(_WORDS)
-    }
+@column_function
+def _bit(key: Column, word_no: int) -> Column:
+    """A word's bit, chosen by six bits of a hash that is independent of the block's."""
+    place = F.shiftright(F.xxhash64(key, F.lit(1)), 6 * word_no).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
+@cache
+def _has_all_bits(key: str) -> Column:
+    hits = [F.col(word).bitwiseAND(_bit(key, number)) != 0 for number, word in enumerate(_WORDS)]
+    return F.coalesce(reduce(operator.and_, hits), F.lit(False))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 200_000
 
-_ROWS_SEEN_OF_A_HOT_KEY = 100
-_MOST_HOT_KEYS = 1000
 _MOST_LANES = 4096
 
+# Keys are counted in this many small sketches, which find any key with 0.2% of the rows.
+_SKETCHES, _COUNTERS_PER_SKETCH, _HOT_KEYS_PER_SKETCH = 64, 48, 16
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in the given order. Null is a key like any other.
@@ -50,16 +51,14 @@ def salted_join(
     return joined.drop("_key", "_lane", "_copy")
 
 
-def _estimate_hot_keys(rows: DataFrame, key: str, hot_key_rows: int) -> dict[int, float]:
-    """Hash and estimated row count of the hottest keys. Adaptive execution splits any others."""
-    fraction = min(1.0, _ROWS_SEEN_OF_A_HOT_KEY / hot_key_rows)
+def _estimate_hot_keys(rows: DataFrame, key: str, hot_key_rows: int) -> dict[int, int]:
+    """Hash and estimated row count of the hottest keys. Adaptive execution splits lesser ones."""
+    frequent = F.expr(f"approx_top_k(hash, {_HOT_KEYS_PER_SKETCH}, {_COUNTERS_PER_SKETCH})")
     hottest = (
-        rows.select(key)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(key))
-        .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > hot_key_rows)
-        .orderBy(F.desc("size"))
-        .take(_MOST_HOT_KEYS)
+        rows.select(F.xxhash64(key).alias("hash"))
+        .groupBy(F.pmod("hash", F.lit(_SKETCHES)))
+        .agg(frequent.alias("frequent"))
+        .select(F.inline("frequent"))
+        .where(F.col("count") > hot_key_rows)
     )
-    return dict(hottest)
+    return dict(hottest.collect())

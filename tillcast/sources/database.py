@@ -1,21 +1,25 @@
 """The sales table in a relational database, over JDBC."""
 
 import re
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Self
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.amounts import finite
 from tillcast.schemas import TABLE_SCHEMAS
 from tillcast.sources.scratch import scratch_path
 
-# Most databases refuse NaN and infinity, so such a total is kept as text in a column of its own.
+# Most databases refuse NaN and infinity. A table that has such totals keeps them here, as text.
 _NON_FINITE_TOTAL = "non_finite_total"
 
+_WRITE_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class SalesDatabase:
@@ -43,24 +47,36 @@ class SalesDatabase:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Self:
         """A new Derby database in scratch space, which only this session's own process can open."""
-        if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
-            raise RuntimeError("Executors cannot share an embedded database; give a JDBC address.")
-        folder = urlparse(scratch_path(spark, "database")).path
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
-        return cls(spark, f"jdbc:derby:{folder};create=true")
+        if re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+            folder = urlparse(scratch_path(spark, "database"))
+            if folder.scheme in ("", "file"):
+                spark._jvm.System.setProperty("derby.stream.error.file", f"{folder.path}.log")
+                return cls(spark, f"jdbc:derby:{folder.path};create=true")
+        raise RuntimeError("Executors cannot share an embedded database; give a JDBC address.")
 
     def replace(self, sales: DataFrame) -> None:
         """Create the table with these rows, replacing any earlier one."""
-        self._write(sales, "overwrite")
+        total = finite("total_sale")
+        as_text = F.when(total.isNull(), F.col("total_sale").cast("string"))
+        size, non_finite = sales.agg(F.count("*"), F.count(as_text)).first()
+        if non_finite:
+            sales = sales.withColumns({"total_sale": total, _NON_FINITE_TOTAL: as_text})
+        self._create(self.table, sales, size)
 
     def append(self, sales: DataFrame) -> None:
-        """Insert the rows, in one transaction per connection."""
-        self._write(sales, "append")
+        """Insert rows with finite totals, all or none: a side table is copied in one statement."""
+        side_table = f"{self.table}_{uuid.uuid4().hex[:8]}"
+        columns = ", ".join(map(self._quoted, sales.columns))
+        self._create(side_table, sales, sales.count())
+        try:
+            self._execute(f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {side_table}")
+        finally:
+            self._execute(f"DROP TABLE {side_table}")
 
     def read(self) -> DataFrame:
         """The whole table, fetched in parallel by ranges of `sale_date`."""
         date = self._quoted("sale_date")
-        first, last = self._ask(f"MIN({date}) AS first_date, MAX({date}) AS last_date")
+        first, last = self._ask(f"SELECT MIN({date}) AS low, MAX({date}) AS high FROM {self.table}")
         reader = self._reader().option("dbtable", self.table)
         if first is not None:
             reader = reader.options(
@@ -69,30 +85,39 @@ class SalesDatabase:
                 upperBound=last.isoformat(),
                 numPartitions=self.connections,
             )
-        total = F.coalesce("total_sale", F.col(_NON_FINITE_TOTAL).cast("double"))
-        rows = reader.load().withColumn("total_sale", total)
-        return rows.select(*[F.col(n).alias(n, metadata={}) for n in TABLE_SCHEMAS["sales"].names])
-
-    def count(self) -> int:
-        """The number of rows, counted by the database."""
-        return self._ask("COUNT(*) AS row_count")[0]
+        rows = reader.load()
+        if _NON_FINITE_TOTAL in rows.columns:
+            total = F.coalesce("total_sale", F.col(_NON_FINITE_TOTAL).cast("double"))
+            rows = rows.withColumn("total_sale", total)
+        return rows.to(TABLE_SCHEMAS["sales"])
+
+    def _create(self, table: str, rows: DataFrame, size: int) -> None:
+        """Write a whole table, and write it anew if it came out with the wrong number of rows.
+
+        Each task commits on its own, so one that is lost just after its commit inserts twice.
+        """
+        writer = rows.repartition(self.connections).write
+        for _attempt in range(_WRITE_ATTEMPTS):
+            writer.jdbc(self.url, table, "overwrite", {"batchsize": "10000", **self.properties})
+            if self._ask(f"SELECT COUNT(*) AS row_count FROM {table}")[0] == size:
+                return
+        raise RuntimeError(f"Could not write exactly {size} rows to {table}.")
 
     def _reader(self) -> DataFrameReader:
-        options = {"url": self.url, "fetchsize": "10000", **self.properties}
-        return self.spark.read.format("jdbc").options(**options)
+        # Filters stay in Spark, where text compares exactly.
+        options = {"url": self.url, "fetchsize": "10000", "pushDownPredicate": "false"}
+        return self.spark.read.format("jdbc").options(**(options | dict(self.properties)))
 
-    def _ask(self, aggregates: str) -> tuple:
-        query = f"SELECT {aggregates} FROM {self.table}"
+    def _ask(self, query: str) -> Row:
         return self._reader().option("query", query).load().first()
 
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
     def _quoted(self, column: str) -> str:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         return dialect.quoteIdentifier(column)
-
-    def _write(self, sales: DataFrame, mode: str) -> None:
-        total = finite("total_sale")
-        as_text = F.when(total.isNull(), F.col("total_sale").cast("string"))
-        rows = sales.withColumns({"total_sale": total, _NON_FINITE_TOTAL: as_text})
-        rows.repartition(self.connections).write.jdbc(
-            self.url, self.table, mode, {"batchsize": "10000", **self.properties}
-        )

@@ -7,9 +7,9 @@ write goes to a numbered folder of its own and counts only once Spark has marked
     sales/0000000002-replace-0-9d41e07c/
     sales/0000000003-append-0-52b8aa10/
 
-A table is its latest `replace` folder and the `append` folders after it. Nothing is renamed or
-deleted, so a DataFrame keeps seeing the table as it was when it was read. A table takes one
-writer at a time.
+A table is its latest `replace` folder and the `append` folders after it. Writing renames and
+deletes nothing, so a DataFrame keeps seeing the table as it was when it was read. A table takes
+one writer at a time.
 """
 
 import uuid
@@ -25,6 +25,7 @@ from tillcast.schemas import TABLE_SCHEMAS
 from tillcast.sources import filesystem
 
 _APPEND, _REPLACE = "append", "replace"
+_KEPT_FOR_READERS = 10
 
 
 class _Write(NamedTuple):
@@ -42,6 +43,7 @@ class Table:
     path: str
     schema: StructType | None = None
     seed: str | None = None
+    _own_replacements: list[str] = field(default_factory=list, init=False, repr=False)
 
     def version(self) -> int:
         """The number of the latest finished write, 0 before the first."""
@@ -80,7 +82,16 @@ class Table:
 
     def replace(self, rows: DataFrame, progress: int = 0) -> None:
         """Make the rows the whole table. They may be derived from the table itself."""
-        self._write(rows, _REPLACE, progress)
+        self._own_replacements.append(self._write(rows, _REPLACE, progress))
+
+    def forget_old_replacements(self) -> None:
+        """Remove all but the latest few folders that this very object wrote with `replace`.
+
+        A stream calls this after each batch, so that a long run does not pile up copies.
+        """
+        while len(self._own_replacements) > _KEPT_FOR_READERS:
+            system, location = filesystem.locate(self.spark, self._own_replacements.pop(0))
+            system.delete(location, True)
 
     def superseded_paths(self) -> list[str]:
         """Folders that a later `replace` has made obsolete, for a retention job to clear."""
@@ -104,13 +115,14 @@ class Table:
         rows = self.spark.read.schema(self.schema).parquet(*paths)
         return rows if paths else rows.limit(0)
 
-    def _write(self, rows: DataFrame, mode: str, progress: int) -> None:
+    def _write(self, rows: DataFrame, mode: str, progress: int) -> str:
         if self.schema is not None:
             rows = rows.select(*self.schema.names).to(self.schema)
         # The random part keeps a retry clear of whatever a stopped attempt left behind.
         name = f"{self.version() + 1:010d}-{mode}-{progress}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(filesystem.join(self.path, name))
+        path = filesystem.join(self.path, name)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        return path
 
 
 @dataclass(frozen=True)
@@ -120,13 +132,13 @@ class Store:
     spark: SparkSession
     root: str
     seeds: Mapping[str, str] = field(default_factory=dict)
+    _opened: dict[str, Table] = field(default_factory=dict, init=False, repr=False)
 
     def table(self, name: str) -> Table:
         """A published table. Any other name is refused, so names may come from users."""
         if name not in TABLE_SCHEMAS:
             raise UnknownTableError(f"Unknown table {name!r}; choose from {list(TABLE_SCHEMAS)}.")
-        path = filesystem.join(self.root, name)
-        return Table(self.spark, path, TABLE_SCHEMAS[name], self.seeds.get(name))
+        return self._open(name, TABLE_SCHEMAS[name])
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a published table."""
@@ -134,4 +146,13 @@ class Store:
 
     def derived(self, name: str) -> Table:
         """A table that a job keeps for itself: a summary, a model, an audit or a quarantine."""
-        return Table(self.spark, filesystem.join(self.root, "derived", name))
+        return self._open(f"derived/{name}", None)
+
+    def forget_old_replacements(self) -> None:
+        """Apply `Table.forget_old_replacements` to every table opened through this object."""
+        for table in list(self._opened.values()):
+            table.forget_old_replacements()
+
+    def _open(self, folder: str, schema: StructType | None) -> Table:
+        table = Table(self.spark, filesystem.join(self.root, folder), schema, self.seeds.get(folder))
+        return self._opened.setdefault(folder, table)

@@ -4,6 +4,7 @@ No stream here has a watermark: an invoice of any age still updates its day.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,12 +15,12 @@ from tillcast.forecasting.history import dated_inventory
 from tillcast.functions.amounts import money_sum, unit_sum
 from tillcast.reports.sales import daily_revenue
 from tillcast.sources.store import Table
-from tillcast.streaming.runtime import StreamRun, fold_into, replace_with_batch
+from tillcast.streaming.runtime import StreamRun, fold_into, publish
 
 
 def start_daily_sales(sales: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Keep revenue and rows per sale date. The state is one entry per calendar day."""
-    return run.start(daily_revenue(sales), replace_with_batch(table), "complete")
+    return run.start(daily_revenue(sales), partial(publish, table), "complete")
 
 
 def start_rolling_sales(
@@ -40,7 +41,7 @@ def start_rolling_sales(
         )
     )
 
-    def publish(totals: DataFrame, number: int) -> None:
+    def spread(totals: DataFrame, number: int) -> None:
         starts = F.array(*[F.date_sub("sale_date", back) for back in range(days)])
         windows = (
             totals.withColumn("first_day", F.explode(starts))
@@ -51,9 +52,9 @@ def start_rolling_sales(
                 F.sum("row_count").alias("row_count"),
             )
         )
-        table.replace(windows, progress=number)
+        publish(table, windows, number)
 
-    return run.start(daily, publish, "complete")
+    return run.start(daily, spread, "complete")
 
 
 def start_stock_levels(

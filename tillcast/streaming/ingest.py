@@ -19,25 +19,36 @@ from tillcast.sources.store import Store
 from tillcast.streaming.runtime import StreamRun, batch_limit
 
 
-def csv_deliveries(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """The raw rows of CSV files as they appear under `inbox`, with the file's path as `file_id`.
+def csv_deliveries(
+    spark: SparkSession, inbox: str, files_per_batch: int | None = None, *, in_parts: bool = False
+) -> DataFrame:
+    """The raw rows of CSV files as they appear under `inbox`, with their path as `file_id`.
 
     Files must be moved in whole, in the order of their paths. One that does not have the standard
     header fails its batch, rather than loading values into the wrong columns.
+
+    One task reads one file. With `in_parts`, a delivery is instead a folder whose headed files
+    follow each other in name order, so that a huge one is read in parallel.
     """
+    if in_parts and files_per_batch:
+        raise ValueError("A limit on files per batch could cut a delivery in two.")
     rows = (
         spark.readStream.schema(schema_of(**dict.fromkeys(HEADERS, TEXT)))
         .options(**DIALECT, **batch_limit(files_per_batch))
         .csv(inbox, multiLine=True, enforceSchema=False, recursiveFileLookup=True)
     )
-    return rows.select("_metadata.file_path", "*").toDF("file_id", *RAW_COLUMNS)
+    path = F.col("_metadata.file_path")
+    folder = F.substring(path, 1, F.length(path) - F.length("_metadata.file_name"))
+    delivery = folder if in_parts else path
+    return rows.select(delivery, "_metadata.file_name", "*").toDF("file_id", "part", *RAW_COLUMNS)
 
 
 def load_arrivals(files: DataFrame, store: Store, tables: Sequence[str] = INVOICE_TABLES) -> None:
     """Load one batch of whole files, each cleaned on its own."""
     if "row_id" not in files.columns:
-        # One task reads a file from top to bottom, so this follows the order of its records.
-        files = files.withColumn("row_id", F.monotonically_increasing_id())
+        # One task reads a part from top to bottom, so this follows the order of the records.
+        position = F.struct("part", F.monotonically_increasing_id().alias("sequence"))
+        files = files.withColumn("row_id", position).drop("part")
     load_files(files, store, tables).discard()
 
 
@@ -59,5 +70,6 @@ def start_ingest(
                 lambda: incremental.update_sales_forecast(store),
                 lambda: incremental.update_inventory_forecast(store),
             )
+            store.forget_old_replacements()
 
     return run.start(deliveries, on_batch)

@@ -68,9 +68,10 @@ def batch_limit(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
 
-def replace_with_batch(table: Table) -> Callable[[DataFrame, int], None]:
-    """A batch handler for complete results: each one becomes the table."""
-    return lambda result, number: table.replace(result, progress=number)
+def publish(table: Table, result: DataFrame, number: int) -> None:
+    """Make a stream's whole result, as of the numbered batch, the table."""
+    table.replace(result, progress=number)
+    table.forget_old_replacements()
 
 
 def fold_into(
@@ -87,7 +88,7 @@ def fold_into(
         if number == included:
             batch.write.format("noop").mode("append").save()
         elif number == (0 if included is None else included + 1):
-            table.replace(fold(batch, table.read() if number else None), progress=number)
+            publish(table, fold(batch, table.read() if number else None), number)
         else:
             raise RuntimeError(f"The checkpoint does not belong to the table at {table.path}.")
 
