@@ -16,9 +16,9 @@ from tillcast.schemas import HEADERS, RAW_COLUMNS
 
 FIRST_DAY = date(2021, 11, 29)
 IDS = [f"I-{number}" for number in range(500)]
-ODD_IDS = ["Unknown", "Unknown", "i-1", "I-1 ", "NA", "", "#7", "﻿I-2"]
+ODD_IDS = ["Unknown", "Unknown", "i-1", "I-1 ", "NA", "", "#7", "\ufeffI-2"]
 BRANCHES = ["A", "A", "A", "a", "A ", "B, east", "", "NA", "Ｚ", "😀", None]
-CITIES = ["North", "North", "Köln", "Köln", 'The "Bay"', None]
+CITIES = ["North", "North", "Köln", "Ko\u0308ln", 'The "Bay"', None]
 LINES = ["Food", "Food", " Food", 'TV 32" up', "a\\", '\\"', "two\nlines", "cr\rhere", "crlf\r\nx"]
 LINES += ["", "null", "Ｚ", "😀", '"', "long " * 900, None]
 NUMBERS = ["1e2", " 7.5 ", "+3", ".5", "5.", "-0", "-2", "3.0", "12,50", "1d", "0x10", "1e999"]
@@ -87,7 +87,8 @@ def _texts(chance: random.Random) -> dict:
 
 
 def _with_nulls(chance: random.Random, invoice_id: str, **values: object) -> dict:
-    return {"invoice_id": invoice_id} | {n: _mostly(chance, v, [None], 0.04) for n, v in values.items()}
+    kept = {name: _mostly(chance, value, [None], 0.04) for name, value in values.items()}
+    return {"invoice_id": invoice_id, **kept}
 
 
 def _sale(chance: random.Random, row: dict) -> dict:
@@ -149,7 +150,7 @@ def _uploads(chance: random.Random) -> list[dict]:
         ending = chance.choice(["\n", "\r\n"])
         quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         writer = csv.writer(buffer, lineterminator=ending, quoting=quoting)
-        buffer.write(chance.choice(["", "﻿", "﻿\r\n\n"]))
+        buffer.write(chance.choice(["", "\ufeff", "\ufeff\r\n\n"]))
         writer.writerow(headers)
         for _ in range(records):
             raw = _raw_invoice(chance) | changes
@@ -165,7 +166,7 @@ def _uploads(chance: random.Random) -> list[dict]:
     texts += [
         texts[0],
         "",
-        "﻿",
+        "\ufeff",
         "\n\r\n",
         '""\n \n""',
         text(usual, 0),

@@ -101,8 +101,8 @@ class PlainStore:
         for table, rows in gained.items():
             for row in new:
                 pair = (row["invoice_id"], row["sale_date"])
-                held = pair in self.pairs[table] if table == "products" else pair[0] in self.ids[table]
-                if not held:
+                key, held = (pair, self.pairs) if table == "products" else (pair[0], self.ids)
+                if key not in held[table]:
                     self.pairs[table].add(pair)
                     self.ids[table].add(pair[0])
                     rows.append(row)
@@ -156,13 +156,16 @@ class Upload:
     """One uploaded file, read by Python's own CSV module."""
 
     def __init__(self, upload_id: int, csv_text: str):
-        lines = csv.reader(io.StringIO(csv_text.removeprefix("﻿"), newline=""))
+        lines = csv.reader(io.StringIO(csv_text.removeprefix("\ufeff"), newline=""))
         self.upload_id = upload_id
         self.headers, *self.records = [line for line in lines if line] or [[]]
         self.short = sum(len(record) < len(self.headers) for record in self.records)
         self.long = sum(len(record) > len(self.headers) for record in self.records)
         self.missing = [header for header in REQUIRED if header not in self.headers]
-        self.known = [h in HEADERS and h not in self.headers[:i] for i, h in enumerate(self.headers)]
+        self.known = [
+            header in HEADERS and header not in self.headers[:index]
+            for index, header in enumerate(self.headers)
+        ]
         self.raw = [] if self.long else [self._raw(*n) for n in enumerate(self.records, start=1)]
         self.cleaned = [] if self.missing else clean(self.raw)
 

@@ -1,4 +1,4 @@
-"""Cleaning batches and uploads that arrive as files. The files are made up and faulty on purpose."""
+"""Cleaning batches and uploads from files, which are made up and faulty on purpose."""
 
 import csv
 import io
@@ -39,7 +39,7 @@ def test_columns_bind_by_header_and_extra_ones_pass_through(spark, tmp_path):
     text = io.StringIO()
     for number, record in enumerate(csv.reader(io.StringIO(DELIVERY))):
         csv.writer(text).writerow([*reversed(record[:-1]), "7" if number else "Till no."])
-    rows = clean_text(spark, tmp_path, "﻿" + text.getvalue()).rows
+    rows = clean_text(spark, tmp_path, "\ufeff" + text.getvalue()).rows
 
     assert quantities(rows) == SURVIVORS
     assert {(row["Till no."], row.rating) for row in rows.collect()} == {("7", None)}
@@ -73,15 +73,17 @@ def test_files_of_one_batch_must_share_their_header(spark, tmp_path):
         cleaning.clean_batch(read_invoice_csv(spark, str(tmp_path)))
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_the_first_row_wins_across_files_and_splits(spark, tmp_path, multi_line):
+@pytest.mark.parametrize("line, can_split", [("Home, garden", True), ("Home\ngarden", False)])
+def test_the_first_row_wins_across_files_and_splits(spark, tmp_path, line, can_split):
     for name, numbers in {"a.csv": range(300), "b.csv": range(300, 900)}.items():
-        lines = [csv_line(f"I-{number % 350:03d}", "1/5/2019", number) for number in numbers]
-        write_file(tmp_path / name, HEADER + "".join(lines))
+        records = [csv_line(f"I-{number % 350:03d}", "1/5/2019", number) for number in numbers]
+        write_file(tmp_path / name, HEADER + "".join(records).replace("Food", f'"{line}"'))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        batch = cleaning.clean_batch(read_invoice_csv(spark, str(tmp_path), multi_line=multi_line))
+        rows = cleaning.clean_batch(read_invoice_csv(spark, str(tmp_path))).rows
 
-    assert quantities(batch.rows) == [(f"I-{number:03d}", number) for number in range(350)]
+    assert quantities(rows) == [(f"I-{number:03d}", number) for number in range(350)]
+    assert rows.select("product_line").distinct().collect() == [(line,)]
+    assert rows.where("row_id.file_block_start > 0").isEmpty() != can_split
 
 
 def test_rejects_keep_every_raw_field_and_complete_the_survivors(spark, tmp_path, store):
@@ -103,7 +105,7 @@ def test_rejects_keep_every_raw_field_and_complete_the_survivors(spark, tmp_path
 
 def test_bad_files_in_an_upload_folder_are_reported_and_do_not_stop_others(spark, tmp_path, store):
     files = {
-        "till one é.csv": "﻿" + DELIVERY,
+        "till one é.csv": "\ufeff" + DELIVERY,
         "empty": "",
         "malformed": DELIVERY + "," * 17,
         "missing_columns": DELIVERY.replace("Date", "Day"),

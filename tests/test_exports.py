@@ -18,7 +18,7 @@ from tillcast.session import overridden
 
 # Made up: every short mix of the characters that CSV writers and readers get wrong.
 AWKWARD_TEXTS = ["".join(mix) for n in (1, 2, 3) for mix in product('a ,"\n\r\\#\t\0', repeat=n)]
-AWKWARD_TEXTS += ["NA", "null", "﻿", "😀", "x" * 100_000]
+AWKWARD_TEXTS += ["NA", "null", "\ufeff", "😀", "x" * 100_000]
 
 
 def csv_parts(folder: Path) -> list[list[list[str]]]:

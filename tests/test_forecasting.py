@@ -64,7 +64,7 @@ def test_the_inventory_label_is_clamped_to_the_end_of_the_next_month(spark):
         (SAWTOOTH[:29], 3, SAWTOOTH[5:17], date(2019, 4, 30)),
     ],
 )
-def test_the_sales_forecast_keeps_the_phase_of_its_season(spark, totals, every, expected, first_label):
+def test_the_sales_forecast_keeps_its_seasonal_phase(spark, totals, every, expected, first_label):
     labels, values = zip(*sorted(forecast_sales(sales_of(spark, totals, every)).collect()))
     assert values == pytest.approx(expected)
     assert list(labels) == [plain.month_end(first_label, months) for months in range(12)]

@@ -85,7 +85,7 @@ def test_csv_text_gives_back_the_fields_that_were_written(spark, records, ending
         split = F.transform(body, lambda record: csv_text.fields_of(record))
         return F.struct(csv_text.headers_of(text), split, csv_text.field_counts(body))
 
-    text = "﻿" + ending.join(",".join(map(written, record)) for record in records)
+    text = "\ufeff" + ending.join(",".join(map(written, record)) for record in records)
     [(headers, body, widths)] = evaluate(spark, parts, [text])
     assert [headers, *body] == records
     assert widths == [len(record) for record in records[1:]]

@@ -68,7 +68,7 @@ def undisturbed(spark, awkward) -> Store:
 
 
 @pytest.mark.parametrize("broken", INVOICE_TABLES)
-def test_a_failed_write_fails_the_load_and_a_rerun_completes_it(spark, awkward, undisturbed, broken):
+def test_a_failed_write_fails_the_load_and_a_rerun_ends_it(spark, awkward, undisturbed, broken):
     store, files = inputs.trial_store(spark, awkward.path), inputs.feed(spark, awkward.path)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="disk failure"):
         fail_writes_to(patch, broken)

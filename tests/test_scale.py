@@ -25,7 +25,8 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def skewed(spark, hot_key: str) -> tuple[DataFrame, DataFrame]:
-    rows = spark.range(9000, numPartitions=32).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) key")
+    key = f"if(id % 3 = 0, {hot_key}, id) AS key"
+    rows = spark.range(9000, numPartitions=32).selectExpr("id", key)
     return rows, spark.range(0, 9000, 2).selectExpr("nullif(id, 2) AS key", "-id AS found")
 
 
@@ -91,7 +92,7 @@ def test_a_batch_too_large_to_broadcast_loads_the_same_rows(spark, awkward, monk
         ("intermittent_demand_forecast", 2, 4),
     ],
 )
-def test_reports_scan_once_read_few_columns_and_stay_in_the_jvm(spark, awkward, name, shuffles, columns):
+def test_reports_scan_few_columns_once_and_stay_in_the_jvm(spark, awkward, name, shuffles, columns):
     plan = plan_of(QUERIES[name](spark, awkward.path))
     [scanned] = re.findall(r"FileScan parquet \[(.*?)]", plan)
     assert (plan.count("Exchange"), len(scanned.split(","))) == (shuffles, columns)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 
@@ -139,7 +138,8 @@ def test_the_monitor_remembers_ids_across_restarts(spark, tmp_path, store, catch
     inbox, monitor = str(tmp_path / "in"), store.derived("monitor")
 
     def start(run):
-        return monitoring.start_feed_monitor(parquet_stream(spark, inbox, FEED_SCHEMA), monitor, run)
+        arrivals = parquet_stream(spark, inbox, FEED_SCHEMA)
+        return monitoring.start_feed_monitor(arrivals, monitor, run)
 
     rows = [{"invoice_id": "a", "quantity": "-1"}, {}, {"invoice_id": "a"}, {"invoice_id": "b"}, {}]
     for part, replay in (("row_id < 2", False), ("row_id >= 2", True)):
@@ -148,7 +148,7 @@ def test_the_monitor_remembers_ids_across_restarts(spark, tmp_path, store, catch
     assert monitor.read().collect() == [(date(2019, 1, 8), "A", 5, 2, 1, 0, 1, 1)]
 
 
-def test_a_day_closes_after_its_grace_and_books_later_invoices_apart(spark, tmp_path, store, catch_up):
+def test_a_closed_day_books_later_invoices_apart(spark, tmp_path, store, catch_up):
     inbox, days, late = str(tmp_path / "in"), store.derived("days"), store.derived("late")
 
     def start(run):

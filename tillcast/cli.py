@@ -31,7 +31,7 @@ OPTIONS = {
     "store": {"required": True, "help": "folder of the store"},
     "output": {"required": True, "help": "folder to write to"},
     "table": {"required": True, "choices": list(TABLE_SCHEMAS)},
-    "name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "%(choices)s"},
+    "name": {"required": True, "choices": list(QUERIES), "metavar": "NAME", "help": "%(choices)s"},
     "checkpoint": {"required": True, "help": "folder in which streams keep their progress"},
     "every": {"help": "keep running with this trigger interval, such as '5 minutes'"},
 }
@@ -149,10 +149,11 @@ def stream_dashboards(spark: SparkSession, store: str, checkpoint: str, every: s
     def into(name: str) -> tuple:
         return tables.derived(name), _stream_run(checkpoint, name, every)
 
+    sales, inventory = appends("sales"), appends("inventory")
     await_all(
-        dashboards.start_daily_sales(appends("sales"), *into("daily_sales")),
-        dashboards.start_rolling_sales(appends("sales"), *into("rolling_sales")),
-        dashboards.start_stock_levels(appends("inventory"), appends("sales"), *into("stock_levels")),
+        dashboards.start_daily_sales(sales, *into("daily_sales")),
+        dashboards.start_rolling_sales(sales, *into("rolling_sales")),
+        dashboards.start_stock_levels(inventory, sales, *into("stock_levels")),
     )
 
 
@@ -160,11 +161,11 @@ def stream_monitor(
     spark: SparkSession, source: str, store: str, checkpoint: str, every: str | None
 ) -> None:
     """Watch a folder of raw feed Parquet files: fault counts, day closing and late invoices."""
-    feed, derived = parquet_stream(spark, source, FEED_SCHEMA), Store(spark, store).derived
+    feed, kept = parquet_stream(spark, source, FEED_SCHEMA), Store(spark, store).derived
     monitor, closing = (_stream_run(checkpoint, name, every) for name in ("monitor", "closing"))
     await_all(
-        monitoring.start_feed_monitor(feed, derived("feed_monitor"), monitor),
-        monitoring.start_day_closing(feed, derived("day_totals"), derived("late_invoices"), closing),
+        monitoring.start_feed_monitor(feed, kept("feed_monitor"), monitor),
+        monitoring.start_day_closing(feed, kept("day_totals"), kept("late_invoices"), closing),
     )
 
 

@@ -59,7 +59,8 @@ def read_quantity(text: Column) -> Column:
     # Few quantities need the long way. Inside a lambda it stays out of the generated code, which
     # would otherwise grow too large for the JVM to compile when all fields are read at once.
     long_way = F.transform(F.array(text), _whole_number)[0]
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).when(text.rlike(_NUMERAL), long_way)
+    plain = F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return plain.when(text.rlike(_NUMERAL), long_way)
 
 
 def _whole_number(numeral: Column) -> Column:

@@ -85,9 +85,10 @@ def _clean(raw: DataFrame, file_key: str | None) -> CleanedBatch:
         invalid_dates=F.count_if(bad_date),
         example=F.max(F.when(bad_date, F.col("raw_date"))),
     )
-    if judged.metrics["invalid_dates"]:
-        log.warning("%(invalid_dates)d rows have invalid dates, like %(example)r.", judged.metrics)
-    return CleanedBatch(judged, file_key)
+    batch, example = CleanedBatch(judged, file_key), judged.metrics["example"]
+    if batch.invalid_date_count:
+        log.warning("%d rows have invalid dates, like %r.", batch.invalid_date_count, example)
+    return batch
 
 
 def _nothing_usable(raw: DataFrame) -> UnusableInputError:
@@ -118,7 +119,7 @@ def scan_uploads(uploads: DataFrame, unreadable: Table) -> DataFrame:
 
 
 def clean_uploads(uploads: DataFrame, quarantine: Table) -> CleanedBatch:
-    """Clean each upload on its own, and quarantine those without survivors, whole, with a reason."""
+    """Clean each upload on its own, and quarantine those without survivors with the reason."""
     batch = clean_files(upload_checks.raw_batch(uploads), "upload_id")
     accepted = batch.rows.select("upload_id").distinct()
     with stage(uploads.join(accepted, "upload_id", "left_anti"), "refused") as refused:

@@ -12,7 +12,7 @@ from tillcast.sources.store import Store
 
 
 def run(delivery: DataFrame | str, store: Store, export_folder: str) -> dict[str, int]:
-    """Run the whole job on a raw batch or a path of CSV files, and count the rows each table gained.
+    """Run the job on a raw batch or a path of CSV files, and count the rows each table gained.
 
     The export folder receives `invalid_dates.csv`, `forecasts.csv` and `store_snapshot.csv`.
     Forecasts and exports are renewed even if nothing was new, so a rerun completes a stopped job.

@@ -16,17 +16,22 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A line that ends inside a quoted field.
+_OPEN_QUOTE = r'(?<![^,])"(?:[^"]++|"")*+\z'
 
-def read_invoice_csv(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
+
+def read_invoice_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Read a file, folder or pattern of CSV files that share one header as a raw batch.
 
     Known headers take their raw column names, other columns pass through, and all values stay
     text. A file whose header differs from the others fails the read. `row_id` orders the rows by
     file path and then by position.
 
-    A quoted line break can only be recognised from the start of a file, so each file is one task.
-    Where a sender never writes any, `multi_line=False` lets Spark split large files.
+    A quoted line break can only be recognised from the start of a file, so with `multi_line` each
+    file is one task; without, Spark splits large files. By default a scan of the lines decides.
     """
+    if multi_line is None:
+        multi_line = not spark.read.text(path).where(F.col("value").rlike(_OPEN_QUOTE)).isEmpty()
     rows = spark.read.options(**DIALECT).csv(path, multiLine=multi_line, enforceSchema=False)
     position = F.struct(
         F.col("_metadata.file_path"),

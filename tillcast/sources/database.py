@@ -65,13 +65,13 @@ class SalesDatabase:
 
     def append(self, sales: DataFrame) -> None:
         """Insert rows with finite totals, all or none: a side table is copied in one statement."""
-        side_table = f"{self.table}_{uuid.uuid4().hex[:8]}"
+        side = f"{self.table}_{uuid.uuid4().hex[:8]}"
         columns = ", ".join(map(self._quoted, sales.columns))
-        self._create(side_table, sales, sales.count())
+        self._create(side, sales, sales.count())
         try:
-            self._execute(f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {side_table}")
+            self._execute(f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {side}")
         finally:
-            self._execute(f"DROP TABLE {side_table}")
+            self._execute(f"DROP TABLE {side}")
 
     def read(self) -> DataFrame:
         """The whole table, fetched in parallel by ranges of `sale_date`."""

@@ -154,5 +154,6 @@ class Store:
             table.forget_old_replacements()
 
     def _open(self, folder: str, schema: StructType | None) -> Table:
-        table = Table(self.spark, filesystem.join(self.root, folder), schema, self.seeds.get(folder))
+        path = filesystem.join(self.root, folder)
+        table = Table(self.spark, path, schema, self.seeds.get(folder))
         return self._opened.setdefault(folder, table)

@@ -60,7 +60,7 @@ def start_ingest(
     tables: Sequence[str] = INVOICE_TABLES,
     refresh_forecasts: bool = False,
 ) -> StreamingQuery:
-    """Load a stream of whole files into the store, optionally updating both forecasts each batch."""
+    """Load a stream of whole files into the store, optionally keeping the forecasts current."""
 
     def on_batch(files: DataFrame, _number: int) -> None:
         load_arrivals(files, store, tables)
