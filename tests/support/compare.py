@@ -18,9 +18,11 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
 
 
 def _order(row: dict) -> tuple:
+    """Sorts by the exact values, then by the floats without their noise, then with it."""
     exact = [repr(value) if not isinstance(value, float) else "" for value in row.values()]
     floats = [value for value in row.values() if isinstance(value, float)]
-    return exact, [(1, 0) if math.isnan(value) else (0, round(value, 5)) for value in floats]
+    numbers = [value for value in floats if not math.isnan(value)]
+    return exact, list(map(math.isnan, floats)), [round(value, 5) for value in numbers], numbers
 
 
 def _close(left: object, right: object) -> bool:

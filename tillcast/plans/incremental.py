@@ -12,17 +12,21 @@ from pyspark.sql import functions as F
 from tillcast.forecasting import demand, history, revenue
 from tillcast.functions.amounts import money_sum, unit_sum
 from tillcast.functions.periods import DAY
-from tillcast.operators.series import calendar_series, period_totals
+from tillcast.operators.series import calendar_series
 from tillcast.sources.store import Store, Table
 
 
 def update_daily_sales(store: Store) -> Table:
     """Bring `daily_branch_sales` up to date: invoices and revenue per branch and sale date."""
+    return _catch_up_revenue(store, "daily_branch_sales", ["branch", "sale_date"])
+
+
+def _catch_up_revenue(store: Store, name: str, keys: Sequence[str]) -> Table:
     return _catch_up(
-        store.derived("daily_branch_sales"),
+        store.derived(name),
         store.table("sales"),
         lambda sales: history.complete_sales(sales).withColumnRenamed("total_sale", "revenue"),
-        keys=["branch", "sale_date"],
+        keys=keys,
         amount="revenue",
         total=money_sum,
     )
@@ -82,11 +86,12 @@ def merge_outcome() -> Column:
 
 
 def update_sales_forecast(store: Store) -> None:
-    """Refit `forecast_sales` from the daily summary instead of from the invoices."""
-    summary, forecast = update_daily_sales(store), store.table("forecast_sales")
-    if forecast.progress() != summary.progress():
-        daily = period_totals(summary.read(), [], "sale_date", DAY, money_sum("revenue"))
-        forecast.replace(revenue.chain_forecast(daily), progress=summary.progress())
+    """Refit `forecast_sales` from a summary of the chain's days instead of from the invoices."""
+    summary = _catch_up_revenue(store, "daily_chain_sales", ["sale_date"])
+    version, forecast = summary.progress(), store.table("forecast_sales")
+    if forecast.progress() != version:
+        daily = summary.read().select(DAY.number("sale_date"), "revenue").toDF("period", "value")
+        forecast.replace(revenue.chain_forecast(daily), progress=version)
 
 
 def update_inventory_forecast(store: Store) -> None:

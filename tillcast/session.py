@@ -11,6 +11,9 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A load runs more generated classes than Spark keeps by default, so every batch of a stream
+    # would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column takes several times as long as building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
