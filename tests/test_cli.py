@@ -83,7 +83,7 @@ def test_a_database_is_named_by_session_settings(spark, tmp_path, store):
     assert call("load-database", source=source) == 1
     with overridden(spark, {"spark.tillcast.jdbc.url": database.url}):
         assert call("load-database", source=source) == 0
-    assert database.count() == 5
+    assert database.read().count() == 5
 
 
 def test_a_query_runs_by_name(spark, tmp_path, awkward):

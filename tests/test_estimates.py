@@ -13,6 +13,7 @@ from tests.support import plain_forecasts as plain
 from tests.support.compare import assert_same_rows, records
 from tests.support.plain_loading import text
 from tillcast.queries import forecasts, loading, reports
+from tillcast.reports.estimates import best_sellers
 
 
 def test_best_sellers_are_complete_and_close(spark, data):
@@ -30,6 +31,13 @@ def test_best_sellers_are_complete_and_close(spark, data):
         assert abs(row.approx_rows - lines[pair]) <= 0.005 * row.city_rows
 
 
+def test_best_sellers_stand_out_from_a_tail_longer_than_the_sketch(spark):
+    line = "CASE WHEN id % 1000 < 20 THEN 'best' WHEN id % 1000 < 34 THEN 'good' ELSE hex(id) END"
+    sold = spark.range(200_000).selectExpr("'North' AS city", f"{line} AS product_line")
+    [found] = best_sellers(sold).collect()
+    assert found.product_line == "best" and abs(found.approx_rows - 4000) <= 0.002 * 200_000
+
+
 def test_distinct_invoices_are_within_five_percent(spark, data):
     groups = defaultdict(list)
     for row in data.rows("invoice_feed"):

@@ -82,7 +82,7 @@ def test_csv_text_gives_back_the_fields_that_were_written(spark, records, ending
 
     def parts(text):
         body = csv_text.records_of(text)
-        split = F.transform(body, lambda record: csv_text.fields_of(record))
+        split = F.transform(body, csv_text.fields_of)
         return F.struct(csv_text.headers_of(text), split, csv_text.field_counts(body))
 
     text = "\ufeff" + ending.join(",".join(map(written, record)) for record in records)

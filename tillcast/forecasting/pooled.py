@@ -53,7 +53,8 @@ class PooledModel:
         total, anchor = F.sum("score"), F.greatest(F.sum(_BASELINE), F.lit(0.0))
         held = F.least(F.greatest(total, anchor * (1 - TOTAL_LEEWAY)), anchor * (1 + TOTAL_LEEWAY))
         scale = F.round(F.coalesce(F.try_divide(held, total), F.lit(1.0)), 6)
-        scales = scored.groupBy("period").agg(scale.alias("scale"))
+        # One row per predicted week, however many series there are.
+        scales = F.broadcast(scored.groupBy("period").agg(scale.alias("scale")))
         predicted = F.col("score") * F.col("scale")
         return scored.join(scales, "period").withColumn("predicted_units", predicted)
 

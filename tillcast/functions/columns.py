@@ -15,12 +15,12 @@ def column_function(build: Callable[..., Column]) -> Callable[..., Column]:
     """
 
     @cache
-    def by_name(name: str, *options: object) -> Column:
-        return build(F.col(name), *options)
+    def by_name(name: str, *args: object, **kwargs: object) -> Column:
+        return build(F.col(name), *args, **kwargs)
 
     @wraps(build)
-    def by_column_or_name(column: Column | str, *options: object) -> Column:
-        return (by_name if isinstance(column, str) else build)(column, *options)
+    def by_column_or_name(column: Column | str, *args: object, **kwargs: object) -> Column:
+        return (by_name if isinstance(column, str) else build)(column, *args, **kwargs)
 
     return by_column_or_name
 

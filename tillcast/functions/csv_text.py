@@ -20,7 +20,7 @@ _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
 def headers_of(text: Column) -> Column:
     """The fields of a file's first record; none for a file without records."""
     first = F.array_remove(F.array(F.regexp_extract(text, _RECORD, 1)), "")
-    return F.flatten(F.transform(first, lambda record: fields_of(record)))
+    return F.flatten(F.transform(first, fields_of))
 
 
 @column_function

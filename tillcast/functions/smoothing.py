@@ -39,21 +39,20 @@ def holt_fits(values: Column, alpha: float = DEMAND_ALPHA, beta: float = DEMAND_
     unit of starting level (`a`) or trend (`b`) moves every prediction, and regresses the errors on
     those two effects. The coefficients are the shift from the simple start to the best one.
     """
-    values, trend_gain = values.cast("array<double>"), alpha * beta
-    zero, one = F.lit(0.0), F.lit(1.0)
+    values = values.cast("array<double>")
     start_trend = _first_step(values)
     start_level = F.get(values, 0) - start_trend
+    # The state holds the next prediction in place of the level, which keeps each step short.
+    trend_gain, prediction_gain = alpha * beta, alpha + alpha * beta
 
     def step(state: Column, value: Column) -> Column:
-        predicted = state.level + state.trend
-        error = value - predicted
-        a, b = state.a_level + state.a_trend, state.b_level + state.b_trend
+        error, a, b = value - state.prediction, state.a, state.b
         return _record(
-            level=predicted + error * alpha,
+            prediction=state.prediction + state.trend + error * prediction_gain,
             trend=state.trend + error * trend_gain,
-            a_level=a * (1 - alpha),
+            a=state.a_trend + a * (1 - prediction_gain),
             a_trend=state.a_trend - a * trend_gain,
-            b_level=b * (1 - alpha),
+            b=state.b_trend + b * (1 - prediction_gain),
             b_trend=state.b_trend - b * trend_gain,
             sse=state.sse + error * error,
             aa=state.aa + a * a,
@@ -65,31 +64,34 @@ def holt_fits(values: Column, alpha: float = DEMAND_ALPHA, beta: float = DEMAND_
 
     def finish(state: Column) -> Column:
         determinant = state.aa * state.bb - state.ab * state.ab
-        a = F.try_divide(state.a_error * state.bb - state.b_error * state.ab, determinant)
-        b = F.try_divide(state.b_error * state.aa - state.a_error * state.ab, determinant)
+        a_shift = F.try_divide(state.a_error * state.bb - state.b_error * state.ab, determinant)
+        b_shift = F.try_divide(state.b_error * state.aa - state.a_error * state.ab, determinant)
+        prediction = state.prediction + a_shift * state.a + b_shift * state.b
+        trend = state.trend + a_shift * state.a_trend + b_shift * state.b_trend
         return _record(
             simple=_record(
                 start_level=start_level,
                 start_trend=start_trend,
-                final_level=state.level,
+                final_level=state.prediction - state.trend,
                 final_trend=state.trend,
                 sse=state.sse,
             ),
             estimated=_record(
-                start_level=start_level + a,
-                start_trend=start_trend + b,
-                final_level=state.level + a * state.a_level + b * state.b_level,
-                final_trend=state.trend + a * state.a_trend + b * state.b_trend,
-                sse=state.sse - a * state.a_error - b * state.b_error,
+                start_level=start_level + a_shift,
+                start_trend=start_trend + b_shift,
+                final_level=prediction - trend,
+                final_trend=trend,
+                sse=state.sse - a_shift * state.a_error - b_shift * state.b_error,
             ),
         )
 
+    zero, one = F.lit(0.0), F.lit(1.0)
     start = _record(
-        level=start_level,
+        prediction=F.get(values, 0),
         trend=start_trend,
-        a_level=one,
+        a=one,
         a_trend=zero,
-        b_level=zero,
+        b=one,
         b_trend=one,
         **dict.fromkeys(("sse", "aa", "ab", "bb", "a_error", "b_error"), zero),
     )

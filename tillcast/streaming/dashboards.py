@@ -5,6 +5,7 @@ No stream here has a watermark: an invoice of any age still updates its day.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ from tillcast.reports.sales import daily_revenue
 from tillcast.sources.store import Table
 from tillcast.streaming.runtime import StreamRun, fold_into, publish
 
+# About a million rows at Spark's default Arrow batch size.
+_BATCHES_MERGED_AT_ONCE = 100
+
 
 def start_daily_sales(sales: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Keep revenue and rows per sale date. The state is one entry per calendar day."""
@@ -98,8 +102,8 @@ def _merge_copies(stream: DataFrame, *summed: str) -> DataFrame:
     keys = [name for name in names if name not in summed]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(keys, use_threads=False)
+        while chunk := list(islice(batches, _BATCHES_MERGED_AT_ONCE)):
+            groups = pa.Table.from_batches(chunk).group_by(keys, use_threads=False)
             merged = groups.aggregate([(name, "sum") for name in summed])
             yield from merged.rename_columns(names).to_batches()
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.functions.amounts import money_sum, unit_sum
+from tillcast.functions.amounts import money_sum
 from tillcast.operators import cleaning
 from tillcast.schemas import UNKNOWN_ID
 from tillcast.sources.scratch import stage
@@ -109,44 +109,54 @@ def start_day_closing(
     )
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        counts = F.col("is_new") & F.col("usable")
-        is_late = counts & (F.datediff("received_date", "sale_date") > grace_days)
-        rows = batch.withColumns({"late": is_late, "on_time": counts & ~is_late})
+        counts, closes_on = F.col("is_new") & F.col("usable"), F.date_add("sale_date", grace_days)
+        is_late = counts & (F.col("received_date") > closes_on)
+        rows = batch.withColumns(
+            {
+                # Rows that do not count still move the clock, so they are kept under a null date.
+                "sale_date": F.when(counts, F.col("sale_date")),
+                "closes_on": F.when(counts, closes_on),
+                "on_time": counts & ~is_late,
+                "late": is_late,
+            }
+        )
         with stage(rows, "arrivals") as staged:
+            fold_into(days, _update_days)(staged.rows, number)
             if late_invoices.progress() != number:
                 late = staged.rows.where("late").fillna({"invoice_id": UNKNOWN_ID})
                 shown = ("first_row_id", "invoice_id", "sale_date", "received_date", "total")
                 late_invoices.append(late.select(*shown), progress=number)
-            fold_into(days, _update_days)(staged.rows, number)
 
     return run.start(invoices, on_batch, "update", state_on_disk=True)
 
 
 def _update_days(arrivals: DataFrame, so_far: DataFrame | None) -> DataFrame:
-    """Rows that do not count still move the clock, so they are kept under a null date."""
     rows = arrivals.selectExpr(
-        "if(on_time OR late, sale_date, NULL) AS sale_date",
+        "sale_date",
+        "closes_on",
         "bigint(on_time) AS invoices",
         "if(on_time, total, NULL) AS revenue",
         "bigint(late) AS late_invoices",
         "if(late, total, NULL) AS late_revenue",
         "latest_arrival",
     )
-    return (rows if so_far is None else rows.unionByName(so_far)).groupBy("sale_date").agg(
-        unit_sum("invoices").alias("invoices"),
+    if so_far is not None:
+        rows = rows.unionByName(so_far)
+    return rows.groupBy("sale_date", "closes_on").agg(
+        F.sum("invoices").alias("invoices"),
         money_sum("revenue").alias("revenue"),
-        unit_sum("late_invoices").alias("late_invoices"),
+        F.sum("late_invoices").alias("late_invoices"),
         money_sum("late_revenue").alias("late_revenue"),
         F.max("latest_arrival").alias("latest_arrival"),
     )
 
 
-def closing_figures(days: Table, grace_days: int = 30) -> DataFrame:
+def closing_figures(days: Table) -> DataFrame:
     """Each sale date's figures, `closed` once any row has arrived after its grace period."""
-    clock = days.read().agg(F.max("latest_arrival")).scalar()
+    totals = days.read()
+    clock = totals.agg(F.max("latest_arrival")).scalar()
     return (
-        days.read()
-        .where("sale_date IS NOT NULL")
-        .withColumn("closed", F.datediff(clock, "sale_date") > grace_days)
-        .drop("latest_arrival")
+        totals.where("sale_date IS NOT NULL")
+        .withColumn("closed", clock > F.col("closes_on"))
+        .drop("closes_on", "latest_arrival")
     )
