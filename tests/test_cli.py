@@ -3,6 +3,7 @@
 from tests.support.compare import assert_same_rows, records
 from tests.support.rows import DELIVERY, HEADER, counts, csv_line, feed, write_file
 from tillcast.cli import main
+from tillcast.queries import sql
 from tillcast.session import overridden
 from tillcast.sources.database import SalesDatabase
 
@@ -86,6 +87,11 @@ def test_a_database_is_named_by_session_settings(spark, tmp_path, store):
     assert database.read().count() == 5
 
 
-def test_a_query_runs_by_name(spark, tmp_path, awkward):
-    call("query", name="feed_column_profile", source=awkward.path, output=tmp_path / "out")
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 17
+def test_a_query_runs_by_name_on_an_imported_table(spark, tmp_path, store, awkward):
+    sales = {"source": awkward.folder / "stored_sales.parquet", "table": "sales"}
+    assert [call("import-table", store=store.root, **sales) for _run in range(2)] == [0, 1]
+
+    for output, source in {"of-store": store.root, "of-folder": awkward.path}.items():
+        call("query", name="daily_sales", source=source, output=tmp_path / output)
+        written = spark.read.parquet(str(tmp_path / output))
+        assert_same_rows(written, awkward.sql(sql.statements()["daily_sales"]))

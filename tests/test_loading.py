@@ -119,7 +119,7 @@ def test_compaction_keeps_the_columns_and_is_stable(spark, awkward):
     store = inputs.trial_store(spark, awkward.path)
     expected = store.read("products").distinct()
     for _run in range(2):
-        maintenance.compact(store).discard()
+        maintenance.compact(store)
         assert_same_rows(store.read("products"), expected)
     on_disk = spark.read.parquet(*store.read("products").inputFiles())
     assert on_disk.schema == TABLE_SCHEMAS["products"]

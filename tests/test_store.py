@@ -63,7 +63,7 @@ def test_a_seed_is_read_but_never_changed(spark, tmp_path):
     seed = str(tmp_path / "seed")
     sales_of(spark, [1.0]).write.parquet(seed)
     before = files_under(seed)
-    sales = Store(spark, str(tmp_path / "a store"), {"sales": seed}).table("sales")
+    sales = Store(spark, str(tmp_path / "a store"), {"sales": [seed]}).table("sales")
 
     sales.append(sales_of(spark, [2.0]))
     assert totals(sales.read()) == [1.0, 2.0]

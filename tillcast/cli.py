@@ -87,6 +87,14 @@ def load_database(spark: SparkSession, source: str) -> None:
     log.info("Rows inserted: %d.", loading.load_database(read_invoice_csv(spark, source), database))
 
 
+def import_table(spark: SparkSession, source: str, store: str, table: str) -> None:
+    """Start a table from existing Parquet data that has its columns."""
+    target = Store(spark, store).table(table)
+    if target.version():
+        raise UnusableInputError(f"The store already has a {table} table.")
+    target.append(spark.read.parquet(source))
+
+
 def upsert(spark: SparkSession, source: str, store: str) -> None:
     """Merge corrected invoices into sales; the file that sorts last wins."""
     maintenance.upsert_sales(_files(spark, source), Store(spark, store)).discard()
@@ -99,7 +107,7 @@ def repair(spark: SparkSession, store: str) -> None:
 
 def compact(spark: SparkSession, store: str) -> None:
     """Rewrite products without verbatim copies."""
-    maintenance.compact(Store(spark, store)).discard()
+    maintenance.compact(Store(spark, store))
 
 
 def refresh(spark: SparkSession, store: str, output: str) -> None:
@@ -127,7 +135,7 @@ def view(spark: SparkSession, store: str, table: str) -> None:
 
 
 def query(spark: SparkSession, name: str, source: str, output: str) -> None:
-    """Run a named query on a data folder and write its result to a new Parquet folder."""
+    """Run a named query on a store or data folder, into a new Parquet folder."""
     QUERIES[name](spark, source).write.parquet(output)
 
 
@@ -176,6 +184,7 @@ COMMANDS = (
     backfill,
     load_uploads,
     load_database,
+    import_table,
     upsert,
     repair,
     compact,

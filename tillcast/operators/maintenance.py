@@ -35,6 +35,12 @@ def latest_versions(cleaned: DataFrame, sales: DataFrame, file_key: str) -> Data
 
 
 def merge_versions(sales: DataFrame, versions: DataFrame) -> DataFrame:
-    """`sales` with all rows of each id in `versions` replaced; other rows have outcome 'kept'."""
+    """`sales` with each row of `versions` in place of all rows of its id."""
     kept = salted_join(sales, versions.select("invoice_id"), "invoice_id", "left_anti")
-    return kept.withColumn("outcome", F.lit("kept")).unionByName(versions)
+    return kept.unionByName(versions.drop("outcome"))
+
+
+def with_outcomes(merged: DataFrame, versions: DataFrame) -> DataFrame:
+    """A merged table with each row's `outcome`, which is 'kept' where no version was delivered."""
+    outcomes = versions.select("invoice_id", "outcome")
+    return salted_join(merged, outcomes, "invoice_id", "left").fillna({"outcome": "kept"})

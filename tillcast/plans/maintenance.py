@@ -17,28 +17,29 @@ def repair(store: Store) -> LoadPlan:
     return LoadPlan.of(flagged, list(targets)).apply(store)
 
 
-def compact(store: Store, name: str = "products") -> Staged:
-    """Rewrite a table without verbatim copies. The result has its rows with their `copies`."""
+def compact(store: Store, name: str = "products") -> DataFrame:
+    """Rewrite a table without verbatim copies.
+
+    The result has its rows with their `copies`, which are counted only if a caller reads them.
+    """
     table = store.table(name)
-    counted = stage(maintenance.count_copies(table.read()), "compacted")
-    table.replace(counted.rows)
+    counted = maintenance.count_copies(table.read())
+    table.replace(counted.drop("copies"))
     return counted
 
 
 def upsert_sales(feed: DataFrame, store: Store) -> Staged:
-    """Give each invoice in `sales` its latest delivered version.
+    """Give each invoice in `sales` its latest delivered version, unless all have it already.
 
-    The result has the merged table with each row's `outcome`.
+    The result has those versions, each with its `outcome`.
     """
     table = store.table("sales")
     stored = table.read()
     latest = maintenance.latest_versions(cleaning.clean(feed, "file_id"), stored, "file_id")
-    with stage(latest, "versions") as versions:
-        changes = F.count_if(F.col("outcome").isin("inserted", "updated"))
-        merged = stage(maintenance.merge_versions(stored, versions.rows), "merged", changes=changes)
-    if merged.metrics["changes"]:
-        table.replace(merged.rows)
-    return merged
+    versions = stage(latest, "versions", changes=F.count_if(F.col("outcome") != "unchanged"))
+    if versions.metrics["changes"]:
+        table.replace(maintenance.merge_versions(stored, versions.rows))
+    return versions
 
 
 def known_ids(store: Store) -> KeyFilter:

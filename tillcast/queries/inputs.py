@@ -1,7 +1,8 @@
-"""The tables of a data folder."""
+"""The tables of a data folder, and the trial stores and tables that queries write to."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.operators.loading import shared_view
 from tillcast.schemas import INVOICE_TABLES, TABLE_SCHEMAS
 from tillcast.sources import filesystem
 from tillcast.sources.scratch import scratch_path
@@ -12,6 +13,10 @@ def _path(data_dir: str, name: str) -> str:
     return filesystem.join(data_dir, f"{name}.parquet")
 
 
+def _stored_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    return Store(spark, data_dir).table(table).paths() or [_path(data_dir, f"stored_{table}")]
+
+
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of the central deliveries."""
     return spark.read.parquet(_path(data_dir, "invoice_feed"))
@@ -29,15 +34,20 @@ def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """`products`, `sales` or `inventory` as earlier loads left it."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(_path(data_dir, f"stored_{table}"))
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(*_stored_paths(spark, data_dir, table))
 
 
 def trial_store(spark: SparkSession, data_dir: str) -> Store:
     """A new store that starts as the folder's stored tables."""
-    seeds = {table: _path(data_dir, f"stored_{table}") for table in INVOICE_TABLES}
+    seeds = {table: _stored_paths(spark, data_dir, table) for table in INVOICE_TABLES}
     return Store(spark, scratch_path(spark, "store"), seeds)
 
 
+def added_rows(store: Store) -> DataFrame:
+    """The rows that a trial store has gained, read back from its tables."""
+    return shared_view({name: store.table(name).appended_since(0) for name in INVOICE_TABLES})
+
+
 def trial_table(spark: SparkSession, name: str) -> Table:
     """A new table in scratch space."""
     return Table(spark, scratch_path(spark, name))

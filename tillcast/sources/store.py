@@ -13,7 +13,7 @@ one writer at a time.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -37,12 +37,12 @@ class _Write(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """One table. `seed` names existing Parquet data that it starts from and never changes."""
+    """One table. `seed` lists existing Parquet paths that it starts from and never changes."""
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
-    seed: str | None = None
+    seed: Sequence[str] = ()
     _own_replacements: list[str] = field(default_factory=list, init=False, repr=False)
 
     def version(self) -> int:
@@ -58,12 +58,18 @@ class Table:
         writes = self._writes()
         return writes[-1].progress if writes else None
 
+    def paths(self) -> list[str]:
+        """The Parquet paths that make up the table now."""
+        paths = list(self.seed)
+        for write in self._writes():
+            if write.mode == _REPLACE:
+                paths.clear()
+            paths.append(write.path)
+        return paths
+
     def read(self) -> DataFrame:
         """The current rows. A table that has a schema but was never written is empty."""
-        paths = [self.seed] if self.seed else []
-        for write in self._writes():
-            paths = [write.path] if write.mode == _REPLACE else [*paths, write.path]
-        return self._scan(paths)
+        return self._scan(self.paths())
 
     def appended_since(self, version: int) -> DataFrame | None:
         """The rows appended after a version, or None if the table has been replaced since."""
@@ -127,11 +133,11 @@ class Table:
 
 @dataclass(frozen=True)
 class Store:
-    """The tables under one folder. `seeds` maps table names to Parquet data to start from."""
+    """The tables under one folder. `seeds` maps table names to Parquet paths to start from."""
 
     spark: SparkSession
     root: str
-    seeds: Mapping[str, str] = field(default_factory=dict)
+    seeds: Mapping[str, Sequence[str]] = field(default_factory=dict)
     _opened: dict[str, Table] = field(default_factory=dict, init=False, repr=False)
 
     def table(self, name: str) -> Table:
@@ -155,5 +161,5 @@ class Store:
 
     def _open(self, folder: str, schema: StructType | None) -> Table:
         path = filesystem.join(self.root, folder)
-        table = Table(self.spark, path, schema, self.seeds.get(folder))
+        table = Table(self.spark, path, schema, self.seeds.get(folder, ()))
         return self._opened.setdefault(folder, table)
