@@ -7,15 +7,18 @@ dictionaries have not seen, turns the numbers of windows at each gain threshold
 
 Most of a toxic text is ordinary language, so dictionaries of each class's most frequent strings
 would differ by chance alone. Here both end in the same common words, which cancel out, and each
-begins with the words that mark its own class.
+begins with the words that mark its own class. A word also marks toxic text if its stem does, so that
+the rare forms of an insult pool their evidence.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,6 +30,7 @@ TOXIC_FROM = 0.3
 
 _COMMON_BYTES, _MARKER_BYTES = 100_000, 28_000
 _LONGEST_WORD = 64
+_STEM_BYTES = range(5, 10)
 
 # The dictionaries are chosen from this many of the most common and of the most toxic words.
 _COMMON_WORDS, _MARKER_WORDS = 30_000, 5_000
@@ -127,10 +131,9 @@ def train(
         .withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS)))
     )
     with stage(examples, "toxicity-examples") as staged:
-        vocabulary, toxic_share = _vocabulary(staged.rows)
+        vocabulary = _vocabulary(staged.rows)
         *without_fold, final = (
-            Dictionaries(*_contents(vocabulary, toxic_share, fold), window_words)
-            for fold in range(_FOLDS + 1)
+            Dictionaries(*vocabulary.contents(fold), window_words) for fold in range(_FOLDS + 1)
         )
         unseen = [
             staged.rows.where(F.col("fold") == fold).select("toxic", dictionaries.features("text"))
@@ -158,61 +161,96 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
 
 
-def _vocabulary(examples: DataFrame) -> tuple[list[Row], float]:
-    """The words that the dictionaries can hold, and the toxic share of all uses of words.
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The `_word_uses` of the words and stems that matter, and the toxic share of all uses."""
+
+    words: Sequence[Row]
+    stems: Sequence[Row]
+    toxic_share: float
+
+    def contents(self, fold: int) -> tuple[bytes, bytes]:
+        """The toxic and the ordinary dictionary. They are equally long, so offsets cost the same."""
+        uses = {word: (toxic[fold], ordinary[fold]) for word, toxic, ordinary in self.words}
+        stems = tuple(_marking(self.stems, fold, self.toxic_share))
+        markers = _marking(self.words, fold, self.toxic_share)
+        markers |= {word for word in uses if word.startswith(stems)}
+        others = [word for word, (_, ordinary) in uses.items() if ordinary and word not in markers]
+
+        def packed(words: Sequence[bytes], size: int) -> bytes:
+            by_frequency = sorted(words, key=lambda word: (sum(uses[word]), word))
+            return b" ".join([b"", *by_frequency, b""])[-size:]
+
+        common = packed(others, _COMMON_BYTES) + b"\1" * 8
+        toxic = packed([word for word in markers if uses[word][0]], _MARKER_BYTES)
+        ordinary = packed([word for word in others if not uses[word][0]], len(toxic))
+        return tuple(own.rjust(len(toxic) + 8, b"\1") + common for own in (toxic, ordinary))
 
-    A word's uses are its different predecessors, so copies of a text add none. Element `fold` of
-    `toxic` and `ordinary` leaves that fold out; the last one covers all examples.
+
+def _word_uses(examples: DataFrame) -> DataFrame:
+    """Each `word` with its uses in `toxic` and in `ordinary` text.
+
+    Uses are different predecessors, so copies of a text add none. Element `fold` of both arrays
+    leaves that fold out; the last one covers all examples.
     """
-    words = apply_to_texts(
-        "text", lambda: lambda texts: list(map(_words, texts.to_pylist())), "array<binary>"
-    )
-    contexts = (
-        examples.select("toxic", "fold", words.alias("words"))
-        .select("*", F.posexplode_outer("words").alias("place", "word"))
-        .where(F.length("word") <= _LONGEST_WORD)
-        .groupBy("word", "toxic", F.hash(F.get("words", F.col("place") - 1)))
-        .agg(F.bit_or(F.expr("shiftleft(1, fold)")).alias("folds"))
-    )
+
+    def word_pairs(texts: pa.Array) -> list[list[tuple]]:
+        return [list(pairwise([b"", *_words(text)])) for text in texts.to_pylist()]
 
     def uses(of_class: Column) -> Column:
         outside = [F.col("folds") != 1 << fold for fold in range(_FOLDS + 1)]
         return F.array(*[F.count_if(of_class & elsewhere) for elsewhere in outside])
 
-    counts = contexts.groupBy("word").agg(
-        uses(F.col("toxic")).alias("toxic"), uses(~F.col("toxic")).alias("ordinary")
+    pairs = apply_to_texts("text", lambda: word_pairs, "array<struct<before:binary, word:binary>>")
+    return (
+        examples.select("toxic", "fold", F.inline_outer(pairs))
+        .where(F.length("word") <= _LONGEST_WORD)
+        .groupBy("word", "toxic", F.hash("before"))
+        .agg(F.bit_or(F.expr("shiftleft(1, fold)")).alias("folds"))
+        .groupBy("word")
+        .agg(uses(F.col("toxic")).alias("toxic"), uses(~F.col("toxic")).alias("ordinary"))
     )
-    totals = {name: F.sum(F.col(name)[_FOLDS]) for name in ("toxic", "ordinary")}
-    with stage(counts, "toxicity-words", **totals) as staged:
-        toxic_uses, ordinary_uses = ((staged.metrics[name] or 0) + 1 for name in totals)
-        share = toxic_uses / (toxic_uses + ordinary_uses)
-        toxic, ordinary = (F.col(name)[_FOLDS] for name in totals)
-        common = staged.rows.orderBy(ordinary.desc(), "word").limit(_COMMON_WORDS)
-        marking = staged.rows.orderBy((toxic / (ordinary + 1)).desc(), "word").limit(_MARKER_WORDS)
-        return list({row.word: row for row in common.union(marking).collect()}.values()), share
 
 
-def _contents(vocabulary: Sequence[Row], toxic_share: float, fold: int) -> tuple[bytes, bytes]:
-    """The toxic and the ordinary dictionary. They are equally long, so offsets cost the same."""
-    uses = {word: (toxic[fold], ordinary[fold]) for word, toxic, ordinary in vocabulary}
-    markers = {word for word, counts in uses.items() if _marks_toxic(*counts, toxic_share)}
-    others = [word for word, (_, ordinary) in uses.items() if ordinary and word not in markers]
+def _vocabulary(examples: DataFrame) -> _Vocabulary:
+    classes = ("toxic", "ordinary")
+    toxic, ordinary = (F.col(name)[_FOLDS] for name in classes)
+    stems = F.array_distinct(F.array(*[F.substring("word", 1, size) for size in _STEM_BYTES]))
+    pooled = [
+        F.array(*[F.sum(F.col(name)[fold]) for fold in range(_FOLDS + 1)]).alias(name)
+        for name in classes
+    ]
+
+    def top(rows: DataFrame, measure: Column, count: int) -> list[Row]:
+        return rows.orderBy(measure.desc(), "word").take(count)
+
+    totals = {"toxic": F.sum(toxic), "ordinary": F.sum(ordinary)}
+    with stage(_word_uses(examples), "toxicity-words", **totals) as staged:
+        toxic_uses, ordinary_uses = ((staged.metrics[name] or 0) + 1 for name in classes)
+        share = toxic_uses / (toxic_uses + ordinary_uses)
+        long_words = staged.rows.where(F.length("word") >= _STEM_BYTES.start)
+        by_stem = long_words.withColumn("word", F.explode(stems)).groupBy("word").agg(*pooled)
+        top_stems = top(by_stem, toxic / (ordinary + 1), _MARKER_WORDS)
+        marking = set().union(*[_marking(top_stems, fold, share) for fold in range(_FOLDS + 1)])
+        related = long_words.where(F.exists(stems, lambda stem: stem.isin(list(marking))))
+        words = [
+            *top(staged.rows, ordinary, _COMMON_WORDS),
+            *top(staged.rows, toxic / (ordinary + 1), _MARKER_WORDS),
+            *top(related, toxic, _MARKER_WORDS),
+        ]
+        return _Vocabulary(words, top_stems, share)
 
-    def packed(words: Sequence[bytes], size: int) -> bytes:
-        by_frequency = sorted(words, key=lambda word: (sum(uses[word]), word))
-        return b" ".join([b"", *by_frequency, b""])[-size:]
 
-    common = packed(others, _COMMON_BYTES) + b"\1" * 8
-    toxic = packed(markers, _MARKER_BYTES)
-    ordinary = packed([word for word in others if not uses[word][0]], len(toxic))
-    return tuple(own.rjust(len(toxic) + 8, b"\1") + common for own in (toxic, ordinary))
+def _marking(words: Sequence[Row], fold: int, toxic_share: float) -> set[bytes]:
+    """Those of the words that mark toxic text by their uses outside the fold."""
 
+    def marks(toxic: int, ordinary: int) -> bool:
+        expected = (toxic + ordinary) * toxic_share, (toxic + ordinary) * (1 - toxic_share)
+        terms = (n * math.log(n / mean) for n, mean in zip((toxic, ordinary), expected) if n)
+        is_frequent = toxic / toxic_share >= _MARKER_RATIO * ordinary / (1 - toxic_share)
+        return is_frequent and sum(terms) >= _MARKER_EVIDENCE
 
-def _marks_toxic(toxic: int, ordinary: int, toxic_share: float) -> bool:
-    expected = (toxic + ordinary) * toxic_share, (toxic + ordinary) * (1 - toxic_share)
-    evidence = sum(n * math.log(n / mean) for n, mean in zip((toxic, ordinary), expected) if n)
-    is_frequent = toxic / toxic_share >= _MARKER_RATIO * ordinary / (1 - toxic_share)
-    return is_frequent and evidence >= _MARKER_EVIDENCE
+    return {word for word, toxic, ordinary in words if marks(toxic[fold], ordinary[fold])}
 
 
 def _calibrate(examples: Sequence[Row]) -> tuple[float, ...]:
