@@ -58,7 +58,7 @@ CHARACTER_CLASSES = (
 # sequences and the placeholders of documentation.
 ALLOW_LIST = (
     r"[0-9]+",
-    r"(?:[A-Z]?[a-z]{2,}+|[_/+-][a-z]?+[0-9]*+)++",
+    r"(?:[A-Z]?[a-z]{2,}+|[_/+-]|[a-z]?+[0-9]{1,4}+(?![A-Za-z0-9]))++",
     r"[A-Z_-]+",
     r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",
     r"(?i).*(?:0123456789|abcdefghij|example|placeholder).*",
