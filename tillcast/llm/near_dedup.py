@@ -7,9 +7,11 @@ their full shingles, so there are no false links.
 
 A bucket is never expanded into all its pairs, and never capped. Its members are compared with its
 most central one, the *leader*, which then leaves. That settles groups of near copies of any size.
-Where classes still differ, the members who share too little with other classes to have a link
-leave too, which settles texts that merely quote one passage. New leaders are taken from the rest
-until every bucket holds one class. The classes equal those of comparing all pairs in all buckets.
+The texts in buckets that still hold several classes are then put into new buckets, one for each of
+their rarest shingles: linked texts must share one of those, early enough to leave room for the
+overlap (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+That settles texts that merely quote one passage. Leaders are taken from the rest until every bucket
+holds one class. So no link between texts that agree in a band is lost.
 """
 
 from collections.abc import Callable
@@ -123,7 +125,7 @@ class _Linker:
     """Works the buckets off. `hold` keeps a scratch table until the classes are written.
 
     A member is a `node` in a `bucket`, with its `weight`, its `group` of nodes linked so far, its
-    `reach` (the most it can share with a member of another group) and its `rank` as a leader.
+    `reach` (the most it can share with a partner that this bucket must find) and its `rank`.
     """
 
     likeness: Likeness
@@ -136,52 +138,55 @@ class _Linker:
         contents = contents.select("node", self.likeness.shingles("text").alias("shingles"))
         contents = self.hold(stage(contents, "shingles")).rows
 
-        members = members.drop("key").withColumns(
-            {"group": F.col("node"), "reach": F.col("weight")}
-        )
-        components, leaders_per_bucket = None, 1
-        while leaders := self._leaders(members, leaders_per_bucket):
-            led = leaders.attach(members, "bucket")
-            links = self._links(led, contents)
-            if components is not None:
-                links = links.union(components.rows)
-            components = self.hold(connected_components(links))
-
-            rest = led.where(F.col("rank") > F.array_max("leaders.rank")).drop("leaders")
-            rest = components.attach(rest, "node", "left")
-            rest = rest.withColumn("group", F.coalesce("component", "node")).drop("component")
-            members = self._undecided(rest)
-            if leaders_per_bucket == 1:
-                members = self._undecided(self._with_exact_reach(members, contents))
-            leaders_per_bucket = min(_MOST_LEADERS, _MORE_LEADERS * leaders_per_bucket)
-        if components is None:
-            return self.hold(connected_components(members.select("node", "group")))
+        leaders = self._leaders(members, 1)
+        components, rest = self._follow(leaders, members.drop("key"), contents, None)
+        members = self._undecided(self._by_rare_shingles(self._undecided(rest), contents))
+        count = _MORE_LEADERS
+        # A bucket's central group need not lead: it meets the others when they do.
+        while leaders := self._leaders(members.where("rank.is_outsider"), count):
+            components, rest = self._follow(leaders, members, contents, components)
+            members, count = self._undecided(rest), min(_MOST_LEADERS, _MORE_LEADERS * count)
         return components
 
     def _members(self, texts: DataFrame) -> DataFrame:
-        """The members of the buckets that hold several texts. Those in fuller ones rank first."""
+        """The members of the buckets that hold several texts. Fuller buckets raise their rank."""
         members = texts.select(
             "key", "node", "sketch.weight", F.explode("sketch.buckets").alias("bucket")
         )
         crowds = members.groupBy("bucket").count().where("count > 1")
         members = self.hold(lookup(crowds, "shared-buckets")).attach(members, "bucket")
         company = F.sum("count").over(Window.partitionBy("node"))
-        rank = F.struct((-company).alias("solitude"), "node")
-        return self.hold(stage(members.withColumn("rank", rank).drop("count"), "members")).rows
+        rank = F.struct(F.lit(True).alias("is_outsider"), company.alias("company"), "node")
+        members = members.withColumns(
+            {"group": F.col("node"), "reach": F.col("weight"), "rank": rank}
+        )
+        return self.hold(stage(members.drop("count"), "members")).rows
 
     def _leaders(self, members: DataFrame, count: int) -> Lookup:
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("rank"))
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("rank")))
         first = members.withColumn("place", place).where(F.col("place") <= count)
         leaders = F.collect_list(F.struct("rank", "group", "weight", "reach"))
         return self.hold(lookup(first.groupBy("bucket").agg(leaders.alias("leaders")), "leaders"))
 
+    def _follow(
+        self, leaders: Lookup, members: DataFrame, contents: DataFrame, so_far: Lookup | None
+    ) -> tuple[Lookup, DataFrame]:
+        """The components once the leaders' links are added, and the members who have not led."""
+        led = leaders.attach(members, "bucket")
+        links = self._links(led, contents)
+        components = self.hold(connected_components(links.union(so_far.rows) if so_far else links))
+        rest = led.where(F.col("rank") < F.array_min("leaders.rank")).drop("leaders")
+        rest = components.attach(rest, "node", "left")
+        group = F.coalesce("component", "node")
+        return components, rest.withColumn("group", group).drop("component")
+
     def _links(self, led: DataFrame, contents: DataFrame) -> DataFrame:
-        """The links between members and the leaders that rank before them in another group."""
+        """The links between members and the leaders that rank above them in another group."""
         leader = F.col("leader")
         most_shared = F.least("reach", leader.reach)
         pairs = (
             led.withColumn("leader", F.explode("leaders"))
-            .where((F.col("rank") > leader["rank"]) & (F.col("group") != leader.group))
+            .where((F.col("rank") < leader["rank"]) & (F.col("group") != leader.group))
             .where(self.likeness.is_reached(most_shared, F.col("weight"), leader.weight))
             .select(F.col("node").alias("member"), "leader.rank.node")
             .distinct()
@@ -200,6 +205,7 @@ class _Linker:
             .agg(
                 (F.min("group") != F.max("group")).alias("is_mixed"),
                 F.min("weight").alias("lightest"),
+                F.max_by("group", F.struct("rank.company", "node")).alias("central"),
             )
             .where("is_mixed")
             .drop("is_mixed")
@@ -207,20 +213,31 @@ class _Linker:
         members = self.hold(lookup(mixed, "mixed-buckets")).attach(members, "bucket")
         best_partner = F.greatest("lightest", "reach")
         hopeful = self.likeness.is_reached(F.col("reach"), F.col("weight"), best_partner)
-        return self.hold(stage(members.where(hopeful).drop("lightest"), "members")).rows
-
-    def _with_exact_reach(self, members: DataFrame, contents: DataFrame) -> DataFrame:
-        """Lower each member's reach to the shingles that members of other groups have too."""
-        nodes = self.hold(lookup(members.select("node", "group").distinct(), "open-nodes"))
-        owned = nodes.attach(contents, "node").withColumn("shingle", F.explode("shingles"))
-        common = (
-            owned.groupBy("shingle")
-            .agg((F.min("group") != F.max("group")).alias("is_common"))
-            .where("is_common")
-            .select("shingle")
+        rank = F.col("rank").withField("is_outsider", F.col("group") != F.col("central"))
+        members = members.where(hopeful).withColumn("rank", rank).drop("lightest", "central")
+        return self.hold(stage(members, "members")).rows
+
+    def _by_rare_shingles(self, members: DataFrame, contents: DataFrame) -> DataFrame:
+        """The same nodes, in a bucket for each shingle that can be the rarest that a link shares.
+
+        If it is, the link shares no more than that shingle and the node's more frequent ones.
+        """
+        nodes = members.select("node", "weight", "group", "rank").dropDuplicates(["node"])
+        nodes = self.hold(lookup(nodes, "open-nodes"))
+        owned = nodes.attach(contents, "node").withColumn("bucket", F.explode("shingles"))
+        frequencies = (
+            owned.groupBy("bucket")
+            .agg((F.min("group") != F.max("group")).alias("is_mixed"), F.count("*").alias("uses"))
+            .where("is_mixed")
+            .drop("is_mixed")
         )
-        owned = self.hold(lookup(common, "common-shingles")).attach(
-            owned.select("node", "shingle"), "shingle", "left_semi"
+        frequencies = self.hold(lookup(frequencies, "shared-shingles"))
+        frequent_first = Window.partitionBy("node").orderBy(F.desc("uses"), "bucket")
+        reach = F.col("reach")
+        buckets = (
+            frequencies.attach(owned.select("node", "bucket"), "bucket")
+            .withColumn("reach", F.row_number().over(frequent_first))
+            .drop("uses")
         )
-        reach = owned.groupBy("node").agg(F.count("*").alias("reach"))
-        return self.hold(lookup(reach, "reach")).attach(members.drop("reach"), "node")
+        is_early_enough = self.likeness.is_reached(reach, F.col("weight"), reach)
+        return nodes.attach(buckets, "node").where(is_early_enough)
