@@ -23,7 +23,7 @@ def brute_force(queries: list[tuple], candidates: list[tuple], k: int, metric: s
 
     found = []
     for asking, query in queries:
-        ranked = sorted((-score(query, other), name) for name, other in candidates if name != asking)
+        ranked = sorted((-score(query, row), name) for name, row in candidates if name != asking)
         found += [(asking, rank, name, -loss) for rank, (loss, name) in enumerate(ranked[:k], 1)]
     return tuples(found)
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillcast.functions.columns import computed_once
 
@@ -64,8 +65,8 @@ def top_k(
     """
     if metric not in METRICS:
         raise ValueError(f"Unknown metric {metric!r}; choose from {METRICS}.")
-    kinds = {rows.schema["vector"].dataType.elementType.typeName() for rows in (queries, candidates)}
-    number = "long" if kinds <= {"byte", "short", "integer", "long"} else "double"
+    kinds = [rows.schema["vector"].dataType.elementType for rows in (queries, candidates)]
+    number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     queries = _usable(queries, number).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     candidates = _usable(candidates, number)
 

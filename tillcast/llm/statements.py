@@ -48,8 +48,8 @@ WITH texts AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM split WHERE is_item AND len(words) > 0
 ), windows AS (
     SELECT id, is_item, width, unnest(range(1, len(words) - width + 2)) AS place,
-           unnest(list_transform(range(1, len(words) - width + 2),
-                                 lambda i: array_to_string(words[i : i + width - 1], ' '))) AS passage
+           unnest([array_to_string(words[i : i + width - 1], ' ')
+                   FOR i IN range(1, len(words) - width + 2)]) AS passage
     FROM split JOIN widths ON NOT is_item OR width = least(len(words), 10)
 ), hits AS (
     SELECT d.id, b.id::VARCHAR AS item, unnest(range(d.place, d.place + d.width)) AS word

@@ -59,7 +59,8 @@ def count_tokens(
         for batch in batches:
             for text in batch[0].to_pylist():
                 seen.update(encoder.pre_tokens(text) or ())
-        kept = [piece for piece, _ in seen.most_common(table_entries) if len(piece) <= _LONGEST_KEPT]
+        frequent = (piece for piece, _ in seen.most_common(table_entries))
+        kept = [piece for piece in frequent if len(piece) <= _LONGEST_KEPT]
         lengths = pa.array(map(encoder.pre_token_length, kept), pa.int32())
         yield pa.record_batch({"piece": pa.array(kept, pa.string()), "length": lengths})
 

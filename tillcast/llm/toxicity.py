@@ -7,8 +7,8 @@ dictionaries have not seen, turns the numbers of windows at each gain threshold
 
 Most of a toxic text is ordinary language, so dictionaries of each class's most frequent strings
 would differ by chance alone. Here both end in the same common words, which cancel out, and each
-begins with the words that mark its own class. A word also marks toxic text if its stem does, so that
-the rare forms of an insult pool their evidence.
+begins with the words that mark its own class. A word also marks toxic text if its stem does, so
+that the rare forms of an insult pool their evidence.
 """
 
 import math
@@ -170,7 +170,7 @@ class _Vocabulary:
     toxic_share: float
 
     def contents(self, fold: int) -> tuple[bytes, bytes]:
-        """The toxic and the ordinary dictionary. They are equally long, so offsets cost the same."""
+        """The toxic and the ordinary dictionary, equally long so that offsets cost the same."""
         uses = {word: (toxic[fold], ordinary[fold]) for word, toxic, ordinary in self.words}
         stems = tuple(_marking(self.stems, fold, self.toxic_share))
         markers = _marking(self.words, fold, self.toxic_share)
