@@ -20,11 +20,14 @@ from tillcast.llm.expressions import ascii_lower, let, text_key, whole_text
 from tillcast.llm.lookups import Lookup, lookup
 from tillcast.sources.scratch import Staged, stage
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one, because Java then tests them in a single step.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 
 # A mark is a gram's hash with its position in the low bits, so ties go to the leftmost gram.
 _POSITION_BITS = 30
 
+_WINDOWS_PER_CHUNK = 256
+
 
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 6
@@ -77,12 +80,15 @@ def _item_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> D
     words = F.col("words")
     length = F.least(F.size(words), F.lit(window_words))
     windows = F.transform(_starts(words, length), lambda start: F.slice(words, start + 1, length))
-    mark = F.array_min(_marks(words, F.least(F.size(words), F.lit(gram_words))))
+    gram = F.least(F.size(words), F.lit(gram_words))
+    marks = F.transform(
+        _starts(words, gram), lambda at: _mark([_hashes(F.slice(words, at + 1, gram))], at)
+    )
     return (
         benchmark.select("item_id", computed_once(_words()).alias("words"))
         .where(F.size(words) > 0)
         .select("item_id", F.explode(windows).alias("words"))
-        .withColumn("mark", mark)
+        .withColumn("mark", F.array_min(marks))
         .select(
             "item_id",
             F.array_join(words, " ").alias("window"),
@@ -100,20 +106,8 @@ def _hits(
 
     Each document also has one row that `is_first`, hit or not, so that it is split only once.
     """
-    words = F.col("words")
-    marks = F.concat(*[_winnowed(words, length, gram_words) for length in lengths])
-    fingerprints = (
-        documents.select("doc_id", text_key().alias("key"), _words().alias("words"))
-        .select("doc_id", "key", F.size(words).cast("long").alias("n_words"), marks.alias("marks"))
-        .select("*", F.posexplode_outer("marks").alias("number", "mark"))
-        .select(
-            "doc_id",
-            "key",
-            "n_words",
-            (F.coalesce("number", F.lit(0)) == 0).alias("is_first"),
-            F.shiftright("mark", _POSITION_BITS).alias("fingerprint"),
-            _position(F.col("mark")).alias("position"),
-        )
+    fingerprints = _winnowed(documents, lengths, gram_words).withColumns(
+        {"fingerprint": F.shiftright("mark", _POSITION_BITS), "position": _position(F.col("mark"))}
     )
     candidates = F.transform(
         "extents",
@@ -164,7 +158,7 @@ def _matches(documents: DataFrame, hits: DataFrame, items: Lookup) -> Lookup:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(whole_text()), F.lit(_WORD), 0)
+    return F.array_remove(F.split(ascii_lower(whole_text()), f"[{_SEPARATORS}]+"), "")
 
 
 def _starts(values: Column, length: Column) -> Column:
@@ -173,23 +167,53 @@ def _starts(values: Column, length: Column) -> Column:
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
 
 
-def _marks(words: Column, gram_words: Column) -> Column:
-    def mark(start: Column) -> Column:
-        gram = F.slice(words, start + 1, gram_words)
-        return F.shiftleft(F.xxhash64(gram), _POSITION_BITS).bitwiseOR(start.cast("long"))
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
 
-    return F.transform(_starts(words, gram_words), mark)
 
+def _mark(word_hashes: Sequence[Column], position: Column) -> Column:
+    """The mark of a gram. Its word hashes may be one array or a column each."""
+    return F.shiftleft(F.xxhash64(*word_hashes), _POSITION_BITS).bitwiseOR(position.cast("long"))
 
-def _winnowed(words: Column, window_words: int, gram_words: int) -> Column:
-    """The least mark of every window of the words, once each."""
-    gram_words = min(gram_words, window_words)
-    grams = F.lit(window_words - gram_words + 1)
 
-    def least(marks: Column) -> Column:
-        return F.transform(_starts(marks, grams), lambda i: F.array_min(F.slice(marks, i + 1, grams)))
+def _winnowed(documents: DataFrame, lengths: Sequence[int], gram_words: int) -> DataFrame:
+    """The least `mark` of each window of these lengths, unless the window before has the same.
 
-    return F.array_distinct(let(_marks(words, F.lit(gram_words)), least))
+    Windows are rows, because generated code hashes several times as fast as lambdas over arrays.
+    Each row refers to a chunk of the text's word hashes, so its size does not grow with the text.
+    """
+    described, place, hashes = ["doc_id", "key", "n_words"], F.col("place"), F.col("hashes")
+    last = F.greatest(F.size(hashes), F.lit(1))
+    chunks = F.transform(
+        F.sequence(F.lit(1), last, F.lit(_WINDOWS_PER_CHUNK)),
+        lambda first: F.slice(hashes, first, _WINDOWS_PER_CHUNK + max(lengths) - 1),
+    )
+    start = F.col("chunk_no") * _WINDOWS_PER_CHUNK + place
+
+    marks, chosen = {}, []
+    for length in lengths:
+        gram = min(gram_words, length)
+        names = {f"mark_{gram}_{step + 1}": step for step in range(-1, length - gram + 1)}
+        for name, step in names.items():
+            marks[name] = _mark([F.col(f"word_{step + 1 + n}") for n in range(gram)], start + step)
+        before, *inner, newest = names
+        least, previous = F.least(newest, newest, *inner), F.least(before, before, *inner)
+        is_new = (place == 0) | (least != previous)
+        chosen.append(F.when((start + length <= F.col("n_words")) & is_new, least))
+
+    around = {f"word_{n}": F.get("chunk", place + (n - 1)) for n in range(max(lengths) + 1)}
+    is_first = (F.coalesce(start, F.lit(0)) == 0) & (F.col("length_no") == 0)
+    return (
+        documents.select("doc_id", text_key().alias("key"), _hashes(_words()).alias("hashes"))
+        .withColumn("n_words", F.size(hashes).cast("long"))
+        .select(*described, F.posexplode_outer(chunks).alias("chunk_no", "chunk"))
+        .select("*", F.posexplode_outer("chunk").alias("place", "word"))
+        .withColumns(around)
+        .withColumns(marks)
+        .select("*", F.posexplode_outer(F.array(*chosen)).alias("length_no", "mark"))
+        .select(*described, is_first.alias("is_first"), "mark")
+        .where("is_first OR mark IS NOT NULL")
+    )
 
 
 def _position(mark: Column) -> Column:
