@@ -2,8 +2,9 @@
 
 A single series is too sparse to say how far back to look, but all of them together are not. The
 model corrects a baseline, the mean of the last eight weeks, by a linear mix of the series' means
-over several spans. The mix depends on how regularly the series sells, because steady sellers
-follow their recent weeks while occasional ones return to their long-run rate.
+over several spans and the chain's mean baseline. The mix depends on how regularly the series sells,
+because steady sellers follow their recent weeks while occasional ones return to their long-run
+rate. The chain's level carries the season, which a sparse series cannot show.
 
 Training is ridge regression from sums that Spark aggregates; only those few sums are collected.
 """
@@ -23,7 +24,7 @@ from tillcast.sources.scratch import stage
 
 BASELINE_WEEKS = 8
 SPANS = (1, 4, BASELINE_WEEKS, 26, 52)
-FEATURES = (*[f"mean_{span}" for span in SPANS], "mean_ever")
+FEATURES = (*[f"mean_{span}" for span in SPANS], "mean_ever", "chain_level")
 
 # The regularity class for 0 to 8 selling weeks among the baseline's.
 REGULARITY = (0, 1, 1, 2, 2, 2, 3, 3, 4)
@@ -31,9 +32,6 @@ REGULARITY = (0, 1, 1, 2, 2, 2, 3, 3, 4)
 # A class needs about this many training weeks before its correction counts in full.
 RIDGE_WEEKS = 50
 
-# Summed over the chain the baseline is reliable, so a week's total keeps this close to it.
-TOTAL_LEEWAY = 0.15
-
 _BASELINE = f"mean_{BASELINE_WEEKS}"
 
 
@@ -47,16 +45,8 @@ class PooledModel:
         """Add `predicted_units` to rows of `weekly_features`."""
         weights = F.lit(self.weights)[F.col("regularity")]
         correction = sum(weights[index] * F.col(name) for index, name in enumerate(FEATURES))
-        score = F.greatest(F.col(_BASELINE) + correction, F.lit(0.0))
-        scored = stage(weeks.withColumn("score", score), "scores").rows
-
-        total, anchor = F.sum("score"), F.greatest(F.sum(_BASELINE), F.lit(0.0))
-        held = F.least(F.greatest(total, anchor * (1 - TOTAL_LEEWAY)), anchor * (1 + TOTAL_LEEWAY))
-        scale = F.round(F.coalesce(F.try_divide(held, total), F.lit(1.0)), 6)
-        # One row per predicted week, however many series there are.
-        scales = F.broadcast(scored.groupBy("period").agg(scale.alias("scale")))
-        predicted = F.col("score") * F.col("scale")
-        return scored.join(scales, "period").withColumn("predicted_units", predicted)
+        predicted = F.greatest(F.col(_BASELINE) + correction, F.lit(0.0))
+        return weeks.withColumn("predicted_units", predicted)
 
 
 def weekly_features(series: DataFrame) -> DataFrame:
@@ -72,7 +62,7 @@ def weekly_features(series: DataFrame) -> DataFrame:
         for span in SPANS
     }
     regularity = F.lit(list(REGULARITY))[within("selling_before", BASELINE_WEEKS)]
-    return (
+    weeks = (
         series_rows(series, [*SHELF_KEYS, "points"])
         .withColumns(
             {
@@ -90,6 +80,9 @@ def weekly_features(series: DataFrame) -> DataFrame:
         )
         .where(F.col("position") >= BASELINE_WEEKS)
     )
+    levels = weeks.groupBy("period").agg(F.avg(_BASELINE).alias("chain_level"))
+    # One row per week of the calendar, however many series there are.
+    return weeks.join(F.broadcast(stage(levels, "chain-levels").rows), "period")
 
 
 def train(weeks: DataFrame) -> PooledModel:
