@@ -13,6 +13,10 @@ TAX_RATE = 0.05
 # Amounts that differ by no more than a cent agree.
 AMOUNT_TOLERANCE = 0.01
 
+# A line's spread counts as if it had this many more rows of this spread in logarithms, so that a
+# few equal values do not make every other one look unrealistic.
+_PRIOR_ROWS, _PRIOR_SPREAD = 2, 0.7
+
 
 def amount_mismatches(products: DataFrame) -> DataFrame:
     """The invoices whose cost, tax or total does not follow from their other amounts."""
@@ -71,25 +75,36 @@ def disagreements(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def unrealistic_values(products: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Prices and quantities over `threshold` standard deviations from what is usual for their line.
+    """Prices and quantities over `threshold` standard deviations from the others of their line.
 
     Slips such as a misplaced point multiply a value, so distances are measured between logarithms
-    and `typical_value` is the line's geometric mean. Values that are not positive take no part.
+    and `typical_value` is a geometric mean. A value is left out of the mean and spread that it is
+    judged by, and needs two others. Values that are not positive take no part.
     """
     logs = {name: F.log(finite(name)) for name in ("unit_price", "quantity")}
     usual = products.groupBy("product_line").agg(
-        *[F.avg(log).alias(f"{name}_mean") for name, log in logs.items()],
-        *[F.stddev_samp(log).alias(f"{name}_spread") for name, log in logs.items()],
+        *[
+            F.struct(
+                F.count(log).alias("rows"), F.avg(log).alias("mean"), F.var_pop(log).alias("spread")
+            ).alias(f"usual_{name}")
+            for name, log in logs.items()
+        ]
     )
-    findings = [
-        F.struct(
+
+    def finding(name: str) -> Column:
+        line = F.col(f"usual_{name}")
+        others = F.when(line.rows > 2, line.rows - 1)
+        gap = (logs[name] - line.mean) * line.rows / others
+        squares = F.greatest(line.spread * line.rows - gap * gap * others / line.rows, F.lit(0.0))
+        variance = (squares + _PRIOR_ROWS * _PRIOR_SPREAD**2) / (others - 1 + _PRIOR_ROWS)
+        return F.struct(
             F.lit(name).alias("field"),
             F.col(name).cast("double").alias("stored_value"),
-            F.exp(f"{name}_mean").alias("typical_value"),
-            F.try_divide(log - F.col(f"{name}_mean"), f"{name}_spread").alias("score"),
+            F.exp(logs[name] - gap).alias("typical_value"),
+            (gap / F.sqrt(variance * line.rows / others)).alias("score"),
         )
-        for name, log in logs.items()
-    ]
+
+    findings = map(finding, logs)
     return (
         salted_join(products.where("product_line IS NOT NULL"), usual, "product_line", "inner")
         .select("invoice_id", "sale_date", "branch", "product_line", F.inline(F.array(*findings)))
