@@ -38,6 +38,8 @@ _COMMON_WORDS, _MARKER_WORDS = 30_000, 5_000
 # A word marks toxic text if it is this many times as frequent there, with this log-likelihood.
 _MARKER_RATIO, _MARKER_EVIDENCE = 16, 8.0
 
+_SHORTEST_MATCH, _FILTER_BITS = 6, 20
+
 _FOLDS = 4
 _HIGHEST_THRESHOLD = 8
 
@@ -53,34 +55,55 @@ _WINDOW_END = b" " + bytes(16)
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of the two dictionaries, and the windows that they are applied to."""
+    """Each dictionary's own part, the part that both end in, and the size of the windows."""
 
     toxic: bytes
     ordinary: bytes
+    common: bytes
     window_words: int
 
     def features(self, text: Column | str) -> Column:
         """For each gain threshold, the logarithm of the windows that reach it and their share."""
 
         def prepare() -> Callable:
-            compressors = _compressor(self.toxic), _compressor(self.ordinary)
-            return lambda texts: [self._features(t, *compressors) for t in texts.to_pylist()]
+            tools = _match_filter(self.toxic), *map(self._compressor, (self.toxic, self.ordinary))
+            return lambda texts: [self._features(text, *tools) for text in texts.to_pylist()]
 
         return apply_to_texts(text, prepare, "array<double>")
 
-    def _features(self, text: str, toxic: Callable, ordinary: Callable) -> np.ndarray:
-        words, width = _words(text), self.window_words
-        windows = [
-            b" " + b" ".join(words[start : start + width]) + _WINDOW_END
-            for start in range(0, len(words), width)
-        ]
+    def _compressor(self, own_part: bytes) -> Callable[[bytes], bytes]:
+        settings = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_LAZY,
+            window_log=20,
+            hash_log=17,
+            chain_log=17,
+            search_log=4,
+            min_match=_SHORTEST_MATCH,
+            write_content_size=False,
+        )
+        content = own_part + self.common
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
+
+    def _features(
+        self, text: str, may_match: np.ndarray, toxic: Callable, ordinary: Callable
+    ) -> np.ndarray:
+        spaced = b" ".join([b"", *_words(text), b""])
+        spaces = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" "))
+        edges = np.append(spaces[: -1 : self.window_words], spaces[-1])
+        # A window that nothing in the toxic part can match has no gain, and needs no compressing.
+        matches = np.flatnonzero(may_match[_match_hashes(spaced)])
+        ends = np.unique(np.searchsorted(edges, matches, side="right"))
+        windows = [spaced[a:b] + _WINDOW_END for a, b in zip(edges[ends - 1], edges[ends])]
         toxic_lengths, ordinary_lengths = (
             np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
             for compress in (toxic, ordinary)
         )
         gains = (ordinary_lengths - toxic_lengths).clip(0, _HIGHEST_THRESHOLD)
         reached = np.bincount(gains, minlength=_HIGHEST_THRESHOLD + 1)[::-1].cumsum()[::-1]
-        shares = reached[1:] / max(len(windows), 1)
+        reached[0] = len(edges) - 1
+        shares = reached[1:] / max(reached[0], 1)
         return np.concatenate([[1.0], np.log1p(reached), 3 * np.sqrt(shares)])
 
 
@@ -146,19 +169,17 @@ def _words(text: str) -> list[bytes]:
     return text.lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
 
 
-def _compressor(content: bytes) -> Callable[[bytes], bytes]:
-    settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY,
-        window_log=20,
-        hash_log=17,
-        chain_log=17,
-        search_log=4,
-        min_match=6,
-        write_content_size=False,
-    )
-    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=settings)
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
+def _match_hashes(data: bytes) -> np.ndarray:
+    """A hash of every stretch of the data that is as long as the shortest match."""
+    count = max(0, len(data) - _SHORTEST_MATCH + 1)
+    stretches = np.ndarray(count, "<u8", data + bytes(8), strides=1) << 64 - 8 * _SHORTEST_MATCH
+    return (stretches * np.uint64(0x9E3779B97F4A7C15) >> 64 - _FILTER_BITS).view(np.int64)
+
+
+def _match_filter(content: bytes) -> np.ndarray:
+    may_match = np.zeros(1 << _FILTER_BITS, bool)
+    may_match[_match_hashes(content)] = True
+    return may_match
 
 
 @dataclass(frozen=True)
@@ -169,8 +190,8 @@ class _Vocabulary:
     stems: Sequence[Row]
     toxic_share: float
 
-    def contents(self, fold: int) -> tuple[bytes, bytes]:
-        """The toxic and the ordinary dictionary, equally long so that offsets cost the same."""
+    def contents(self, fold: int) -> tuple[bytes, bytes, bytes]:
+        """The parts of `Dictionaries`. The own ones are equally long, so offsets cost the same."""
         uses = {word: (toxic[fold], ordinary[fold]) for word, toxic, ordinary in self.words}
         stems = tuple(_marking(self.stems, fold, self.toxic_share))
         markers = _marking(self.words, fold, self.toxic_share)
@@ -184,7 +205,7 @@ class _Vocabulary:
         common = packed(others, _COMMON_BYTES) + b"\1" * 8
         toxic = packed([word for word in markers if uses[word][0]], _MARKER_BYTES)
         ordinary = packed([word for word in others if not uses[word][0]], len(toxic))
-        return tuple(own.rjust(len(toxic) + 8, b"\1") + common for own in (toxic, ordinary))
+        return *(own.rjust(len(toxic) + 8, b"\1") for own in (toxic, ordinary)), common
 
 
 def _word_uses(examples: DataFrame) -> DataFrame:
