@@ -44,6 +44,8 @@ def write_awkward_folder(folder: Path, seed: int = 7) -> DataFolder:
             "stored_inventory": _without_some_ids(chance, [_units(chance, r) for r in products]),
             "invoice_feed": _feed(chance),
             "invoice_uploads": _uploads(chance),
+            "stock_on_hand": [_lot(chance, number) for number in range(250)],
+            "supplier_lead_times": [_offer(chance, number) for number in range(150)],
         },
     )
 
@@ -113,6 +115,19 @@ def _units(chance: random.Random, row: dict) -> dict:
     )
 
 
+def _lot(chance: random.Random, lot_id: int) -> dict:
+    return _texts(chance) | {
+        "lot_id": lot_id,
+        "received_date": _mostly(chance, FIRST_DAY + timedelta(chance.randrange(4) * 400), [None]),
+        "units": _mostly(chance, chance.randrange(-2, 12), [None]),
+        "unit_cost": chance.choice(AMOUNTS),
+    }
+
+
+def _offer(chance: random.Random, offer_id: int) -> dict:
+    return _texts(chance) | {"offer_id": offer_id, "lead_days": chance.choice([None, -1, 0, 3, 60])}
+
+
 def _without_some_ids(chance: random.Random, rows: list[dict]) -> list[dict]:
     lost = set(chance.sample(IDS, 70) + chance.sample(ODD_IDS, 2))
     return [row for row in rows if row["invoice_id"] not in lost]

@@ -9,12 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillcast.schemas import FEED_SCHEMA, INVOICE_TABLES, TABLE_SCHEMAS, UPLOADS_SCHEMA
+from tillcast import schemas
 
 SCHEMAS = {
-    "invoice_feed": FEED_SCHEMA,
-    "invoice_uploads": UPLOADS_SCHEMA,
-    **{f"stored_{name}": TABLE_SCHEMAS[name] for name in INVOICE_TABLES},
+    "invoice_feed": schemas.FEED_SCHEMA,
+    "invoice_uploads": schemas.UPLOADS_SCHEMA,
+    "stock_on_hand": schemas.LOTS_SCHEMA,
+    "supplier_lead_times": schemas.OFFERS_SCHEMA,
+    **{f"stored_{name}": schemas.TABLE_SCHEMAS[name] for name in schemas.INVOICE_TABLES},
 }
 
 

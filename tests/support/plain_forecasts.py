@@ -13,6 +13,7 @@ import numpy as np
 
 from tests.support.folders import DataFolder
 from tests.support.plain_loading import PlainStore, after_batch
+from tillcast.schemas import SOURCE_FIELDS, TABLE_SCHEMAS
 
 Fact = tuple[object, date, float]
 ONE_DAY = timedelta(1)
@@ -233,6 +234,23 @@ def load_forecast_export(data: DataFolder) -> list[dict]:
     return both_forecasts(data, after_batch(data))
 
 
+def database_load_forecast(data: DataFolder) -> Iterable[dict]:
+    def storable(value: object) -> object:
+        return None if isinstance(value, float) and not math.isfinite(value) else value
+
+    tables = {
+        name: data.rows(f"stored_{name}")
+        + [{c: row[SOURCE_FIELDS.get(c, c)] for c in TABLE_SCHEMAS[name].names} for row in added]
+        for name, added in after_batch(data).added.items()
+    }
+    tables["forecast_sales"] = forecast_of_sales(tables["sales"])
+    tables["forecast_inventory"] = forecast_of_inventory(tables["inventory"])
+    columns = [column for schema in TABLE_SCHEMAS.values() for column in schema.names]
+    for name, rows in tables.items():
+        for row in rows:
+            yield {"source_table": name} | {column: storable(row.get(column)) for column in columns}
+
+
 def export_sales_forecast_csv(data: DataFolder) -> list[dict]:
     return [row | {"forecast_month": str(row["forecast_month"])} for row in sales_forecast(data)]
 

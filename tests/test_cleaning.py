@@ -11,7 +11,7 @@ from tillcast.operators import upload_checks
 from tillcast.plans import cleaning
 from tillcast.schemas import RAW_COLUMNS, REQUIRED_HEADERS, UPLOADS_SCHEMA
 from tillcast.session import overridden
-from tillcast.sources.csv_files import read_invoice_csv
+from tillcast.sources.deliveries import read_invoice_csv
 from tillcast.sources.uploads import RECORDS_PER_BLOCK, read_upload_folder
 
 SURVIVORS = [("I-01", 2), ("I-02", 1), ("I-08", 0), ("I-09", 2), ("Unknown", 4)]
@@ -42,14 +42,14 @@ def test_columns_bind_by_header_and_extra_ones_pass_through(spark, tmp_path):
     rows = clean_text(spark, tmp_path, "\ufeff" + text.getvalue()).rows
 
     assert quantities(rows) == SURVIVORS
-    assert {(row["Till no."], row.rating) for row in rows.collect()} == {("7", None)}
+    assert {(*row.extra_fields, row.rating) for row in rows.collect()} == {("Till no.=7", None)}
     assert rows.where("gross_income IS NULL").isEmpty()
 
 
 @pytest.mark.parametrize(
     "text, complaint",
     [
-        ("", "lacks the required columns"),
+        ("", "has no rows"),
         (HEADER, "has no rows"),
         (HEADER + csv_line("I-1", "1/5/2019", quantity=-1), "no row that survives"),
         *[(DELIVERY.replace(header, "Other", 1), header) for header in REQUIRED_HEADERS],
@@ -66,15 +66,16 @@ def test_a_dry_run_makes_the_same_checks(spark):
         cleaning.clean_without_writing(feed(spark, {"date_text": "soon"}))
 
 
-def test_files_of_one_batch_must_share_their_header(spark, tmp_path):
-    write_file(tmp_path / "a.csv", DELIVERY)
-    write_file(tmp_path / "b.csv", DELIVERY.replace("Branch,City", "City,Branch"))
-    with pytest.raises(Exception, match="header does not conform"):
-        cleaning.clean_batch(read_invoice_csv(spark, str(tmp_path)))
+def test_each_file_of_a_batch_binds_by_its_own_header(spark, tmp_path):
+    write_file(tmp_path / "a.csv", HEADER + csv_line("I-1", "1/5/2019"))
+    swapped = HEADER.replace("Branch,City", "City,Branch")
+    write_file(tmp_path / "b.csv", swapped + csv_line("I-2", "1/5/2019"))
+    rows = cleaning.clean_batch(read_invoice_csv(spark, str(tmp_path))).rows
+    assert sorted(rows.select("invoice_id", "branch").collect()) == [("I-1", "A"), ("I-2", "North")]
 
 
-@pytest.mark.parametrize("line, can_split", [("Home, garden", True), ("Home\ngarden", False)])
-def test_the_first_row_wins_across_files_and_splits(spark, tmp_path, line, can_split):
+@pytest.mark.parametrize("line", ["Home, garden", "Home\ngarden"])
+def test_the_first_row_wins_across_files_and_splits(spark, tmp_path, line):
     for name, numbers in {"a.csv": range(300), "b.csv": range(300, 900)}.items():
         records = [csv_line(f"I-{number % 350:03d}", "1/5/2019", number) for number in numbers]
         write_file(tmp_path / name, HEADER + "".join(records).replace("Food", f'"{line}"'))
@@ -83,7 +84,7 @@ def test_the_first_row_wins_across_files_and_splits(spark, tmp_path, line, can_s
 
     assert quantities(rows) == [(f"I-{number:03d}", number) for number in range(350)]
     assert rows.select("product_line").distinct().collect() == [(line,)]
-    assert rows.where("row_id.file_block_start > 0").isEmpty() != can_split
+    assert dict(rows.dtypes)["row_id"] == "bigint"
 
 
 def test_rejects_keep_every_raw_field_and_complete_the_survivors(spark, tmp_path, store):
@@ -114,7 +115,8 @@ def test_bad_files_in_an_upload_folder_are_reported_and_do_not_stop_others(spark
     }
     for name, text in files.items():
         write_file(tmp_path / "in" / name, text)
-    uploads = read_upload_folder(spark, str(tmp_path / "in"))
+    write_file(tmp_path / "in" / "_x.csv", DELIVERY)
+    uploads, hidden = read_upload_folder(spark, str(tmp_path / "in")), ("_x.csv", "hidden")
 
     def reasons(table) -> list[tuple]:
         rows = table.read().collect()
@@ -123,9 +125,9 @@ def test_bad_files_in_an_upload_folder_are_reported_and_do_not_stop_others(spark
     quarantine, unreadable = store.derived("quarantine"), store.derived("unreadable")
     for _run in range(2):
         assert quantities(cleaning.clean_uploads(uploads, quarantine).rows) == SURVIVORS
-        assert reasons(quarantine) == [(name, name) for name in list(files)[1:]]
+        assert reasons(quarantine) == [hidden, *[(name, name) for name in list(files)[1:]]]
     assert cleaning.scan_uploads(uploads, unreadable).count() == 13 + 13 + 1 + 2
-    assert reasons(unreadable) == [("empty", "empty"), ("malformed", "malformed")]
+    assert reasons(unreadable) == [hidden, ("empty", "empty"), ("malformed", "malformed")]
 
 
 def test_records_of_a_large_upload_are_numbered_across_its_blocks(spark):

@@ -1,11 +1,12 @@
 """The command line, from made-up CSV files to exports."""
 
 from tests.support.compare import assert_same_rows, records
-from tests.support.rows import DELIVERY, HEADER, counts, csv_line, feed, write_file
+from tests.support.rows import DELIVERY, HEADER, counts, csv_line, feed, table, write_file
 from tillcast.cli import main
 from tillcast.queries import sql
+from tillcast.schemas import TABLE_SCHEMAS
 from tillcast.session import overridden
-from tillcast.sources.database import SalesDatabase
+from tillcast.sources.database import Database
 
 MARCH = HEADER + "".join(csv_line(f"M-{day}", f"3/{day}/2019", day % 5) for day in range(1, 31))
 
@@ -79,12 +80,21 @@ def test_streams_catch_up_and_end(spark, tmp_path, store):
 
 
 def test_a_database_is_named_by_session_settings(spark, tmp_path, store):
-    source, database = write_file(tmp_path / "in.csv", DELIVERY), SalesDatabase.embedded(spark)
-    database.replace(store.read("sales"))
+    source, database = write_file(tmp_path / "in.csv", DELIVERY), Database.embedded(spark)
     assert call("load-database", source=source) == 1
     with overridden(spark, {"spark.tillcast.jdbc.url": database.url}):
-        assert call("load-database", source=source) == 0
-    assert database.read().count() == 5
+        assert call("publish-database", store=store.root) == 0
+        assert [call("load-database", source=source) for _run in range(2)] == [0, 0]
+    assert [database.read(name).count() for name in TABLE_SCHEMAS] == [5, 5, 5, 0, 2]
+
+
+def test_a_view_pages_through_all_rows_and_cuts_no_value(spark, store, capsys):
+    ids = [f"invoice {number:02d} of a made-up kind with a long name" for number in range(25)]
+    store.table("sales").append(table(spark, "sales", [{"invoice_id": name} for name in ids]))
+    for page, expected in enumerate([ids[:22], ids[22:], []], start=1):
+        call("view", store=store.root, table="sales", page=page, **{"page-rows": 22})
+        shown = capsys.readouterr().out
+        assert [name for name in ids if name in shown] == expected
 
 
 def test_a_query_runs_by_name_on_an_imported_table(spark, tmp_path, store, awkward):

@@ -3,7 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import timedelta
 from statistics import fmean
 
 import numpy as np
@@ -138,39 +138,3 @@ def test_pooled_model_beats_its_baseline_on_held_out_weeks(spark, data):
     if (actual > 0).sum() >= 200:
         assert np.mean((actual - predicted) ** 2) < np.mean((actual - baseline) ** 2)
         assert predicted.sum() == pytest.approx(baseline.sum(), rel=0.16)
-
-
-def test_restock_alerts_match_a_plain_calculation(spark, data):
-    def rank(sale: dict) -> list:
-        return [(sale[name] is None, sale[name]) for name in ("sale_date", "city", "branch")]
-
-    sales = sorted(data.rows("stored_sales"), key=rank, reverse=True)
-    branch_of = {sale["invoice_id"]: sale["branch"] for sale in sales}
-    facts: list[tuple[tuple, date, int]] = []
-    for row in data.rows("stored_inventory"):
-        key = (branch_of.get(row["invoice_id"]), row["product_name"])
-        if None not in key and row["restock_date"]:
-            facts.append((key, row["restock_date"], row["stock_quantity"] or 0))
-    weeks = plain.filled(facts, plain.week_of, shared_end=True)
-
-    expected = []
-    for (branch, product), last, values in plain.long_enough(weeks, 3):
-        run, stock = plain.holt(values, (0.2, 0.05, 0.0)), sum(values[-3:])
-        demand = run.ahead(1) + run.ahead(2)
-        safety = 1.645 * math.sqrt(2 * run.sse / (len(values) - 2))
-        order = math.ceil(round(demand + safety - stock, 6))
-        if demand >= 1 and order > 0:
-            expected.append(
-                {
-                    "branch": branch,
-                    "product_name": product,
-                    "week_start": last + timedelta(7),
-                    "stock_units": stock,
-                    "forecast_units": demand,
-                    "safety_units": safety,
-                    "days_of_cover": stock * 14 / demand,
-                    "order_units": order,
-                    "urgency": "stockout" if stock < demand else "low",
-                }
-            )
-    assert_same_rows(forecasts.restock_alerts(spark, data.path), expected)

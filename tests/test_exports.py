@@ -49,6 +49,15 @@ def test_any_number_and_date_survives_an_export_that_replaces_the_last(spark, tm
     assert_same_rows(exports.export(sales, str(tmp_path), "out.csv"), sales)
 
 
+def test_a_failed_export_leaves_the_last_one_in_place(spark, tmp_path):
+    sales = sales_of(spark, [1.0])
+    earlier = exports.export(sales, str(tmp_path), "out.csv")
+    failing = sales.selectExpr("string(raise_error('made-up failure')) AS city")
+    with pytest.raises(Exception, match="made-up failure"):
+        exports.export(failing, str(tmp_path), "out.csv")
+    assert_same_rows(earlier, sales)
+
+
 def test_views_carry_their_labels_and_refuse_unknown_tables(tmp_path, store):
     assert labels_of(exports.view_table(store, "sales"))[:2] == ["Invoice_id", "Sale_date"]
     view = exports.export_forecast_view(store, "forecast_inventory", str(tmp_path))

@@ -10,7 +10,7 @@ from tests.support import plain_forecasts as plain
 from tests.support.compare import assert_same_rows
 from tests.support.rows import START, inventory_of, sales_of, table
 from tillcast.errors import UnusableInputError
-from tillcast.forecasting import demand, pooled, replenishment, revenue
+from tillcast.forecasting import demand, pooled, revenue
 from tillcast.forecasting.free_fit import free_fit
 from tillcast.forecasting.grid_search import best_fit
 from tillcast.plans.forecasts import forecast_inventory, forecast_sales
@@ -129,14 +129,3 @@ def test_pooled_predictions_do_not_see_their_own_week_or_later_ones(spark):
     expected = until_cut(products)
     assert expected.count() == 40
     assert_same_rows(until_cut(products.withColumn("quantity", quantity)), expected)
-
-
-def test_restock_alerts_use_counted_stock_when_it_is_given(spark):
-    inventory = inventory_of(spark, every=7, tea=[10] * 9, jam=[10] * 9, oil=[10] * 9)
-    on_hand = spark.createDataFrame(
-        [("A", "tea", 25), ("A", "jam", 5)], "branch string, product_name string, stock_units long"
-    )
-    alerts = replenishment.restock_alerts(inventory, sales_of(spark, [1.0] * 9), on_hand)
-
-    shown = alerts.select("product_name", "days_of_cover", "order_units", "urgency")
-    assert sorted(shown.collect()) == [("jam", 3.5, 15, "stockout"), ("oil", 0.0, 20, "stockout")]

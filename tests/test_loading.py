@@ -15,9 +15,10 @@ from tests.support.rows import (
     write_file,
 )
 from tillcast.plans import forecasts, incremental, loading, maintenance
+from tillcast.plans.rehearsal import stopped_after_one_write
 from tillcast.queries import inputs
 from tillcast.schemas import INVOICE_TABLES, TABLE_SCHEMAS
-from tillcast.sources.csv_files import read_invoice_csv
+from tillcast.sources.deliveries import read_invoice_csv
 from tillcast.sources.store import Store, Table
 
 
@@ -49,7 +50,7 @@ def test_loads_create_the_store_and_add_only_what_is_new(spark, tmp_path, store)
         assert loading.load_batch(batch, store).pending == []
         assert files_under(store.root) == before
     for name in INVOICE_TABLES:
-        assert spark.read.parquet(store.table(name).appends_pattern()).schema == TABLE_SCHEMAS[name]
+        assert spark.read.parquet(*store.table(name).paths()).schema == TABLE_SCHEMAS[name]
 
 
 def test_a_literal_and_a_filled_in_unknown_id_compete_by_row_order(spark, store):
@@ -80,6 +81,13 @@ def test_a_failed_write_fails_the_load_and_a_rerun_ends_it(spark, awkward, undis
     assert [row.file_id for row in store.derived("skipped_files").read().collect()] == ["20"]
 
 
+def test_a_rehearsed_stop_ends_the_real_load_after_one_table(spark, store):
+    for written in (1, 2, 3, 3):
+        with stopped_after_one_write(store) as stopping:
+            loading.load_batch(feed(spark, {"invoice_id": "a"}), stopping)
+        assert sum(counts(store)) == written
+
+
 def test_a_backlog_may_be_split_into_consecutive_runs(spark, awkward, undisturbed):
     store, files = inputs.trial_store(spark, awkward.path), inputs.feed(spark, awkward.path)
     for part in ("file_id < 4", "file_id >= 4"):
@@ -125,6 +133,33 @@ def test_compaction_keeps_the_columns_and_is_stable(spark, awkward):
     assert on_disk.schema == TABLE_SCHEMAS["products"]
 
 
+def test_merging_folders_keeps_repeated_rows(spark, store):
+    for _load in range(3):
+        store.table("sales").append(sales_of(spark, [1.0]))
+    maintenance.merge_folders(store, "sales")
+    assert (len(store.table("sales").paths()), store.read("sales").count()) == (1, 3)
+
+
+def test_a_summary_rewrites_only_the_months_that_changed(spark, store):
+    summary = store.derived("daily_branch_sales")
+    store.table("sales").append(sales_of(spark, [1.0, 2.0, 3.0], every=31))
+    incremental.update_daily_sales(store)
+    before = set(summary.paths())
+    store.table("sales").append(sales_of(spark, [None, 20.0], every=31))
+    rows = incremental.update_daily_sales(store).select("revenue", incremental.merge_outcome())
+
+    assert sorted(rows.collect()) == [(1.0, "kept"), (3.0, "kept"), (22.0, "updated")]
+    assert (len(before), len(before & set(summary.paths()))) == (3, 2)
+
+
+def test_a_refresh_leaves_nothing_in_scratch_space(spark, store):
+    store.table("sales").append(sales_of(spark, [1.0] * 24))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    forecasts.refresh(store)
+    assert set(scratch.iterdir()) == before
+
+
 def test_the_summary_of_known_ids_is_small_and_follows_the_sales(spark, store):
     batch = feed(spark, {"invoice_id": "new"})
     assert not maintenance.screen_ids(batch, store).first().maybe_known
@@ -139,7 +174,7 @@ def test_the_summary_of_known_ids_is_small_and_follows_the_sales(spark, store):
 
 def test_a_summary_makes_up_missed_loads_and_is_rebuilt_after_a_rewrite(spark, store):
     def figures() -> list[tuple]:
-        rows = incremental.update_daily_sales(store).read().orderBy("sale_date")
+        rows = incremental.update_daily_sales(store).orderBy("sale_date")
         return rows.select("revenue", incremental.merge_outcome()).collect()
 
     sales = store.table("sales")

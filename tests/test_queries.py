@@ -23,7 +23,6 @@ ESTIMATES = {
     "holt_winters_optimized_fit",
     "known_invoice_screen",
     "pooled_demand_model",
-    "restock_alerts",
 }
 
 

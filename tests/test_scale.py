@@ -58,6 +58,29 @@ def test_an_upload_is_split_once_even_under_a_filter(spark, awkward):
     assert plan.count("regexp_extract_all(csv_text") == plan.count("regexp_extract(csv_text") == 1
 
 
+def test_validation_splits_each_upload_once(spark, awkward):
+    plan = plan_of(upload_checks.verdicts(inputs.uploads(spark, awkward.path)))
+    assert plan.count("FileScan") == plan.count("regexp_extract_all(csv_text") == 1
+
+
+def test_a_lookup_with_counts_names_the_hot_keys_without_a_scan(spark):
+    rows, _ = skewed(spark, "0")
+    unreadable = rows.where("raise_error('made-up failure') IS NULL")
+    joined = salted_join(unreadable, rows.groupBy("key").count(), "key", "left", 200, "count")
+    assert "_lane" in plan_of(joined)
+
+
+def test_series_follow_the_configured_partitions(spark, awkward):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "777"}):
+        plan = plan_of(QUERIES["product_series"](spark, awkward.path))
+    assert ", 777), REPARTITION_BY_NUM" in plan
+
+
+def test_a_dry_run_filters_the_stored_keys_before_their_shuffle(spark, awkward):
+    with overridden(spark, AS_IF_LARGE):
+        assert "BroadcastHashJoin" in plan_of(QUERIES["mark_existing_sales"](spark, awkward.path))
+
+
 def test_a_key_filter_admits_all_its_keys_and_few_others(spark):
     keys = spark.range(200_000).selectExpr("id % 2 = 0 AS inside", "concat('K-', id) AS key")
     summary = KeyFilter.build(keys.where("inside"), "key", 100_000)

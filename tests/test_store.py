@@ -1,6 +1,7 @@
 """Tables, scratch space and the database connector."""
 
 import math
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,7 +15,7 @@ from tests.support.rows import feed, files_under, sales_of, table
 from tillcast.errors import UnknownTableError
 from tillcast.plans.loading import load_database
 from tillcast.schemas import TABLE_SCHEMAS
-from tillcast.sources.database import SalesDatabase
+from tillcast.sources.database import Database
 from tillcast.sources.scratch import scratch_path, stage
 from tillcast.sources.store import Store
 
@@ -54,7 +55,7 @@ def test_a_table_forgets_only_old_replacements_that_it_wrote_itself(spark, store
         store.derived("totals").replace(spark.range(size, numPartitions=1))
         store.forget_old_replacements()
 
-    versions = sorted(int(path.name[:10]) for path in Path(store.derived("totals").path).iterdir())
+    versions = sorted(int(path.name[:10]) for path in Path(store.derived("totals").path).glob("0*"))
     assert versions == [1, *range(4, 14)]
     assert store.derived("totals").read().count() == 11
 
@@ -99,7 +100,7 @@ def test_a_cluster_must_name_its_shared_folder_and_its_database():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "rows")
     with pytest.raises(RuntimeError, match="JDBC address"):
-        SalesDatabase.embedded(cluster)
+        Database.embedded(cluster)
 
 
 def test_the_database_keeps_values_exactly_and_inserts_only_absent_ids(spark):
@@ -107,19 +108,22 @@ def test_the_database_keeps_values_exactly_and_inserts_only_absent_ids(spark):
         {"invoice_id": "a", "sale_date": date(1700, 1, 2), "total_sale": math.nan, "city": "😀 "},
         {"invoice_id": "b", "quantity_sold": 2**62, "total_sale": 1 / 3, "city": ""},
     ]
-    stored, database = table(spark, "sales", rows), SalesDatabase.embedded(spark)
-    database.replace(sales_of(spark, [9.0]))
-    database.replace(stored)
-    assert_same_rows(database.read(), stored)
+    stored, database = table(spark, "sales", rows), Database.embedded(spark)
+    database.replace("sales", sales_of(spark, [9.0]))
+    database.replace("sales", stored)
+    assert_same_rows(database.read("sales"), stored.replace(math.nan, None, "total_sale"))
+    assert spark.read.jdbc(database.url, "sales").columns == stored.columns
 
     batch = feed(spark, *[{"invoice_id": name} for name in ("a", "A", "a ", "b")])
-    assert [load_database(batch, database) for _run in range(2)] == [2, 0]
-    assert sorted(row.invoice_id for row in database.read().collect()) == ["A", "a", "a ", "b"]
+    in_shares = replace(database, rows_per_insert=1)
+    assert [load_database(batch, in_shares, ["sales"])["sales"] for _run in range(2)] == [2, 0]
+    ids = [row.invoice_id for row in database.read("sales").collect()]
+    assert sorted(ids) == ["A", "a", "a ", "b"]
 
 
 def test_rows_that_a_retried_task_wrote_twice_reach_the_database_once(spark, monkeypatch):
-    database, write = SalesDatabase.embedded(spark), DataFrameWriter.jdbc
-    database.replace(sales_of(spark, [1.0]))
+    database, write = Database.embedded(spark), DataFrameWriter.jdbc
+    database.replace("sales", sales_of(spark, [1.0]))
 
     def write_twice(writer, url, name, mode, properties):
         monkeypatch.undo()
@@ -127,5 +131,5 @@ def test_rows_that_a_retried_task_wrote_twice_reach_the_database_once(spark, mon
         write(writer, url, name, "append", properties)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
-    load_database(feed(spark, {"invoice_id": "new"}), database)
-    assert totals(database.read()) == [1.0, 2.1]
+    load_database(feed(spark, {"invoice_id": "new"}), database, ["sales"])
+    assert totals(database.read("sales")) == [1.0, 2.1]

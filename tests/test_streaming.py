@@ -1,7 +1,10 @@
 """Streams against their batch answers, across restarts and replayed batches."""
 
+import os
+from collections import Counter
 from collections.abc import Callable
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -17,10 +20,11 @@ from tests.support.rows import (
     sales_of,
     write_file,
 )
-from tillcast.plans import forecasts
+from tillcast.plans import forecasts, loading
 from tillcast.reports.sales import daily_revenue
-from tillcast.schemas import FEED_SCHEMA, TABLE_SCHEMAS
-from tillcast.streaming import dashboards, ingest, monitoring
+from tillcast.schemas import FEED_SCHEMA
+from tillcast.sources.store import Table
+from tillcast.streaming import dashboards, ingest, monitoring, stock_alerts
 from tillcast.streaming.runtime import StreamRun, await_all, fold_into, parquet_stream
 
 
@@ -50,7 +54,7 @@ def catch_up(tmp_path) -> Callable:
 
 
 def appends(store, name: str):
-    return parquet_stream(store.spark, store.table(name).appends_pattern(), TABLE_SCHEMAS[name])
+    return store.table(name).stream_appends()
 
 
 def test_arriving_files_are_loaded_once_and_the_forecasts_follow(spark, tmp_path, store, catch_up):
@@ -87,12 +91,85 @@ def test_the_parts_of_a_delivery_are_cleaned_as_one_file(spark, tmp_path, store,
     assert sorted(sold.collect()) == [("I-1", 3), ("I-2", 1)]
 
 
-def test_a_file_with_another_header_is_not_loaded(spark, tmp_path, store, catch_up):
-    write_file(tmp_path / "in" / "1.csv", DELIVERY.replace("Branch,City", "City,Branch"))
+def test_bad_headers_and_records_are_quarantined_only(spark, tmp_path, store, catch_up):
+    too_long = csv_line("I-2", "1/5/2019").replace("Food", "Food,fresh")
+    write_file(tmp_path / "in" / "1.csv", DELIVERY.replace("Date", "Day"))
+    swapped = HEADER.replace("Branch,City", "City,Branch")
+    write_file(tmp_path / "in" / "2.csv", swapped + csv_line("I-1", "1/5/2019") + too_long)
     files = ingest.csv_deliveries(spark, str(tmp_path / "in"))
-    with pytest.raises(Exception, match="header does not conform"):
-        catch_up(lambda run: ingest.start_ingest(files, store, run))
-    assert counts(store) == [0, 0, 0]
+    catch_up(lambda run: ingest.start_ingest(files, store, run), replay=True)
+
+    assert store.read("sales").select("invoice_id", "city").collect() == [("I-1", "A")]
+    reasons = Counter(row.reason for row in store.derived("refused_records").read().collect())
+    assert reasons == {"missing_columns": 13, "too_many_fields": 1}
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_the_first_arrival_wins_in_any_batching(spark, tmp_path, store, catch_up, files_per_batch):
+    for number in (9, 10):
+        text = HEADER + csv_line("I-1", "1/5/2019", quantity=number)
+        os.utime(write_file(tmp_path / "in" / f"{number}.csv", text), (number, number))
+    files = ingest.csv_deliveries(spark, str(tmp_path / "in"), files_per_batch)
+    catch_up(lambda run: ingest.start_ingest(files, store, run))
+    assert [row.quantity_sold for row in store.read("sales").collect()] == [9]
+
+
+def test_a_batch_lists_each_table_once_and_reports_short_series(
+    spark, tmp_path, store, catch_up, monkeypatch, caplog
+):
+    listed, list_writes = Counter(), Table._list_writes
+
+    def counting(table: Table) -> list:
+        listed[table.path] += 1
+        return list_writes(table)
+
+    monkeypatch.setattr(Table, "_list_writes", counting)
+    write_file(tmp_path / "in" / "1.csv", HEADER + csv_line("I-1", "1/5/2019").replace("10.5", ""))
+    files = ingest.csv_deliveries(spark, str(tmp_path / "in"))
+    catch_up(lambda run: ingest.start_ingest(files, store, run, refresh_forecasts=True))
+
+    assert set(listed.values()) == {1}
+    assert "Sales cover 0 days" in caplog.text and "Skipped 1 products" in caplog.text
+
+
+def test_dashboards_do_not_count_a_write_that_never_finished(spark, tmp_path, store):
+    batch = feed(spark, {"invoice_id": "a", "total": "10"})
+    loading.load_batch(batch, store)
+    for marker in Path(store.root).glob("*/*/_SUCCESS"):
+        marker.unlink()
+    loading.load_batch(batch, store)
+
+    def into(name: str) -> tuple:
+        return store.derived(name), StreamRun(str(tmp_path / name))
+
+    sales, inventory = appends(store, "sales"), appends(store, "inventory")
+    await_all(
+        dashboards.start_daily_sales(sales, *into("daily")),
+        dashboards.start_rolling_sales(sales, *into("rolling")),
+        dashboards.start_stock_levels(inventory, sales, *into("levels")),
+    )
+    assert store.derived("daily").read().collect() == [(START, 10.0, 1)]
+    assert [row.revenue for row in store.derived("rolling").read().collect()] == [10.0] * 7
+    assert store.derived("levels").read().collect() == [("A", "Food", 1, 1, START)]
+
+
+def test_each_stock_alert_is_raised_once_across_restarts(spark, tmp_path, store, catch_up):
+    schema = "branch string, product_line string, on_hand long, reorder_point long"
+    opening = spark.createDataFrame([("A", "Food", 10, 6)], schema)
+
+    def start(run):
+        files = ingest.csv_deliveries(spark, str(tmp_path / "in"))
+        return stock_alerts.start_stock_alerts(files, opening, store, run)
+
+    sold = {"1.csv": {"a": 4, "b": 1}, "2.csv": {"a": 4, "c": 2, "d": 3, "e": 9}}
+    for name, sales in sold.items():
+        lines = [csv_line(invoice, "1/5/2019", units) for invoice, units in sales.items()]
+        write_file(tmp_path / "in" / name, HEADER + "".join(lines))
+        catch_up(start, replay=True)
+
+    alerts = store.derived("stock_alerts").read().select("level", "invoice_id", "balance")
+    assert sorted(alerts.collect()) == [("low", "b", 5), ("stockout", "d", 0)]
+    assert store.derived("stock_balances").read().first().balance == -9
 
 
 def test_daily_sales_follow_the_store_and_restate_old_days(spark, store, catch_up):

@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.errors import UnusableInputError
 from tillcast.operators.cleaning import rejects
 from tillcast.operators.publishing import FORECAST_VIEWS, labels_of
-from tillcast.plans import exports, forecasts, loading, maintenance, nightly
+from tillcast.plans import exports, forecasts, imports, loading, maintenance, nightly
 from tillcast.plans.cleaning import clean_batch
+from tillcast.queries import inputs
 from tillcast.queries.catalog import QUERIES
 from tillcast.schemas import FEED_SCHEMA, TABLE_SCHEMAS
 from tillcast.session import build_session
 from tillcast.sources import filesystem
-from tillcast.sources.csv_files import read_invoice_csv
-from tillcast.sources.database import SalesDatabase
-from tillcast.sources.store import Store
+from tillcast.sources.database import Database
+from tillcast.sources.deliveries import read_invoice_csv
+from tillcast.sources.store import Store, Table
 from tillcast.sources.uploads import read_upload_folder
-from tillcast.streaming import dashboards, ingest, monitoring
+from tillcast.streaming import dashboards, ingest, monitoring, stock_alerts
 from tillcast.streaming.runtime import StreamRun, await_all, parquet_stream
 
 log = logging.getLogger(__name__)
@@ -34,12 +35,21 @@ OPTIONS = {
     "name": {"required": True, "choices": list(QUERIES), "metavar": "NAME", "help": "%(choices)s"},
     "checkpoint": {"required": True, "help": "folder in which streams keep their progress"},
     "every": {"help": "keep running with this trigger interval, such as '5 minutes'"},
+    "in_parts": {"action": "store_true", "help": "take each folder's files as one delivery"},
+    "page": {"type": int, "default": 1, "help": "page to show, from 1"},
+    "page_rows": {"type": int, "default": 50, "help": "rows on a page"},
 }
 
 
-def _files(spark: SparkSession, source: str) -> DataFrame:
-    raw = read_invoice_csv(spark, source)
-    return raw.withColumn("file_id", raw.row_id.file_path)
+def _delivery(spark: SparkSession, source: str, store: str) -> DataFrame:
+    return read_invoice_csv(spark, source, Store(spark, store).derived("refused_records"))
+
+
+def _database(spark: SparkSession) -> Database:
+    database = Database.configured(spark)
+    if database is None:
+        raise UnusableInputError("Set spark.tillcast.jdbc.url to the database's address.")
+    return database
 
 
 def _stream_run(checkpoint: str, stream: str, every: str | None) -> StreamRun:
@@ -54,7 +64,7 @@ def run(spark: SparkSession, source: str, store: str, output: str) -> None:
 
 def clean(spark: SparkSession, source: str, output: str) -> None:
     """Clean CSV files as one batch into the new Parquet folders `cleaned` and `rejected`."""
-    raw = read_invoice_csv(spark, source)
+    raw = read_invoice_csv(spark, source, Table(spark, filesystem.join(output, "refused_records")))
     with clean_batch(raw) as batch:
         batch.rows.write.parquet(filesystem.join(output, "cleaned"))
     rejects(raw).write.parquet(filesystem.join(output, "rejected"))
@@ -62,12 +72,12 @@ def clean(spark: SparkSession, source: str, output: str) -> None:
 
 def load(spark: SparkSession, source: str, store: str) -> None:
     """Load CSV files as one batch."""
-    loading.load_batch(read_invoice_csv(spark, source), Store(spark, store)).discard()
+    loading.load_batch(_delivery(spark, source, store), Store(spark, store)).discard()
 
 
 def backfill(spark: SparkSession, source: str, store: str) -> None:
     """Audit CSV files and load them as if one by one, in name order."""
-    files = _files(spark, source)
+    files = _delivery(spark, source, store)
     loading.record_audit(files, Store(spark, store))
     loading.load_files(files, Store(spark, store)).discard()
 
@@ -79,12 +89,23 @@ def load_uploads(spark: SparkSession, source: str, store: str) -> None:
         target.derived("upload_receipts").append(receipts.rows)
 
 
+def publish_database(spark: SparkSession, store: str) -> None:
+    """Replace the five tables of the database that the spark.tillcast.jdbc.* settings name."""
+    database = _database(spark)
+    for table in TABLE_SCHEMAS:
+        database.replace(table, Store(spark, store).read(table))
+
+
 def load_database(spark: SparkSession, source: str) -> None:
-    """Insert new invoices into the database that the spark.tillcast.jdbc.* settings name."""
-    database = SalesDatabase.configured(spark)
-    if database is None:
-        raise UnusableInputError("Set spark.tillcast.jdbc.url to the database's address.")
-    log.info("Rows inserted: %d.", loading.load_database(read_invoice_csv(spark, source), database))
+    """Load CSV files as one batch into that database, and refresh both forecasts there."""
+    database = _database(spark)
+    log.info("Rows added: %s.", loading.load_database(read_invoice_csv(spark, source), database))
+    forecasts.refresh_database(database)
+
+
+def import_csv(spark: SparkSession, source: str, store: str, table: str) -> None:
+    """Replace a table by its CSV download, unless any date in it is unreadable."""
+    log.info("Rows imported: %d.", imports.import_download(Store(spark, store), table, source))
 
 
 def import_table(spark: SparkSession, source: str, store: str, table: str) -> None:
@@ -97,7 +118,7 @@ def import_table(spark: SparkSession, source: str, store: str, table: str) -> No
 
 def upsert(spark: SparkSession, source: str, store: str) -> None:
     """Merge corrected invoices into sales; the file that sorts last wins."""
-    maintenance.upsert_sales(_files(spark, source), Store(spark, store)).discard()
+    maintenance.upsert_sales(_delivery(spark, source, store), Store(spark, store)).discard()
 
 
 def repair(spark: SparkSession, store: str) -> None:
@@ -106,8 +127,10 @@ def repair(spark: SparkSession, store: str) -> None:
 
 
 def compact(spark: SparkSession, store: str) -> None:
-    """Rewrite products without verbatim copies."""
+    """Merge the folders of the three invoice tables, and drop verbatim copies from products."""
     maintenance.compact(Store(spark, store))
+    for table in ("sales", "inventory"):
+        maintenance.merge_folders(Store(spark, store), table)
 
 
 def refresh(spark: SparkSession, store: str, output: str) -> None:
@@ -128,10 +151,13 @@ def export(spark: SparkSession, store: str, table: str, output: str) -> None:
         exports.export_forecast_view(Store(spark, store), table, output)
 
 
-def view(spark: SparkSession, store: str, table: str) -> None:
-    """Print a page of a table under its display labels."""
+def view(spark: SparkSession, store: str, table: str, page: int, page_rows: int) -> None:
+    """Print a page of a table under its display labels, sorted by its columns."""
+    if min(page, page_rows) < 1:
+        raise UnusableInputError("Pages and their rows count from 1.")
     records = exports.view_table(Store(spark, store), table)
-    records.toDF(*labels_of(records)).show()
+    shown = records.orderBy(*records.columns).offset((page - 1) * page_rows).limit(page_rows)
+    shown.toDF(*labels_of(records)).show(page_rows, truncate=False)
 
 
 def query(spark: SparkSession, name: str, source: str, output: str) -> None:
@@ -140,24 +166,31 @@ def query(spark: SparkSession, name: str, source: str, output: str) -> None:
 
 
 def stream_ingest(
-    spark: SparkSession, source: str, store: str, checkpoint: str, every: str | None
+    spark: SparkSession, source: str, store: str, checkpoint: str, every: str | None, in_parts: bool
 ) -> None:
     """Load CSV files as they arrive, keeping both forecasts current."""
-    files, progress = ingest.csv_deliveries(spark, source), _stream_run(checkpoint, "ingest", every)
+    files = ingest.csv_deliveries(spark, source, in_parts=in_parts)
+    progress = _stream_run(checkpoint, "ingest", every)
     await_all(ingest.start_ingest(files, Store(spark, store), progress, refresh_forecasts=True))
 
 
+def stream_stock(
+    spark: SparkSession, source: str, store: str, checkpoint: str, every: str | None, in_parts: bool
+) -> None:
+    """Load CSV files as they arrive, drawing the stock down and raising alerts."""
+    files = ingest.csv_deliveries(spark, source, in_parts=in_parts)
+    opening, progress = inputs.positions(spark, store), _stream_run(checkpoint, "stock", every)
+    await_all(stock_alerts.start_stock_alerts(files, opening, Store(spark, store), progress))
+
+
 def stream_dashboards(spark: SparkSession, store: str, checkpoint: str, every: str | None) -> None:
     """Keep the dashboard tables current from what loads append to the store."""
     tables = Store(spark, store)
 
-    def appends(name: str) -> DataFrame:
-        return parquet_stream(spark, tables.table(name).appends_pattern(), TABLE_SCHEMAS[name])
-
     def into(name: str) -> tuple:
         return tables.derived(name), _stream_run(checkpoint, name, every)
 
-    sales, inventory = appends("sales"), appends("inventory")
+    sales, inventory = (tables.table(name).stream_appends() for name in ("sales", "inventory"))
     await_all(
         dashboards.start_daily_sales(sales, *into("daily_sales")),
         dashboards.start_rolling_sales(sales, *into("rolling_sales")),
@@ -183,7 +216,9 @@ COMMANDS = (
     load,
     backfill,
     load_uploads,
+    publish_database,
     load_database,
+    import_csv,
     import_table,
     upsert,
     repair,
@@ -194,6 +229,7 @@ COMMANDS = (
     view,
     query,
     stream_ingest,
+    stream_stock,
     stream_dashboards,
     stream_monitor,
 )
@@ -206,7 +242,7 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         options.set_defaults(command=command)
         for name in list(inspect.signature(command).parameters)[1:]:
-            options.add_argument(f"--{name}", **OPTIONS[name])
+            options.add_argument("--" + name.replace("_", "-"), **OPTIONS[name])
     return parser
 
 

@@ -7,3 +7,11 @@ class UnusableInputError(ValueError):
 
 class UnknownTableError(ValueError):
     """The name is not one of the store's published tables."""
+
+
+class BrokenDatesError(UnusableInputError):
+    """A download holds text that is neither missing nor a date."""
+
+    def __init__(self, rows: int, broken_dates: int, example: str):
+        super().__init__(f"{broken_dates} of {rows} dates cannot be read, like {example!r}.")
+        self.rows, self.broken_dates = rows, broken_dates

@@ -1,22 +1,11 @@
 """How much stock each branch should hold of each product line."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.forecasting import history
 from tillcast.forecasting.history import SHELF_KEYS
-from tillcast.functions.columns import computed_once
-from tillcast.functions.periods import DAY, WEEK
-from tillcast.functions.smoothing import holt_fits
-from tillcast.reports.stock import located_inventory
-
-# One branch sells few units of a line in a week, so its level and trend are smoothed heavily.
-SHELF_ALPHA, SHELF_BETA = 0.2, 0.05
-
-# 95% of a normal distribution lies below this many standard deviations above its mean.
-SERVICE_Z = 1.645
+from tillcast.functions.periods import DAY
 
 
 def _total(units: Column) -> Column:
@@ -44,13 +33,25 @@ def cover_targets(products: DataFrame, percent: int = 95) -> DataFrame:
     )
 
 
-def dormant_lines(products: DataFrame, waits: float = 5.0, fewest_days: int = 5) -> DataFrame:
+def silence_chance(silent_days: Column, selling_days: Column, waits: Column) -> Column:
+    """How likely so long a silence is for a line that had these waits within its selling days.
+
+    Sales are taken to arrive at random. The rate is only estimated from the waits, which makes
+    long silences likelier than the rate itself would. Without waits the result is null.
+    """
+    return F.pow(1 + F.try_divide(silent_days, selling_days), -waits)
+
+
+def dormant_lines(
+    products: DataFrame, false_alarms: float = 0.005, fewest_days: int = 5
+) -> DataFrame:
     """Lines that a branch has stopped selling, where further deliveries would be overstock.
 
-    A line that sold on at least `fewest_days` is dormant once the branch has gone on trading for
-    more than `waits` of the line's mean waits without selling it. For five, chance alone would do
-    that less than once in a hundred times.
+    A line that sold on at least `fewest_days` is dormant once the branch has gone on trading
+    without it for so long that its `silence_chance` is below `false_alarms`.
     """
+    waits = F.col("demand_days") - 1
+    chance = silence_chance(F.col("silent_days"), waits * F.col("mean_wait"), waits)
     branch_last_day = F.max("last_day").over(Window.partitionBy("branch"))
     return (
         history.demand_days(products)
@@ -68,63 +69,5 @@ def dormant_lines(products: DataFrame, waits: float = 5.0, fewest_days: int = 5)
             (branch_last_day - F.col("last_day")).alias("silent_days"),
         )
         .where(F.col("demand_days") >= fewest_days)
-        .where(F.col("silent_days") > F.col("mean_wait") * waits)
-    )
-
-
-def restock_alerts(
-    inventory: DataFrame,
-    sales: DataFrame,
-    on_hand: DataFrame | None = None,
-    *,
-    lead_weeks: int = 2,
-    cover_weeks: int = 3,
-) -> DataFrame:
-    """The branches and products whose stock may run out before a delivery can arrive.
-
-    Demand over the `lead_weeks` after the last complete week is forecast per branch and product.
-    `safety_units` covers 95% of the forecast's errors. Where at least one unit is expected, the
-    `urgency` is 'stockout' if the stock is below the forecast and 'low' if it is below forecast
-    plus safety; `order_units` closes that gap.
-
-    `on_hand` has one row per branch and product_name with its stock_units; a pair that it lacks
-    has none. The store itself records no stock, so without `on_hand` a branch is taken to hold
-    what it sold in the last `cover_weeks`.
-    """
-    sold = located_inventory(inventory, sales).selectExpr(
-        "branch",
-        "product_name AS product_line",
-        "restock_date AS sale_date",
-        "stock_quantity AS quantity",
-    )
-    series = history.weekly_demand(sold).where("points >= 3")
-    series = series.withColumnRenamed("product_line", "product_name")
-    if on_hand is None:
-        recent = F.slice(F.reverse("values"), 1, cover_weeks)
-        series = series.withColumn("stock_units", _total(recent))
-    else:
-        series = series.join(on_hand, ["branch", "product_name"], "left").fillna(0, "stock_units")
-
-    fit, stock, forecast = F.col("fit"), F.col("stock_units"), F.col("forecast_units")
-    expected = (fit.final_level + fit.final_trend * ((lead_weeks + 1) / 2)) * lead_weeks
-    weekly_error = F.sqrt(F.greatest(fit.sse, F.lit(0.0)) / (F.col("points") - 2))
-    fits = holt_fits("values", SHELF_ALPHA, SHELF_BETA)
-    return (
-        series.withColumn("fit", computed_once(fits.estimated))
-        .select(
-            "branch",
-            "product_name",
-            WEEK.start(F.col("last_period") + 1).alias("week_start"),
-            stock,
-            expected.alias("forecast_units"),
-            (weekly_error * (SERVICE_Z * math.sqrt(lead_weeks))).alias("safety_units"),
-        )
-        .withColumns(
-            {
-                "days_of_cover": F.try_divide(stock * (7 * lead_weeks), forecast),
-                "order_units": F.ceil(F.round(forecast + F.col("safety_units") - stock, 6)),
-                "urgency": F.when(stock < forecast, "stockout").otherwise("low"),
-            }
-        )
-        .where("forecast_units >= 1 AND order_units > 0")
+        .where(chance < false_alarms)
     )

@@ -8,12 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import column_function
-from tillcast.schemas import HEADERS
+from tillcast.functions.parsing import read_text
+from tillcast.schemas import HEADERS, RAW_COLUMNS
 
 # Quantifiers are possessive, so matching needs no backtracking and no stack, however long the text.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:\A\uFEFF)?+(?:\r?\n)*+((?:[^"\r\n]++|(?<![^,\n\uFEFF]){_QUOTED}|"|\r(?!\n))*+)'
 _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 @column_function
@@ -30,6 +32,12 @@ def records_of(text: Column) -> Column:
     return F.filter(records, lambda _, index: index > 0)
 
 
+@column_function
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record stops inside a quoted field."""
+    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+
+
 @column_function
 def fields_of(record: Column) -> Column:
     """A record's fields, without their quotes."""
@@ -74,3 +82,23 @@ def unknown_positions(headers: Column) -> Column:
 def absent_headers(headers: Column, wanted: tuple[str, ...]) -> Column:
     """Those of the wanted headers that a file lacks, in the order given."""
     return F.array_except(F.lit(list(wanted)), headers)
+
+
+def header_binding() -> dict[str, Column]:
+    """The columns that `bound_fields` needs, worked out once from a file's `headers`."""
+    return {
+        "positions": field_positions("headers"),
+        "extra_positions": unknown_positions("headers"),
+    }
+
+
+def bound_fields() -> list[Column]:
+    """The raw columns of a record's `fields`, and `extra_fields`: 'header=value' of the others."""
+
+    def labelled(index: Column) -> Column:
+        return F.concat(F.get("headers", index), F.lit("="), read_text(F.get("fields", index)))
+
+    return [
+        *[F.expr(f"get(fields, positions[{i}]) AS {name}") for i, name in enumerate(RAW_COLUMNS)],
+        F.array_compact(F.transform("extra_positions", labelled)).alias("extra_fields"),
+    ]

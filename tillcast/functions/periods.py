@@ -33,7 +33,21 @@ WEEK = Grain(
     start=lambda week: F.date_from_unix_date(week * 7 - _DAYS_SINCE_MONDAY),
 )
 
-MONTH = Grain(
-    number=lambda date: (F.year(date) - 1970) * 12 + F.month(date) - 1,
-    start=lambda month: F.add_months(F.date_from_unix_date(F.lit(0)), month),
-)
+
+def _months(length: int) -> Grain:
+    def number(date: Column | str) -> Column:
+        return F.floor(((F.year(date) - 1970) * 12 + F.month(date) - 1) / length).cast("int")
+
+    return Grain(number, lambda n: F.add_months(F.date_from_unix_date(F.lit(0)), n * length))
+
+
+MONTH, QUARTER, YEAR = _months(1), _months(3), _months(12)
+
+GRAINS = {"day": DAY, "week": WEEK, "month": MONTH, "quarter": QUARTER, "year": YEAR}
+
+
+def grain_named(name: str) -> Grain:
+    """The grain that a user has asked for."""
+    if name not in GRAINS:
+        raise ValueError(f"Unknown grain {name!r}; choose from {list(GRAINS)}.")
+    return GRAINS[name]

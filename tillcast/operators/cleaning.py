@@ -25,6 +25,7 @@ from tillcast.schemas import (
     REQUIRED_HEADERS,
     UNKNOWN_ID,
 )
+from tillcast.sources.scratch import stage
 
 REPEATED = "repeated"
 INVALID_DATE = "invalid_date"
@@ -108,14 +109,13 @@ def clean(raw: DataFrame, file_key: str | None = None) -> DataFrame:
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
-    """The ids that occur more than once, with the `first_row_id` of each. Missing ids are null."""
-    return (
-        with_id_read(raw)
-        .groupBy("invoice_id")
-        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
-    )
+    """The ids that occur more than once, staged with their `first_row_id` and `id_rows`.
+
+    Missing ids are null.
+    """
+    counted = with_id_read(raw).groupBy("invoice_id")
+    counted = counted.agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("id_rows"))
+    return stage(counted.where("id_rows > 1"), "repeated-ids").rows
 
 
 def rejects(raw: DataFrame) -> DataFrame:
@@ -127,9 +127,9 @@ def rejects(raw: DataFrame) -> DataFrame:
     firsts = repeated_ids(raw).withColumnRenamed("invoice_id", "read_id")
     is_repeat = F.col("row_id") > F.col("first_row_id")
     return (
-        salted_join(keyed, firsts, "read_id", "left")
+        salted_join(keyed, firsts, "read_id", "left", counted_in="id_rows")
         .withColumn("reason", F.when(is_repeat, REPEATED).otherwise(raw_fault()))
         .where(F.col("reason").isNotNull())
         .withColumn("first_row_id", F.when(is_repeat, F.col("first_row_id")))
-        .drop("read_id")
+        .drop("read_id", "id_rows")
     )

@@ -112,7 +112,8 @@ def repeated_invoices(feed: DataFrame) -> DataFrame:
     """Per repeated id: how its copies differ, and whether keeping the first loses a usable one."""
     contents = [read_text(name) for name in RAW_COLUMNS if name != "invoice_id"]
     rows = cleaning.with_id_read(cleaning.conform(feed))
-    copies = salted_join(rows, cleaning.repeated_ids(feed), "invoice_id", "left_semi").select(
+    repeated = cleaning.repeated_ids(feed)
+    copies = salted_join(rows, repeated, "invoice_id", "left_semi", counted_in="id_rows").select(
         "invoice_id",
         "file_id",
         "row_id",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.amounts import finite
-from tillcast.functions.parsing import read_date, read_number, read_quantity
+from tillcast.functions.parsing import read_date, read_number, read_quantity, read_text
 from tillcast.operators import cleaning
 from tillcast.operators.membership import KeyFilter
 from tillcast.operators.skew import first_per_key
@@ -135,9 +135,15 @@ def planned_rows(plan: DataFrame, table: str, *carried: str) -> DataFrame:
     return shape_for(table, plan.where(f"to_{table}"), *carried)
 
 
-def mark_existing(cleaned: DataFrame, sales: DataFrame) -> DataFrame:
+def id_filter(raw: DataFrame) -> KeyFilter:
+    """A filter that admits every id that cleaning the raw rows can leave."""
+    ids = raw.select(F.coalesce(read_text("invoice_id"), F.lit(UNKNOWN_ID)).alias("invoice_id"))
+    return KeyFilter.build(ids, "invoice_id", raw.count())
+
+
+def mark_existing(cleaned: DataFrame, sales: DataFrame, ids: KeyFilter | None = None) -> DataFrame:
     """Mark each cleaned invoice 'both' if `sales` has its id and date, else 'left_only'."""
-    return cleaned.join(stored_keys({"sales": sales}), "invoice_id", "left").select(
+    return cleaned.join(stored_keys({"sales": sales}, ids), "invoice_id", "left").select(
         "row_id",
         "invoice_id",
         "sale_date",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.display import display_label, iso_text
-from tillcast.sources.scratch import stage
+from tillcast.sources.scratch import Hold, keep, stage
 
 # For each forecast table, the view's columns: stored name, published name and display label.
 FORECAST_VIEWS = {
@@ -75,7 +75,7 @@ def forecasts_in_sequence(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def forecasts_side_by_side(sales: DataFrame, inventory: DataFrame) -> DataFrame:
+def forecasts_side_by_side(sales: DataFrame, inventory: DataFrame, hold: Hold = keep) -> DataFrame:
     """Both forecasts on one sheet: months in order on the left, products in order on the right.
 
     Sharing a row means nothing, and the shorter side is padded with nulls.
@@ -87,7 +87,7 @@ def forecasts_side_by_side(sales: DataFrame, inventory: DataFrame) -> DataFrame:
         "CAST(step.forecast_month AS string) AS sales_forecast_month",
         "step.forecast_sales_next_month",
     )
-    right = number_rows(inventory, "product_name").selectExpr(
+    right = number_rows(inventory, "product_name", hold).selectExpr(
         "row_no",
         "product_name",
         "CAST(forecast_month AS string) AS inventory_forecast_month",
@@ -96,7 +96,7 @@ def forecasts_side_by_side(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     return left.join(right, "row_no", "full")
 
 
-def number_rows(rows: DataFrame, order: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: str, hold: Hold = keep) -> DataFrame:
     """Add `row_no`, counting from 1 in the given order, without moving all rows to one task.
 
     Each sorted range counts its own rows and starts where the earlier ranges end. The ranges are
@@ -107,7 +107,7 @@ def number_rows(rows: DataFrame, order: str) -> DataFrame:
         F.spark_partition_id().alias("_range"),
         (F.monotonically_increasing_id() % _ROWS_PER_PARTITION).alias("_index"),
     )
-    ranges = stage(placed, "ranges").rows
+    ranges = hold(stage(placed, "ranges")).rows
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
     row_no = F.get(F.lit(list(starts)), F.col("_range")) + F.col("_index")

@@ -27,7 +27,9 @@ def observations(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key with its `observed` (period, value) pairs in order, their count and span."""
     if keys:
         # Totals are small and the work per series is not, so size alone would leave cores idle.
-        totals = totals.repartition(totals.sparkSession.sparkContext.defaultParallelism, *keys)
+        spark = totals.sparkSession
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        totals = totals.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
     return totals.groupBy(*keys).agg(
         F.min("period").alias("first_period"),
         F.max("period").alias("last_period"),

@@ -25,16 +25,48 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def with_running_sum(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], stretch: Column, order: str, value: str
+) -> DataFrame:
+    """Add the `running_sum` of a value per key, and the columns of the key's row in `facts`.
+
+    Rows are ordered by the struct `stretch` and then by `order`. Only the stretches' totals of a
+    key meet in one task, so a hot key's rows are spread over as many tasks as it has stretches.
+    """
+    rows, parts = rows.withColumn("_stretch", stretch), [*keys, "_stretch"]
+    by_stretch = Window.partitionBy(*keys).orderBy("_stretch")
+    starts = (
+        rows.groupBy(*parts)
+        .agg(F.sum(value).alias("_total"))
+        .withColumn("_start", F.sum("_total").over(by_stretch) - F.col("_total"))
+        .join(facts, list(keys), "left")
+    )
+    within = F.sum(value).over(Window.partitionBy(*parts).orderBy(order))
+    summed = rows.join(starts, parts).withColumn("running_sum", F.col("_start") + within)
+    return summed.drop("_stretch", "_total", "_start")
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str,
+    hot_key_rows: int = HOT_KEY_ROWS,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup` with one row per key, spreading the rows of hot keys.
 
     Null keys match each other. `how` is 'inner', 'left', 'left_semi' or 'left_anti'. A hot key's
     rows travel in one lane per input partition and its lookup row is copied to every lane; all
     other keys join as usual. Which keys count as hot affects the layout only, never the result.
+    They are found by a scan of `rows`, unless the lookup has each key's rows `counted_in` a column.
     """
-    hot_sizes = _estimate_hot_keys(rows, key, hot_key_rows)
+    if counted_in:
+        hot = lookup.where(F.col(counted_in) > hot_key_rows).orderBy(F.desc(counted_in))
+        hot = hot.limit(_SKETCHES * _HOT_KEYS_PER_SKETCH).select(F.xxhash64(key), counted_in)
+        hot_sizes = dict(hot.collect())
+    else:
+        hot_sizes = _estimate_hot_keys(rows, key, hot_key_rows)
     lookup = lookup.withColumnRenamed(key, "_key")
     condition = F.col(key).eqNullSafe(F.col("_key"))
     if not hot_sizes:

@@ -17,9 +17,9 @@ def scan(uploads: DataFrame) -> DataFrame:
 
 
 def unreadable_files(uploads: DataFrame) -> DataFrame:
-    """The files that `scan` takes no records from, with 'empty' or 'malformed' as `reason`."""
+    """The files that `scan` takes no records from, as 'hidden', 'empty' or 'malformed'."""
     files = split_uploads(uploads).select("upload_id", F.col("fault").alias("reason"))
-    return files.where(F.col("reason").isin("empty", "malformed"))
+    return files.where(F.col("reason").isin("hidden", "empty", "malformed"))
 
 
 def raw_batch(uploads: DataFrame) -> DataFrame:
@@ -31,36 +31,27 @@ def raw_batch(uploads: DataFrame) -> DataFrame:
 def verdicts(uploads: DataFrame) -> DataFrame:
     """One row per upload: whether it can be loaded and, if not, why.
 
-    The verdict is 'empty', 'malformed', 'missing_columns', 'no_valid_dates', 'no_valid_rows' or
-    'ok', whichever fits first.
+    The verdict is 'hidden', 'empty', 'malformed', 'missing_columns', 'no_valid_dates',
+    'no_valid_rows' or 'ok', whichever fits first.
     """
-    contents = (
-        cleaning.with_id_read(raw_batch(uploads))
-        .groupBy("upload_id", "invoice_id")
-        .agg(
-            F.min_by(cleaning.raw_fault().isNull(), "row_id").alias("survives"),
-            F.bool_or(read_date("date_text").isNotNull()).alias("dated"),
-        )
-        .groupBy("upload_id")
-        .agg(F.count_if("survives").alias("clean_rows"), F.bool_or("dated").alias("dated"))
-    )
+    counts = ["record_count", "short_records", "long_records", "missing_columns"]
+    files = split_uploads(uploads).withColumn("records", F.expr("if(fault IS NULL, records, NULL)"))
     content_verdict = (
         F.when(~F.col("dated"), "no_valid_dates")
         .when(F.col("clean_rows") == 0, "no_valid_rows")
         .otherwise("ok")
     )
+    verdict = F.coalesce("fault", content_verdict).alias("verdict")
     return (
-        split_uploads(uploads)
-        .join(contents, "upload_id", "left")
-        .select(
-            "upload_id",
-            F.coalesce("fault", content_verdict).alias("verdict"),
-            "record_count",
-            "short_records",
-            "long_records",
-            "missing_columns",
-            F.coalesce("clean_rows", F.lit(0)).alias("clean_rows"),
+        cleaning.with_id_read(raw_records(files, "fault", *counts))
+        .groupBy("upload_id", "fault", *counts, "invoice_id")
+        .agg(
+            F.min_by(cleaning.raw_fault().isNull(), "record_no").alias("survives"),
+            F.bool_or(read_date("date_text").isNotNull()).alias("dated"),
         )
+        .groupBy("upload_id", "fault", *counts)
+        .agg(F.count_if("survives").alias("clean_rows"), F.bool_or("dated").alias("dated"))
+        .select("upload_id", verdict, *counts, "clean_rows")
     )
 
 

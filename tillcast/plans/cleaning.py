@@ -71,7 +71,9 @@ def clean_files(raw: DataFrame, file_key: str = "file_id") -> CleanedBatch:
 def clean_without_writing(raw: DataFrame) -> DataFrame:
     """The rows of `clean_batch`, with the same checks, for a dry run."""
     cleaned = cleaning.clean(raw)
-    if cleaned.isEmpty():
+    # No later row can hide the very first one, so if that is sound, nothing need be cleaned twice.
+    first = cleaning.conform(raw).orderBy("row_id").limit(1)
+    if first.where(cleaning.raw_fault().isNull()).isEmpty() and cleaned.isEmpty():
         raise _nothing_usable(raw)
     return cleaned
 

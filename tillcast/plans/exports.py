@@ -1,5 +1,7 @@
 """Views and CSV downloads of the store. Each export returns its rows as read back from the CSV."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 
 from tillcast.errors import UnusableInputError
@@ -43,7 +45,9 @@ def export_snapshot(store: Store, folder: str) -> DataFrame:
 def export_forecast_sheet(store: Store, folder: str) -> DataFrame:
     """Download both stored forecasts side by side, as `forecasts.csv`."""
     sales, inventory = store.read("forecast_sales"), store.read("forecast_inventory")
-    return export(publishing.forecasts_side_by_side(sales, inventory), folder, "forecasts.csv")
+    with ExitStack() as scratch:
+        sheet = publishing.forecasts_side_by_side(sales, inventory, scratch.enter_context)
+        return export(sheet, folder, "forecasts.csv")
 
 
 def export_fresh_forecasts(store: Store, folder: str) -> list[DataFrame]:

@@ -1,7 +1,8 @@
 """Keeping summaries and forecasts current from only the rows that loads have appended.
 
 Each summary is committed together with the version of its source that it includes. Updating twice
-therefore changes nothing, and an update that was missed is made up by the next.
+therefore changes nothing, and an update that was missed is made up by the next. Summaries are
+stored by month, and an update reads and rewrites only the months that gained rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,16 +10,42 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.forecasting import demand, history, revenue
+from tillcast.forecasting import history, revenue
 from tillcast.functions.amounts import money_sum, unit_sum
-from tillcast.functions.periods import DAY
+from tillcast.functions.periods import DAY, MONTH
 from tillcast.operators.series import calendar_series
+from tillcast.plans import forecasts
+from tillcast.sources.scratch import stage
 from tillcast.sources.store import Store, Table
 
 
-def update_daily_sales(store: Store) -> Table:
-    """Bring `daily_branch_sales` up to date: invoices and revenue per branch and sale date."""
-    return _catch_up_revenue(store, "daily_branch_sales", ["branch", "sale_date"])
+def merge_by_month(
+    table: Table,
+    rows: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    date: str,
+    progress: int,
+    *,
+    afresh: bool,
+) -> None:
+    """Add rows to a table of sums, or start it `afresh` with them.
+
+    `merge` sums rows per key, and gives the same result if some of them are its own sums.
+    """
+    month = MONTH.number(date)
+    if afresh or not table.is_monthly():
+        whole = rows if afresh else rows.unionByName(table.read())
+        table.replace_months(merge(whole), month, progress, keep_others=False)
+        return
+    with stage(merge(rows), "changes", months=F.collect_set(month)) as changes:
+        earlier = table.read_months(changes.metrics["months"], changes.rows.schema)
+        merged = merge(changes.rows.unionByName(earlier))
+        table.replace_months(merged, month, progress, keep_others=True)
+
+
+def update_daily_sales(store: Store) -> DataFrame:
+    """Update and read `daily_branch_sales`: invoices and revenue per branch and sale date."""
+    return _as_of_latest_merge(_catch_up_revenue(store, "daily_branch_sales", ["branch"]))
 
 
 def _catch_up_revenue(store: Store, name: str, keys: Sequence[str]) -> Table:
@@ -26,7 +53,7 @@ def _catch_up_revenue(store: Store, name: str, keys: Sequence[str]) -> Table:
         store.derived(name),
         store.table("sales"),
         lambda sales: history.complete_sales(sales).withColumnRenamed("total_sale", "revenue"),
-        keys=keys,
+        keys=[*keys, "sale_date"],
         amount="revenue",
         total=money_sum,
     )
@@ -56,8 +83,8 @@ def _catch_up(
 ) -> Table:
     """Merge what the source gained into the summary, or rebuild it if the source was replaced.
 
-    Each group also has the `added_invoices` of the latest merge, and the source version that it
-    was last `changed_in`.
+    The last of the `keys` is the date. Each group also has the source version that it was last
+    `changed_in`, and the `added_invoices` of that merge.
     """
     version, included = source.version(), summary.progress()
     if included == version:
@@ -66,18 +93,28 @@ def _catch_up(
     rows = facts(source.read() if gained is None else gained).selectExpr(
         *keys, "1L AS invoices", amount, "1L AS added_invoices", f"{version}L AS changed_in"
     )
-    if gained is not None:
-        rows = rows.unionByName(summary.read().withColumn("added_invoices", F.lit(0)))
-    merged = rows.groupBy(*keys).agg(
-        F.sum("invoices").alias("invoices"),
-        total(amount).alias(amount),
-        F.sum("added_invoices").alias("added_invoices"),
-        F.max("changed_in").alias("changed_in"),
-    )
-    summary.replace(merged, progress=version)
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys).agg(
+            F.sum("invoices").alias("invoices"),
+            total(amount).alias(amount),
+            F.sum(_added_in(version)).alias("added_invoices"),
+            F.max("changed_in").alias("changed_in"),
+        )
+
+    merge_by_month(summary, rows, merge, keys[-1], version, afresh=gained is None)
     return summary
 
 
+def _added_in(version: int) -> Column:
+    return F.when(F.col("changed_in") == version, F.col("added_invoices")).otherwise(0)
+
+
+def _as_of_latest_merge(summary: Table) -> DataFrame:
+    """A summary's rows, with `added_invoices` of 0 where the latest merge added none."""
+    return summary.read().withColumn("added_invoices", _added_in(summary.progress()))
+
+
 def merge_outcome() -> Column:
     """What a summary's latest merge did to a group: 'kept', 'inserted' or 'updated'."""
     added = F.col("added_invoices")
@@ -86,16 +123,23 @@ def merge_outcome() -> Column:
 
 
 def update_sales_forecast(store: Store) -> None:
-    """Refit `forecast_sales` from a summary of the chain's days instead of from the invoices."""
-    summary = _catch_up_revenue(store, "daily_chain_sales", ["sale_date"])
+    """Refit `forecast_sales` from a summary of the chain's days instead of from the invoices.
+
+    A history that is empty or too short is reported, and leaves the forecast without rows.
+    """
+    summary = _catch_up_revenue(store, "daily_chain_sales", [])
     version, forecast = summary.progress(), store.table("forecast_sales")
     if forecast.progress() != version:
         daily = summary.read().select(DAY.number("sale_date"), "revenue").toDF("period", "value")
+        forecasts.report_short_history(daily.count())
         forecast.replace(revenue.chain_forecast(daily), progress=version)
 
 
 def update_inventory_forecast(store: Store) -> None:
-    """Refit in `forecast_inventory` the products whose demand changed, and keep the others."""
+    """Refit in `forecast_inventory` the products whose demand changed, and keep the others.
+
+    Changed products that cannot be forecast are reported and skipped.
+    """
     summary, forecast = update_daily_demand(store), store.table("forecast_inventory")
     version, included = summary.progress(), forecast.progress()
     if included == version:
@@ -107,9 +151,9 @@ def update_inventory_forecast(store: Store) -> None:
         "product_name", DAY.number("restock_date").alias("period"), F.col("units").alias("value")
     )
     series = calendar_series(totals, ["product_name"])
-    refitted = demand.product_forecasts(series.where(F.col("points") >= demand.FEWEST_POINTS))
     kept = forecast.read().join(products.where("NOT changed"), "product_name", "left_semi")
-    forecast.replace(kept.unionByName(refitted.drop("status")), progress=version)
+    with forecasts.product_forecasts(series, store) as refitted:
+        forecast.replace(kept.unionByName(refitted), progress=version)
 
 
 def forecast_changes(store: Store, previous: DataFrame) -> DataFrame:
@@ -121,8 +165,7 @@ def forecast_changes(store: Store, previous: DataFrame) -> DataFrame:
     last_stored = F.max(F.when(was_stored, F.col("restock_date")))
     is_late = F.col("restock_date") <= last_stored.over(Window.partitionBy("product_name"))
     added = (
-        store.derived("daily_demand")
-        .read()
+        _as_of_latest_merge(store.derived("daily_demand"))
         .withColumn("late_invoices", F.when(is_late, F.col("added_invoices")))
         .groupBy("product_name")
         .agg(

@@ -28,6 +28,13 @@ def compact(store: Store, name: str = "products") -> DataFrame:
     return counted
 
 
+def merge_folders(store: Store, name: str) -> None:
+    """Rewrite an invoice table that many loads have added to as one folder, with all its rows."""
+    table = store.table(name)
+    if len(table.paths()) > 1:
+        table.replace(table.read().hint("rebalance"))
+
+
 def upsert_sales(feed: DataFrame, store: Store) -> Staged:
     """Give each invoice in `sales` its latest delivered version, unless all have it already.
 

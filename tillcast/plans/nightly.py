@@ -1,13 +1,12 @@
 """The main job: load a delivery, refresh both forecasts and export everything."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillcast.plans import exports, forecasts
 from tillcast.plans.cleaning import clean_batch
 from tillcast.plans.concurrency import together
 from tillcast.plans.loading import plan_load
-from tillcast.sources.csv_files import read_invoice_csv
+from tillcast.sources.deliveries import read_invoice_csv
 from tillcast.sources.store import Store
 
 
@@ -16,14 +15,15 @@ def run(delivery: DataFrame | str, store: Store, export_folder: str) -> dict[str
 
     The export folder receives `invalid_dates.csv`, `forecasts.csv` and `store_snapshot.csv`.
     Forecasts and exports are renewed even if nothing was new, so a rerun completes a stopped job.
+    Malformed records go to the derived table `refused_records`.
     """
-    raw = read_invoice_csv(store.spark, delivery) if isinstance(delivery, str) else delivery
-    with clean_batch(raw) as batch, plan_load(batch, store) as plan:
-        invalid_dates = batch.invalid_dates.withColumn("row_id", F.col("row_id").cast("string"))
+    if isinstance(delivery, str):
+        delivery = read_invoice_csv(store.spark, delivery, store.derived("refused_records"))
+    with clean_batch(delivery) as batch, plan_load(batch, store) as plan:
         together(
             store.spark,
             lambda: plan.apply(store),
-            lambda: exports.export(invalid_dates, export_folder, "invalid_dates.csv"),
+            lambda: exports.export(batch.invalid_dates, export_folder, "invalid_dates.csv"),
         )
 
     def publish_forecasts() -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.forecasting import demand, diagnostics, pooled, replenishment, revenue
+from tillcast.forecasting import demand, diagnostics, pooled, replenishment, revenue, stock_planning
 from tillcast.operators.cleaning import clean
 from tillcast.operators.loading import plan_load, planned_rows
 from tillcast.plans import forecasts, incremental
@@ -143,6 +143,22 @@ def dormant_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that each branch should reorder, given their forecast demand."""
-    inventory = inputs.stored(spark, data_dir, "inventory")
-    return replenishment.restock_alerts(inventory, inputs.stored(spark, data_dir, "sales"))
+    """The products that each branch should reorder, given their stock and forecast demand."""
+    return stock_planning.restock_alerts(inputs.positions(spark, data_dir))
+
+
+def stock_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock, demand and reorder point of every branch and product line, alerted or not."""
+    return inputs.positions(spark, data_dir)
+
+
+def overstock_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lots beyond a quarter's demand, with their age and the money tied up in them."""
+    return stock_planning.overstock(inputs.lots(spark, data_dir), inputs.positions(spark, data_dir))
+
+
+def stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spare stock that branches hand to others in their city, kept as a table."""
+    products = inputs.stored(spark, data_dir, "products")
+    plan = stock_planning.transfers(products, inputs.positions(spark, data_dir))
+    return inputs.kept_as("stock_transfers", plan)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.forecasting.stock_planning import stock_positions
 from tillcast.operators.loading import shared_view
 from tillcast.schemas import INVOICE_TABLES, TABLE_SCHEMAS
 from tillcast.sources import filesystem
@@ -37,6 +38,17 @@ def stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(*_stored_paths(spark, data_dir, table))
 
 
+def lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock on hand, one row per delivered lot."""
+    return spark.read.parquet(_path(data_dir, "stock_on_hand"))
+
+
+def positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock and reorder point of each branch and product line after the stored sales."""
+    offers = spark.read.parquet(_path(data_dir, "supplier_lead_times"))
+    return stock_positions(stored(spark, data_dir, "products"), lots(spark, data_dir), offers)
+
+
 def trial_store(spark: SparkSession, data_dir: str) -> Store:
     """A new store that starts as the folder's stored tables."""
     seeds = {table: _stored_paths(spark, data_dir, table) for table in INVOICE_TABLES}

@@ -1,7 +1,10 @@
 """The dashboard's reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.functions.periods import GRAINS
 from tillcast.queries import inputs
 from tillcast.reports import estimates, products, sales, stock
 
@@ -13,7 +16,7 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per location, with its change from the month before."""
-    return sales.monthly_trend(inputs.stored(spark, data_dir, "sales"))
+    return sales.trend(inputs.stored(spark, data_dir, "sales"))
 
 
 def year_to_date_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +78,16 @@ def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock movement per product, location and month."""
     inventory = inputs.stored(spark, data_dir, "inventory")
-    return stock.monthly_movement(inventory, inputs.stored(spark, data_dir, "sales"))
+    return stock.movement(inventory, inputs.stored(spark, data_dir, "sales"))
+
+
+def sales_stock_by_period(
+    spark: SparkSession, data_dir: str, grains: Sequence[str] = tuple(GRAINS)
+) -> DataFrame:
+    """Each location's revenue beside its stock movement per period, kept as a table."""
+    inventory, sold = (inputs.stored(spark, data_dir, name) for name in ("inventory", "sales"))
+    figures = stock.sales_beside_movement(inventory, sold, grains)
+    return inputs.kept_as("sales_stock_by_period", figures)
 
 
 def approx_distinct_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

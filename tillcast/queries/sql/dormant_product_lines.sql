@@ -10,4 +10,5 @@ SELECT branch, product_line, count(*) AS demand_days, max(sale_date) AS last_dat
     (max(traded_until) - last_date)::INT AS silent_days
 FROM sold JOIN branches USING (branch)
 GROUP BY 1, 2
-HAVING demand_days >= 5 AND silent_days > 5 * mean_wait
+HAVING demand_days >= 5
+    AND pow(1 + silent_days / (last_date - min(sale_date)), 1 - demand_days) < 0.005

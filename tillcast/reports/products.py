@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.amounts import finite, money_sum, round_money, ticks, unit_sum
 from tillcast.functions.parsing import read_hour
 from tillcast.operators.skew import salted_join
+from tillcast.sources.scratch import stage
 
 # A line is in the first class whose share of revenue the lines above it have not yet reached.
 REVENUE_CLASS_SHARES = {"A": 0.80, "B": 0.95}
@@ -20,14 +21,10 @@ def drilldown(products: DataFrame) -> DataFrame:
     a single row simply counts once in each group that its row falls in. Such rows are summed into
     the finest cells first, and only the few repeated ids keep their identity through the subtotals.
     """
-    repeated = (
-        products.groupBy("invoice_id")
-        .count()
-        .where("count > 1")
-        .select("invoice_id", F.lit(True).alias("is_repeated"))
-    )
+    repeated = stage(products.groupBy("invoice_id").count().where("count > 1"), "repeated-ids").rows
+    repeated = repeated.withColumn("is_repeated", F.lit(True))
     cells = (
-        salted_join(products, repeated, "invoice_id", "left")
+        salted_join(products, repeated, "invoice_id", "left", counted_in="count")
         .groupBy(
             "city",
             "branch",

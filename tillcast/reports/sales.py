@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.forecasting.history import complete_sales, revenue_totals
 from tillcast.functions.amounts import money_sum, round_money
-from tillcast.functions.periods import DAY, MONTH, Grain
+from tillcast.functions.periods import DAY, MONTH, Grain, grain_named
 from tillcast.operators.series import calendar_series, series_rows
 
 
@@ -32,14 +32,17 @@ def _on_calendar(sales: DataFrame, keys: Sequence[str], grain: Grain, rounded: b
     return series_rows(calendar_series(totals, keys), keys).withColumnRenamed("value", "revenue")
 
 
-def monthly_trend(sales: DataFrame, keys: Sequence[str] = ("city", "branch")) -> DataFrame:
-    """Revenue per location and month, with its change from the month before."""
+def trend(
+    sales: DataFrame, keys: Sequence[str] = ("city", "branch"), grain: str = "month"
+) -> DataFrame:
+    """Revenue per location and period, named by `<grain>_start`, with its change from the last."""
+    periods = grain_named(grain)
     previous = F.lag("revenue").over(Window.partitionBy(*keys).orderBy("period"))
     return (
-        _on_calendar(complete_sales(sales), keys, MONTH, rounded=True)
+        _on_calendar(complete_sales(sales), keys, periods, rounded=True)
         .select(
             *keys,
-            MONTH.start(F.col("period")).alias("month_start"),
+            periods.start(F.col("period")).alias(f"{grain}_start"),
             "revenue",
             previous.alias("previous_revenue"),
         )

@@ -1,9 +1,13 @@
 """Stock movement by location. Inventory rows name no branch, so their invoice supplies it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.amounts import unit_sum
+from tillcast.forecasting.history import complete_sales
+from tillcast.functions.amounts import money_sum, round_money, unit_sum
+from tillcast.functions.periods import GRAINS, grain_named
 from tillcast.operators.skew import first_per_key, salted_join
 
 
@@ -19,15 +23,72 @@ def located_inventory(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     return salted_join(inventory.where("restock_date IS NOT NULL"), locations, "invoice_id", "left")
 
 
-def monthly_movement(inventory: DataFrame, sales: DataFrame) -> DataFrame:
-    """Units moved per product, location and month. This is a flow, not stock on hand."""
-    month = F.trunc("restock_date", "month").alias("month_start")
+def movement(inventory: DataFrame, sales: DataFrame, grain: str = "month") -> DataFrame:
+    """Units moved per product, location and period. This is a flow, not stock on hand."""
+    periods = grain_named(grain)
+    start = periods.start(periods.number("restock_date")).alias(f"{grain}_start")
     return (
         located_inventory(inventory, sales)
-        .groupBy("product_name", "city", "branch", month)
+        .groupBy("product_name", "city", "branch", start)
         .agg(
             unit_sum("stock_quantity").alias("stock_quantity"),
             F.count("*").alias("row_count"),
             F.count_if(F.isnull("is_matched")).alias("unmatched_rows"),
         )
     )
+
+
+def sales_beside_movement(
+    inventory: DataFrame, sales: DataFrame, grains: Sequence[str] = tuple(GRAINS)
+) -> DataFrame:
+    """Each location's revenue, units moved and products per period, with their changes.
+
+    A location has a row for every period from its first to its last, in each of the grains.
+    Invoices are summed per day once, and only those sums are spread over the grains.
+    """
+    chosen = {name: grain_named(name) for name in grains}
+    if not chosen:
+        raise ValueError("Name at least one grain.")
+    moved = located_inventory(inventory, sales).selectExpr(
+        "city", "branch", "restock_date AS sale_date", "product_name", "stock_quantity"
+    )
+    sold = complete_sales(sales).select("city", "branch", "sale_date", "total_sale")
+    days = (
+        moved.unionByName(sold, allowMissingColumns=True)
+        .groupBy("city", "branch", "sale_date", "product_name")
+        .agg(money_sum("total_sale").alias("revenue"), unit_sum("stock_quantity").alias("units"))
+    )
+
+    numbers = [
+        F.struct(F.lit(name).alias("grain"), grain.number("sale_date").alias("observed"))
+        for name, grain in chosen.items()
+    ]
+    keys, period = ["grain", "city", "branch"], F.col("period")
+    until = F.lead("observed").over(Window.partitionBy(*keys).orderBy("observed")) - 1
+    figures = {
+        name: F.when(period == F.col("observed"), F.col(name)).otherwise(0)
+        for name in ("revenue", "units", "products")
+    }
+    starts = [F.when(F.col("grain") == name, grain.start(period)) for name, grain in chosen.items()]
+    in_order = Window.partitionBy(*keys).orderBy(period)
+    return (
+        days.select("*", F.inline(F.array(*numbers)))
+        .groupBy(*keys, "observed")
+        .agg(
+            round_money(money_sum("revenue")).alias("revenue"),
+            F.sum("units").alias("units"),
+            F.count_distinct("product_name").alias("products"),
+        )
+        .withColumn("until", F.coalesce(until, "observed"))
+        .withColumn("period", F.explode(F.sequence("observed", "until")))
+        .withColumns(figures)
+        .select(
+            *keys,
+            F.coalesce(*starts).alias("period_start"),
+            "revenue",
+            (F.col("revenue") - F.lag("revenue").over(in_order)).alias("revenue_change"),
+            F.col("units").alias("stock_quantity"),
+            (F.col("units") - F.lag("units").over(in_order)).alias("stock_change"),
+            "products",
+        )
+    )

@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -13,6 +14,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tillcast.errors import UnknownTableError
+
 TEXT, NUMBER, WHOLE, DATE = StringType(), DoubleType(), LongType(), DateType()
 
 
@@ -78,6 +81,14 @@ UPLOADS_SCHEMA = schema_of(
     upload_id=WHOLE, file_name=TEXT, received_at=TimestampNTZType(), csv_text=TEXT
 )
 
+LOTS_SCHEMA = schema_of(
+    lot_id=WHOLE, branch=TEXT, product_line=TEXT, received_date=DATE, units=WHOLE, unit_cost=NUMBER
+)
+
+OFFERS_SCHEMA = schema_of(
+    offer_id=WHOLE, branch=TEXT, product_line=TEXT, supplier=TEXT, lead_days=IntegerType()
+)
+
 # The published tables. `products` holds cleaned invoices rather than a catalogue, and
 # `inventory` records units sold on the sale date rather than stock on hand.
 TABLE_SCHEMAS = {
@@ -117,3 +128,10 @@ SOURCE_FIELDS = {
     "restock_date": "sale_date",
     "product_name": "product_line",
 }
+
+
+def table_schema(name: str) -> StructType:
+    """The columns of a published table. Any other name is refused, so names may come from users."""
+    if name not in TABLE_SCHEMAS:
+        raise UnknownTableError(f"Unknown table {name!r}; choose from {list(TABLE_SCHEMAS)}.")
+    return TABLE_SCHEMAS[name]

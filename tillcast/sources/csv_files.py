@@ -1,10 +1,11 @@
-"""Headed CSV files: invoice deliveries coming in and exports going out."""
+"""Exports: folders of headed CSV files that other tools can read."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.schemas import RAW_NAME_OF_HEADER
+from tillcast.sources import filesystem
 
 # RFC 4180: quotes are doubled, backslashes are plain text and outer spaces belong to the value.
 DIALECT = {
@@ -16,35 +17,21 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A line that ends inside a quoted field.
-_OPEN_QUOTE = r'(?<![^,])"(?:[^"]++|"")*+\z'
-
 
-def read_invoice_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
-    """Read a file, folder or pattern of CSV files that share one header as a raw batch.
-
-    Known headers take their raw column names, other columns pass through, and all values stay
-    text. A file whose header differs from the others fails the read. `row_id` orders the rows by
-    file path and then by position.
+def write_export(rows: DataFrame, path: str) -> None:
+    """Write the rows as a folder of headed CSV files, which takes the place of an earlier export.
 
-    A quoted line break can only be recognised from the start of a file, so with `multi_line` each
-    file is one task; without, Spark splits large files. By default a scan of the lines decides.
+    That happens only once the new one is complete. The earlier one moves into the folder
+    `_superseded` beside it, for a retention job to clear.
     """
-    if multi_line is None:
-        multi_line = not spark.read.text(path).where(F.col("value").rlike(_OPEN_QUOTE)).isEmpty()
-    rows = spark.read.options(**DIALECT).csv(path, multiLine=multi_line, enforceSchema=False)
-    position = F.struct(
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("sequence"),
-    )
-    names = [RAW_NAME_OF_HEADER.get(header, header) for header in rows.columns]
-    return rows.select(position, "*").toDF("row_id", *names)
-
-
-def write_export(rows: DataFrame, path: str) -> None:
-    """Write the rows as a folder of headed CSV files, replacing an earlier export."""
-    rows.write.options(**DIALECT).csv(path, mode="overwrite", lineSep="\n", emptyValue="")
+    spark, (folder, _, name) = rows.sparkSession, path.rpartition("/")
+    own_name = f"{name}-{uuid.uuid4().hex[:8]}"
+    pending = filesystem.join(folder or ".", f"_{own_name}")
+    rows.write.options(**DIALECT).csv(pending, lineSep="\n", emptyValue="")
+    system, location = filesystem.locate(spark, path)
+    if system.exists(location):
+        filesystem.move(spark, path, filesystem.join(folder or ".", "_superseded", own_name))
+    filesystem.move(spark, pending, path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,5 +1,6 @@
-"""The sales table in a relational database, over JDBC."""
+"""The store's five tables in a relational database, over JDBC."""
 
+import math
 import re
 import uuid
 from collections.abc import Mapping
@@ -12,27 +13,27 @@ from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.amounts import finite
-from tillcast.schemas import TABLE_SCHEMAS
+from tillcast.schemas import DATE, NUMBER, table_schema
 from tillcast.sources.scratch import scratch_path
 
-# Most databases refuse NaN and infinity. A table that has such totals keeps them here, as text.
-_NON_FINITE_TOTAL = "non_finite_total"
-
+_SETTINGS = "spark.tillcast.jdbc"
 _WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
-class SalesDatabase:
-    """Where the table lives. `properties` are JDBC options such as `user` and `password`.
+class Database:
+    """Where the tables live. `properties` are JDBC options such as `user` and `password`.
 
-    Spark compares all ids itself, so the database's rules on case and padding never apply.
+    Tables have the names and columns that they have in the store. Most databases refuse NaN and
+    infinity, so those are stored as null. Spark compares all ids itself, so the database's rules
+    on case and padding never apply. `spark.tillcast.jdbc.connections` says how many tasks read or
+    write at once, by default 8.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    table: str = "sales"
-    connections: int = 8
+    rows_per_insert: int = 5_000_000
 
     @classmethod
     def configured(cls, spark: SparkSession) -> Self | None:
@@ -40,7 +41,7 @@ class SalesDatabase:
         settings = {
             name: value
             for name in ("url", "user", "password")
-            if (value := spark.conf.get(f"spark.tillcast.jdbc.{name}", None)) is not None
+            if (value := spark.conf.get(f"{_SETTINGS}.{name}", None)) is not None
         }
         return cls(spark, settings.pop("url"), settings) if "url" in settings else None
 
@@ -54,49 +55,53 @@ class SalesDatabase:
                 return cls(spark, f"jdbc:derby:{folder.path};create=true")
         raise RuntimeError("Executors cannot share an embedded database; give a JDBC address.")
 
-    def replace(self, sales: DataFrame) -> None:
-        """Create the table with these rows, replacing any earlier one."""
-        total = finite("total_sale")
-        as_text = F.when(total.isNull(), F.col("total_sale").cast("string"))
-        size, non_finite = sales.agg(F.count("*"), F.count(as_text)).first()
-        if non_finite:
-            sales = sales.withColumns({"total_sale": total, _NON_FINITE_TOTAL: as_text})
-        self._create(self.table, sales, size)
-
-    def append(self, sales: DataFrame) -> None:
-        """Insert rows with finite totals, all or none: a side table is copied in one statement."""
-        side = f"{self.table}_{uuid.uuid4().hex[:8]}"
-        columns = ", ".join(map(self._quoted, sales.columns))
-        self._create(side, sales, sales.count())
-        try:
-            self._execute(f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {side}")
-        finally:
-            self._execute(f"DROP TABLE {side}")
-
-    def read(self) -> DataFrame:
-        """The whole table, fetched in parallel by ranges of `sale_date`."""
-        date = self._quoted("sale_date")
-        first, last = self._ask(f"SELECT MIN({date}) AS low, MAX({date}) AS high FROM {self.table}")
-        reader = self._reader().option("dbtable", self.table)
+    @property
+    def connections(self) -> int:
+        """How many tasks read or write at once."""
+        return int(self.spark.conf.get(f"{_SETTINGS}.connections", "8"))
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Create a table with these rows, replacing any earlier one."""
+        self._create(table, _storable(table, rows))
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Insert invoices in shares of about `rows_per_insert`, each of them all or none.
+
+        A share is written to a side table in parallel and copied from there in one statement.
+        """
+        rows = _storable(table, rows)
+        columns = ", ".join(map(self._quoted, rows.columns))
+        shares = math.ceil(rows.count() / self.rows_per_insert)
+        for share in range(shares):
+            side = f"{table}_{uuid.uuid4().hex[:8]}"
+            self._create(side, rows.where(F.pmod(F.xxhash64("invoice_id"), F.lit(shares)) == share))
+            try:
+                self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {side}")
+            finally:
+                self._execute(f"DROP TABLE {side}")
+
+    def read(self, table: str) -> DataFrame:
+        """A whole table, fetched in parallel by ranges of its date."""
+        schema = table_schema(table)
+        [date] = [column.name for column in schema if column.dataType == DATE]
+        quoted = self._quoted(date)
+        first, last = self._ask(f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}")
+        reader = self._reader().option("dbtable", table)
         if first is not None:
             reader = reader.options(
-                partitionColumn="sale_date",
+                partitionColumn=date,
                 lowerBound=first.isoformat(),
                 upperBound=last.isoformat(),
                 numPartitions=self.connections,
             )
-        rows = reader.load()
-        if _NON_FINITE_TOTAL in rows.columns:
-            total = F.coalesce("total_sale", F.col(_NON_FINITE_TOTAL).cast("double"))
-            rows = rows.withColumn("total_sale", total)
-        return rows.to(TABLE_SCHEMAS["sales"])
+        return reader.load().to(schema)
 
-    def _create(self, table: str, rows: DataFrame, size: int) -> None:
+    def _create(self, table: str, rows: DataFrame) -> None:
         """Write a whole table, and write it anew if it came out with the wrong number of rows.
 
         Each task commits on its own, so one that is lost just after its commit inserts twice.
         """
-        writer = rows.repartition(self.connections).write
+        size, writer = rows.count(), rows.repartition(self.connections).write
         for _attempt in range(_WRITE_ATTEMPTS):
             writer.jdbc(self.url, table, "overwrite", {"batchsize": "10000", **self.properties})
             if self._ask(f"SELECT COUNT(*) AS row_count FROM {table}")[0] == size:
@@ -121,3 +126,12 @@ class SalesDatabase:
     def _quoted(self, column: str) -> str:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         return dialect.quoteIdentifier(column)
+
+
+def _storable(table: str, rows: DataFrame) -> DataFrame:
+    return rows.select(
+        *[
+            finite(column.name).alias(column.name) if column.dataType == NUMBER else column.name
+            for column in table_schema(table)
+        ]
+    )

@@ -12,10 +12,39 @@ def join(folder: str, *names: str) -> str:
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds the path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(location)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match the pattern, in name order."""
     system, location = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+    # The paths cross from the JVM as one text, since a call for each would outlast the listing.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(location))
+    joined = paths and spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(joined.split("\0")) if joined else []
+
+
+def hidden_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files at or directly under the pattern that Spark skips for their names.
+
+    The markers that Spark writes itself are left out.
+    """
+    paths = glob(spark, pattern) + glob(spark, join(pattern, "[_.]*"))
+    names = {path: path.rpartition("/")[2] for path in paths}
+    hidden = [path for path, name in names.items() if name[:1] in "_." and name != "_SUCCESS"]
+    return [path for path in hidden if _is_file(spark, path)]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not in use."""
+    system, old = locate(spark, source)
+    _, new = locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).isFile()

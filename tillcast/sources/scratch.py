@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import uuid
 from abc import abstractmethod
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cache
@@ -64,6 +65,15 @@ class Staged(Discardable):
         system.delete(location, True)
 
 
+# Decides how long staged rows last: `ExitStack.enter_context` frees them at the end of its block.
+Hold = Callable[[Staged], Staged]
+
+
+def keep(staged: Staged) -> Staged:
+    """The `Hold` for rows that a lazy result still needs."""
+    return staged
+
+
 def stage(rows: DataFrame, label: str, **metrics: Column) -> Staged:
     """Compute the rows once into a new scratch folder and read them from there.
 

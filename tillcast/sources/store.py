@@ -1,30 +1,33 @@
 """The store: named Parquet tables whose writes are all-or-nothing.
 
 Plain Parquet has no transactions, and overwriting a table that a job is reading loses it. So each
-write goes to a numbered folder of its own and counts only once Spark has marked it `_SUCCESS`:
+write goes to a folder of its own under `_pending`, and is moved to a numbered one once Spark has
+marked it `_SUCCESS`:
 
     sales/0000000001-append-0-1f0c22ab/
     sales/0000000002-replace-0-9d41e07c/
     sales/0000000003-append-0-52b8aa10/
 
-A table is its latest `replace` folder and the `append` folders after it. Writing renames and
-deletes nothing, so a DataFrame keeps seeing the table as it was when it was read. A table takes
-one writer at a time.
+A table is its latest `replace` folder and the `append` folders after it. A summary may instead be
+written by month, and is then the latest version of each month. Finished folders never change, so a
+DataFrame keeps seeing the table as it was when it was read. A table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.errors import UnknownTableError
-from tillcast.schemas import TABLE_SCHEMAS
+from tillcast.schemas import table_schema
 from tillcast.sources import filesystem
 
-_APPEND, _REPLACE = "append", "replace"
+_APPEND, _REPLACE, _SOME_MONTHS, _ALL_MONTHS = "append", "replace", "months", "allmonths"
+_MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 _KEPT_FOR_READERS = 10
 
 
@@ -35,6 +38,13 @@ class _Write(NamedTuple):
     path: str
 
 
+@dataclass
+class _Listings:
+    """The writes of each table's path, kept for the length of `Store.listed_once`."""
+
+    kept: dict[str, list[_Write]] | None = None
+
+
 @dataclass(frozen=True)
 class Table:
     """One table. `seed` lists existing Parquet paths that it starts from and never changes."""
@@ -43,6 +53,7 @@ class Table:
     path: str
     schema: StructType | None = None
     seed: Sequence[str] = ()
+    _listings: _Listings = field(default_factory=_Listings, repr=False)
     _own_replacements: list[str] = field(default_factory=list, init=False, repr=False)
 
     def version(self) -> int:
@@ -60,75 +71,138 @@ class Table:
 
     def paths(self) -> list[str]:
         """The Parquet paths that make up the table now."""
-        paths = list(self.seed)
-        for write in self._writes():
-            if write.mode == _REPLACE:
-                paths.clear()
-            paths.append(write.path)
-        return paths
+        writes = self._writes()
+        start = _latest_rewrite(writes)
+        current = {write.path: write.mode for write in writes if write.version >= start}
+        whole = [path for path, mode in current.items() if mode in (_APPEND, _REPLACE)]
+        months = {}
+        if len(whole) < len(current):
+            for path in filesystem.glob(self.spark, filesystem.join(self.path, "*/month=*")):
+                folder, _, month = path.rpartition("/")
+                if folder in current:
+                    months[month] = path
+        return [*(() if start else self.seed), *whole, *months.values()]
 
     def read(self) -> DataFrame:
         """The current rows. A table that has a schema but was never written is empty."""
         return self._scan(self.paths())
 
+    def read_months(self, months: Collection[int], schema: StructType) -> DataFrame:
+        """The current rows of some months of a table that `replace_months` writes."""
+        endings = tuple(f"/month={month}" for month in months)
+        return self._scan([path for path in self.paths() if path.endswith(endings)], schema)
+
+    def is_monthly(self) -> bool:
+        """Whether the latest write was one of `replace_months`."""
+        return any(write.mode in (_SOME_MONTHS, _ALL_MONTHS) for write in self._writes()[-1:])
+
     def appended_since(self, version: int) -> DataFrame | None:
         """The rows appended after a version, or None if the table has been replaced since."""
         later = [write for write in self._writes() if write.version > version]
-        if any(write.mode == _REPLACE for write in later):
+        if any(write.mode != _APPEND for write in later):
             return None
         return self._scan([write.path for write in later])
 
-    def appends_pattern(self) -> str:
-        """A path pattern for following the table's appends as a file stream."""
-        return filesystem.join(self.path, f"*-{_APPEND}-*")
+    def stream_appends(self) -> DataFrame:
+        """The rows of the table's finished appends, as a stream."""
+        pattern = filesystem.join(self.path, f"*-{_APPEND}-*")
+        present = filesystem.glob(self.spark, pattern)
+        unfinished = set(present) - {write.path for write in self._writes()}
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        rows = self.spark.readStream.schema(self.schema).parquet(pattern)
+        return rows.where(~folder.isin(*map(_name, unfinished))) if unfinished else rows
 
     def append(self, rows: DataFrame, progress: int = 0) -> None:
         """Add the rows to the table."""
-        self._write(rows, _APPEND, progress)
+        with self._writing(_APPEND, progress) as folder:
+            self._conformed(rows).write.options(**_MARKED).parquet(folder)
 
     def replace(self, rows: DataFrame, progress: int = 0) -> None:
         """Make the rows the whole table. They may be derived from the table itself."""
-        self._own_replacements.append(self._write(rows, _REPLACE, progress))
+        with self._writing(_REPLACE, progress) as folder:
+            self._conformed(rows).write.options(**_MARKED).parquet(folder)
+
+    def replace_months(
+        self, rows: DataFrame, month: Column, progress: int, *, keep_others: bool
+    ) -> None:
+        """Replace the months, given by their numbers, in which any of the rows fall."""
+        by_month = self._conformed(rows).withColumn("month", month).hint("rebalance", "month")
+        with self._writing(_SOME_MONTHS if keep_others else _ALL_MONTHS, progress) as folder:
+            by_month.write.options(**_MARKED).partitionBy("month").parquet(folder)
+            if not filesystem.glob(self.spark, filesystem.join(folder, "month=*")):
+                # Without rows there are no files, and the columns would be forgotten.
+                rows.limit(0).write.parquet(filesystem.join(folder, "month=none"))
 
     def forget_old_replacements(self) -> None:
-        """Remove all but the latest few folders that this very object wrote with `replace`.
+        """Remove the obsolete folders that this very object wrote, apart from its latest few.
 
         A stream calls this after each batch, so that a long run does not pile up copies.
         """
-        while len(self._own_replacements) > _KEPT_FOR_READERS:
-            system, location = filesystem.locate(self.spark, self._own_replacements.pop(0))
+        old = set(self._own_replacements[:-_KEPT_FOR_READERS])
+        for path in old and old.intersection(self.superseded_paths()):
+            system, location = filesystem.locate(self.spark, path)
             system.delete(location, True)
+            self._own_replacements.remove(path)
 
     def superseded_paths(self) -> list[str]:
-        """Folders that a later `replace` has made obsolete, for a retention job to clear."""
-        writes = self._writes()
-        latest = max((write.version for write in writes if write.mode == _REPLACE), default=0)
-        return [write.path for write in writes if write.version < latest]
+        """Folders that later writes have made obsolete, for a retention job to clear."""
+        paths = self.paths()
+        in_use = {*paths, *(path.rpartition("/")[0] for path in paths)}
+        return [write.path for write in self._writes() if write.path not in in_use]
 
     def _writes(self) -> list[_Write]:
-        writes = []
-        for marker in filesystem.glob(self.spark, filesystem.join(self.path, "*-*-*-*/_SUCCESS")):
-            folder = marker.rpartition("/")[0]
-            version, mode, progress, _ = folder.rpartition("/")[2].split("-")
-            writes.append(_Write(int(version), mode, int(progress), folder))
+        kept = self._listings.kept
+        if kept is None:
+            return self._list_writes()
+        if self.path not in kept:
+            kept[self.path] = self._list_writes()
+        return kept[self.path]
+
+    def _list_writes(self) -> list[_Write]:
+        markers = filesystem.glob(self.spark, filesystem.join(self.path, "*-*-*-*/_SUCCESS"))
+        # Where moving a folder is not atomic, one that is still pending has arrived only in part.
+        pending = markers and filesystem.glob(self.spark, filesystem.join(self.path, "_pending/*"))
+        moving, writes = set(map(_name, pending)), []
+        for folder in (marker.rpartition("/")[0] for marker in markers):
+            if _name(folder) not in moving:
+                version, mode, progress, _ = _name(folder).split("-")
+                writes.append(_Write(int(version), mode, int(progress), folder))
         return writes
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if self.schema is None:
+    def _scan(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self.schema
+        if schema is None:
             if not paths:
                 raise FileNotFoundError(f"No table has been written to {self.path}.")
             return self.spark.read.parquet(*paths)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(schema).parquet(*paths)
         return rows if paths else rows.limit(0)
 
-    def _write(self, rows: DataFrame, mode: str, progress: int) -> str:
-        if self.schema is not None:
-            rows = rows.select(*self.schema.names).to(self.schema)
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows if self.schema is None else rows.select(*self.schema.names).to(self.schema)
+
+    @contextmanager
+    def _writing(self, mode: str, progress: int) -> Iterator[str]:
+        """Give a folder to write to, and make it part of the table if the block succeeds."""
+        writes = self._writes()
+        version = writes[-1].version + 1 if writes else 1
         # The random part keeps a retry clear of whatever a stopped attempt left behind.
-        name = f"{self.version() + 1:010d}-{mode}-{progress}-{uuid.uuid4().hex[:8]}"
-        path = filesystem.join(self.path, name)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return path
+        name = f"{version:010d}-{mode}-{progress}-{uuid.uuid4().hex[:8]}"
+        pending = filesystem.join(self.path, "_pending", name)
+        yield pending
+        path = filesystem.locate(self.spark, filesystem.join(self.path, name))[1].toString()
+        filesystem.move(self.spark, pending, path)
+        writes.append(_Write(version, mode, progress, path))
+        if mode != _APPEND:
+            self._own_replacements.append(path)
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _latest_rewrite(writes: Sequence[_Write]) -> int:
+    return max((w.version for w in writes if w.mode in (_REPLACE, _ALL_MONTHS)), default=0)
 
 
 @dataclass(frozen=True)
@@ -139,12 +213,11 @@ class Store:
     root: str
     seeds: Mapping[str, Sequence[str]] = field(default_factory=dict)
     _opened: dict[str, Table] = field(default_factory=dict, init=False, repr=False)
+    _listings: _Listings = field(default_factory=_Listings, init=False, repr=False)
 
     def table(self, name: str) -> Table:
         """A published table. Any other name is refused, so names may come from users."""
-        if name not in TABLE_SCHEMAS:
-            raise UnknownTableError(f"Unknown table {name!r}; choose from {list(TABLE_SCHEMAS)}.")
-        return self._open(name, TABLE_SCHEMAS[name])
+        return self._open(name, table_schema(name))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a published table."""
@@ -159,7 +232,16 @@ class Store:
         for table in list(self._opened.values()):
             table.forget_old_replacements()
 
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """Within the block each table is listed once, and only this object's writes add to it."""
+        self._listings.kept = {}
+        try:
+            yield
+        finally:
+            self._listings.kept = None
+
     def _open(self, folder: str, schema: StructType | None) -> Table:
         path = filesystem.join(self.root, folder)
-        table = Table(self.spark, path, schema, self.seeds.get(folder, ()))
+        table = Table(self.spark, path, schema, self.seeds.get(folder, ()), self._listings)
         return self._opened.setdefault(folder, table)

@@ -4,40 +4,49 @@ Spark's CSV reader binds all files to one header and cannot count a record's fie
 are held as text, one row per file, and cut into records and fields by column expressions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions import csv_text
 from tillcast.functions.columns import computed_once
-from tillcast.functions.parsing import read_text
-from tillcast.schemas import RAW_COLUMNS, REQUIRED_HEADERS
+from tillcast.schemas import REQUIRED_HEADERS
+from tillcast.sources import filesystem
 
 # Records are shared out in blocks of this size, so that a large file is typed by many tasks.
 RECORDS_PER_BLOCK = 2000
 
 
 def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of CSV files as uploads. A file's path is its `upload_id` and its order."""
+    """Read a folder of CSV files as uploads. A file's path is its `upload_id` and its order.
+
+    Spark cannot read a file whose name starts with an underscore or a dot; its text is null.
+    """
     files = spark.read.text(path, wholetext=True)
     texts = files.selectExpr("_metadata.file_path AS upload_id", "value AS csv_text")
     # A scan passes over files of no bytes, but their senders need a verdict too.
     listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "path string")
     listed = listed.select(F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("upload_id"))
     empty = listed.join(texts, "upload_id", "left_anti").withColumn("csv_text", F.lit(""))
-    return texts.unionByName(empty)
+    hidden = [(name, None) for name in filesystem.hidden_files(spark, path)]
+    unread = spark.createDataFrame(hidden, "upload_id string, csv_text string")
+    return texts.unionByName(empty).unionByName(unread)
 
 
 def split_uploads(uploads: DataFrame) -> DataFrame:
     """One row per upload with its headers, its records and what is wrong with their shape.
 
-    `fault` is 'empty', 'malformed' (a record is longer than the header), 'missing_columns' or null.
+    `fault` is 'hidden' (the text is null), 'empty', 'malformed' (a record is longer than the
+    header), 'missing_columns' or null.
     """
     parts = F.struct(
         csv_text.headers_of("csv_text").alias("headers"),
         csv_text.records_of("csv_text").alias("records"),
     )
     fault = F.expr(
-        """CASE WHEN record_count = 0 THEN 'empty'
+        """CASE WHEN records IS NULL THEN 'hidden'
+                WHEN record_count = 0 THEN 'empty'
                 WHEN long_records > 0 THEN 'malformed'
                 WHEN size(missing_columns) > 0 THEN 'missing_columns' END"""
     )
@@ -56,36 +65,31 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def raw_records(files: DataFrame) -> DataFrame:
+def raw_records(files: DataFrame, *carried: str) -> DataFrame:
     """One raw row per record of files from `split_uploads`.
 
     Columns bind by header. `record_no` counts from 1, and `extra_fields` lists 'header=value' for
-    each value under a header that is not an invoice field's.
+    each value under a header that is not an invoice field's. If any columns of the files are
+    `carried`, a file without records keeps one row, with a null `record_no`.
     """
-
-    def labelled(index: Column) -> Column:
-        return F.concat(F.get("headers", index), F.lit("="), read_text(F.get("fields", index)))
-
-    binding = {
-        "positions": csv_text.field_positions("headers"),
-        "extra_positions": csv_text.unknown_positions("headers"),
-    }
     return (
-        _record_blocks(files.where("record_count > 0"))
-        .withColumns(binding)
+        _record_blocks(files if carried else files.where("record_count > 0"), carried)
+        .withColumns(csv_text.header_binding())
         .selectExpr("*", "posexplode_outer(block) AS (index, record)")
         .withColumn("fields", csv_text.fields_of("record"))
         .select(
             "upload_id",
+            *carried,
             F.expr(f"block_no * {RECORDS_PER_BLOCK}L + index + 1 AS record_no"),
-            *[F.expr(f"get(fields, positions[{i}]) AS {n}") for i, n in enumerate(RAW_COLUMNS)],
-            F.array_compact(F.transform("extra_positions", labelled)).alias("extra_fields"),
+            *csv_text.bound_fields(),
         )
     )
 
 
-def _record_blocks(files: DataFrame) -> DataFrame:
-    starts = F.sequence(F.lit(1), F.size("records"), F.lit(RECORDS_PER_BLOCK))
+def _record_blocks(files: DataFrame, carried: Sequence[str]) -> DataFrame:
+    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(RECORDS_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_BLOCK))
-    rows = files.select("upload_id", "headers", F.posexplode(blocks).alias("block_no", "block"))
-    return rows.repartition("upload_id", "block_no")
+    numbered = F.posexplode(blocks).alias("block_no", "block")
+    return files.select("upload_id", "headers", *carried, numbered).repartition(
+        "upload_id", "block_no"
+    )

@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.forecasting.history import dated_inventory
 from tillcast.functions.amounts import money_sum, unit_sum
+from tillcast.plans.incremental import merge_by_month
 from tillcast.reports.sales import daily_revenue
 from tillcast.sources.store import Table
-from tillcast.streaming.runtime import StreamRun, fold_into, publish
+from tillcast.streaming.runtime import StreamRun, fold_into, is_next_batch, publish
 
 # About a million rows at Spark's default Arrow batch size.
 _BATCHES_MERGED_AT_ONCE = 100
@@ -32,33 +33,36 @@ def start_rolling_sales(
 ) -> StreamingQuery:
     """Keep each branch's revenue and units for every window of `days` consecutive days.
 
-    The state holds one total per branch and day. Those totals, not the invoices, are spread over
-    the windows that they fall in.
+    The table is the only state. A batch's totals per branch and day, not its invoices, are spread
+    over their windows, and only the months in which those windows start are rewritten.
     """
-    daily = (
-        sales.where("branch IS NOT NULL AND sale_date IS NOT NULL")
-        .groupBy("branch", "sale_date")
-        .agg(
-            money_sum("total_sale").alias("revenue"),
-            unit_sum("quantity_sold").alias("units"),
-            F.count("*").alias("row_count"),
+
+    def summed(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy("branch", *keys).agg(
+            money_sum("revenue").alias("revenue"),
+            unit_sum("units").alias("units"),
+            F.sum("row_count").alias("row_count"),
         )
-    )
 
-    def spread(totals: DataFrame, number: int) -> None:
-        starts = F.array(*[F.date_sub("sale_date", back) for back in range(days)])
-        windows = (
-            totals.withColumn("first_day", F.explode(starts))
-            .groupBy("branch", "first_day", F.date_add("first_day", days - 1).alias("last_day"))
-            .agg(
-                money_sum("revenue").alias("revenue"),
-                F.sum("units").alias("units"),
-                F.sum("row_count").alias("row_count"),
+    def per_window(rows: DataFrame) -> DataFrame:
+        return summed(rows, "first_day", "last_day")
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        if is_next_batch(table, number):
+            starts = F.array(*[F.date_sub("sale_date", back) for back in range(days)])
+            shares = (
+                summed(batch, "sale_date")
+                .withColumn("first_day", F.explode(starts))
+                .withColumn("last_day", F.date_add("first_day", days - 1))
+                .drop("sale_date")
             )
-        )
-        publish(table, windows, number)
+            merge_by_month(table, shares, per_window, "first_day", number, afresh=number == 0)
+            table.forget_old_replacements()
 
-    return run.start(daily, spread, "complete")
+    dated = sales.where("branch IS NOT NULL AND sale_date IS NOT NULL").selectExpr(
+        "branch", "sale_date", "total_sale AS revenue", "quantity_sold AS units", "1L AS row_count"
+    )
+    return run.start(dated, on_batch)
 
 
 def start_stock_levels(

@@ -4,17 +4,19 @@ The store itself remembers which invoices are known, so these streams hold no st
 of any age and add nothing when a batch is processed twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.plans import incremental
 from tillcast.plans.concurrency import together
 from tillcast.plans.loading import load_files
-from tillcast.schemas import HEADERS, INVOICE_TABLES, RAW_COLUMNS, TEXT, schema_of
-from tillcast.sources.csv_files import DIALECT
+from tillcast.schemas import INVOICE_TABLES, REQUIRED_HEADERS
+from tillcast.sources import deliveries
+from tillcast.sources.csv_records import file_lines, split_files
 from tillcast.sources.store import Store
 from tillcast.streaming.runtime import StreamRun, batch_limit
 
@@ -22,38 +24,40 @@ from tillcast.streaming.runtime import StreamRun, batch_limit
 def csv_deliveries(
     spark: SparkSession, inbox: str, files_per_batch: int | None = None, *, in_parts: bool = False
 ) -> DataFrame:
-    """The raw rows of CSV files as they appear under `inbox`, with their path as `file_id`.
+    """The lines of CSV files as they appear under `inbox`, for `start_ingest`.
 
-    Files must be moved in whole, in the order of their paths. One that does not have the standard
-    header fails its batch, rather than loading values into the wrong columns.
+    Files must be moved in whole. They are loaded in the order of their modification times, within
+    a batch as well as across batches, so those times should ascend. Columns bind by each file's
+    header. Records that cannot be loaded, and all those of a file that lacks a required header, go
+    to the derived table `refused_records`, and the stream goes on.
 
-    One task reads one file. With `in_parts`, a delivery is instead a folder whose headed files
-    follow each other in name order, so that a huge one is read in parallel.
+    With `in_parts`, a delivery is a folder whose headed files follow each other in name order.
     """
     if in_parts and files_per_batch:
         raise ValueError("A limit on files per batch could cut a delivery in two.")
-    rows = (
-        spark.readStream.schema(schema_of(**dict.fromkeys(HEADERS, TEXT)))
-        .options(**DIALECT, **batch_limit(files_per_batch))
-        .csv(inbox, multiLine=True, enforceSchema=False, recursiveFileLookup=True)
-    )
-    path = F.col("_metadata.file_path")
-    folder = F.substring(path, 1, F.length(path) - F.length("_metadata.file_name"))
-    delivery = folder if in_parts else path
-    return rows.select(delivery, "_metadata.file_name", "*").toDF("file_id", "part", *RAW_COLUMNS)
+    reader = spark.readStream.options(recursiveFileLookup=True, **batch_limit(files_per_batch))
+    folder = F.regexp_replace("file_path", "/[^/]*+$", "")
+    delivery = folder if in_parts else F.col("file_path")
+    return file_lines(reader, inbox).withColumn("delivery", delivery)
 
 
-def load_arrivals(files: DataFrame, store: Store, tables: Sequence[str] = INVOICE_TABLES) -> None:
-    """Load one batch of whole files, each cleaned on its own."""
-    if "row_id" not in files.columns:
-        # One task reads a part from top to bottom, so this follows the order of the records.
-        position = F.struct("part", F.monotonically_increasing_id().alias("sequence"))
-        files = files.withColumn("row_id", position).drop("part")
-    load_files(files, store, tables).discard()
+@contextmanager
+def raw_arrivals(batch: DataFrame, store: Store) -> Iterator[DataFrame]:
+    """The raw rows of one batch of `csv_deliveries`. A batch of raw rows is passed on as it is."""
+    if "row_id" in batch.columns:
+        yield batch
+        return
+    with split_files(batch, REQUIRED_HEADERS) as files:
+        deliveries.report_refused(files, store.derived("refused_records"))
+        parts = Window.partitionBy("delivery")
+        arrived = F.unix_millis(F.min("modified_at").over(parts)).cast("string")
+        file_id = F.concat_ws(" ", F.lpad(arrived, 14, "0"), "delivery")
+        part_no = F.row_number().over(parts.orderBy("file_path"))
+        yield deliveries.raw_rows(files, files.files.rows, file_id, part_no)
 
 
 def start_ingest(
-    deliveries: DataFrame,
+    arrivals: DataFrame,
     store: Store,
     run: StreamRun,
     *,
@@ -62,14 +66,16 @@ def start_ingest(
 ) -> StreamingQuery:
     """Load a stream of whole files into the store, optionally keeping the forecasts current."""
 
-    def on_batch(files: DataFrame, _number: int) -> None:
-        load_arrivals(files, store, tables)
-        if refresh_forecasts:
-            together(
-                store.spark,
-                lambda: incremental.update_sales_forecast(store),
-                lambda: incremental.update_inventory_forecast(store),
-            )
-            store.forget_old_replacements()
+    def on_batch(batch: DataFrame, _number: int) -> None:
+        with store.listed_once():
+            with raw_arrivals(batch, store) as files:
+                load_files(files, store, tables).discard()
+            if refresh_forecasts:
+                together(
+                    store.spark,
+                    lambda: incremental.update_sales_forecast(store),
+                    lambda: incremental.update_inventory_forecast(store),
+                )
+                store.forget_old_replacements()
 
-    return run.start(deliveries, on_batch)
+    return run.start(arrivals, on_batch)

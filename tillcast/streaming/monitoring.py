@@ -12,14 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillcast.functions.amounts import money_sum
 from tillcast.operators import cleaning
 from tillcast.schemas import UNKNOWN_ID
-from tillcast.sources.scratch import stage
 from tillcast.sources.store import Table
-from tillcast.streaming.runtime import (
-    StreamRun,
-    first_seen_in_this_batch,
-    fold_into,
-    with_batch_time,
-)
+from tillcast.streaming.runtime import StreamRun, fold_into, marking_new_groups
 
 _TALLIES = ("row_count", "missing_ids", "invalid_dates", "invalid_values")
 
@@ -27,11 +21,8 @@ _TALLIES = ("row_count", "missing_ids", "invalid_dates", "invalid_values")
 def _arrivals(feed: DataFrame) -> DataFrame:
     rows = cleaning.typed(cleaning.conform(feed))
     bad_value = cleaning.is_unusable(rows.unit_price) | cleaning.is_unusable(rows.quantity)
-    return (
-        with_batch_time(rows)
-        .withColumns({"received_date": F.to_date("received_at"), "bad_value": bad_value})
-        .withColumn("usable", F.isnotnull("sale_date") & ~F.col("bad_value"))
-    )
+    rows = rows.withColumns({"received_date": F.to_date("received_at"), "bad_value": bad_value})
+    return rows.withColumn("usable", F.isnotnull("sale_date") & ~F.col("bad_value"))
 
 
 def start_feed_monitor(feed: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
@@ -50,10 +41,12 @@ def start_feed_monitor(feed: DataFrame, table: Table, run: StreamRun) -> Streami
             F.count_if(F.isnull("sale_date")).alias("invalid_dates"),
             F.count_if("bad_value").alias("invalid_values"),
             F.min_by("origin", "row_id").alias("first"),
-            first_seen_in_this_batch().alias("is_new"),
+            F.min("row_id").alias("first_row_id"),
+            F.max("row_id").alias("last_row_id"),
         )
     )
-    return run.start(groups, fold_into(table, _update_monitor), "update", state_on_disk=True)
+    on_batch = marking_new_groups(feed.sparkSession, run, fold_into(table, _update_monitor))
+    return run.start(groups, on_batch, "update", state_on_disk=True)
 
 
 def _update_monitor(groups: DataFrame, so_far: DataFrame | None) -> DataFrame:
@@ -104,7 +97,7 @@ def start_day_closing(
             F.min("row_id").alias("first_row_id"),
             *[F.min_by(name, "row_id").alias(name) for name in first_fields],
             F.max("received_date").alias("latest_arrival"),
-            first_seen_in_this_batch().alias("is_new"),
+            F.max("row_id").alias("last_row_id"),
         )
     )
 
@@ -120,14 +113,14 @@ def start_day_closing(
                 "late": is_late,
             }
         )
-        with stage(rows, "arrivals") as staged:
-            fold_into(days, _update_days)(staged.rows, number)
-            if late_invoices.progress() != number:
-                late = staged.rows.where("late").fillna({"invoice_id": UNKNOWN_ID})
-                shown = ("first_row_id", "invoice_id", "sale_date", "received_date", "total")
-                late_invoices.append(late.select(*shown), progress=number)
-
-    return run.start(invoices, on_batch, "update", state_on_disk=True)
+        fold_into(days, _update_days)(rows, number)
+        if late_invoices.progress() != number:
+            late = rows.where("late").fillna({"invoice_id": UNKNOWN_ID})
+            shown = ("first_row_id", "invoice_id", "sale_date", "received_date", "total")
+            late_invoices.append(late.select(*shown), progress=number)
+
+    marked = marking_new_groups(feed.sparkSession, run, on_batch)
+    return run.start(invoices, marked, "update", state_on_disk=True)
 
 
 def _update_days(arrivals: DataFrame, so_far: DataFrame | None) -> DataFrame:

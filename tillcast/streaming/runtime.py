@@ -3,12 +3,14 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillcast.session import overridden
+from tillcast.sources import filesystem
+from tillcast.sources.scratch import stage
 from tillcast.sources.store import Table
 
 # State with an entry per invoice does not fit on the heap. RocksDB keeps it on disk, and with a
@@ -74,6 +76,14 @@ def publish(table: Table, result: DataFrame, number: int) -> None:
     table.forget_old_replacements()
 
 
+def is_next_batch(table: Table, number: int) -> bool:
+    """Whether the table lacks the numbered batch, rather than having it from before a stop."""
+    included = table.progress()
+    if number not in (included, 0 if included is None else included + 1):
+        raise RuntimeError(f"The checkpoint does not belong to the table at {table.path}.")
+    return number != included
+
+
 def fold_into(
     table: Table, fold: Callable[[DataFrame, DataFrame | None], DataFrame]
 ) -> Callable[[DataFrame, int], None]:
@@ -84,25 +94,33 @@ def fold_into(
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        included = table.progress()
-        if number == included:
-            batch.write.format("noop").mode("append").save()
-        elif number == (0 if included is None else included + 1):
+        if is_next_batch(table, number):
             publish(table, fold(batch, table.read() if number else None), number)
         else:
-            raise RuntimeError(f"The checkpoint does not belong to the table at {table.path}.")
+            batch.write.format("noop").mode("append").save()
 
     return on_batch
 
 
-def first_seen_in_this_batch() -> Column:
-    """An aggregate for update mode: whether a group's rows all came in the current batch.
+def marking_new_groups(
+    spark: SparkSession, run: StreamRun, on_batch: Callable[[DataFrame, int], None]
+) -> Callable[[DataFrame, int], None]:
+    """Hand on the updated groups of a stream whose `row_id`s ascend, saying which one `is_new`.
 
-    `current_timestamp` is fixed per batch, and keeps its value when a batch is replayed.
+    Groups need their `first_row_id` and `last_row_id`. One is new if it begins after the last row
+    of all earlier batches, which is noted beside the checkpoint.
     """
-    return F.min("batch_time") == F.max("batch_time")
-
-
-def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Add the column that `first_seen_in_this_batch` aggregates."""
-    return stream.withColumn("batch_time", F.current_timestamp())
+    seen = Table(spark, filesystem.join(run.checkpoint, "last_rows"))
+
+    def marked(groups: DataFrame, number: int) -> None:
+        with stage(groups, "groups", last=F.max("last_row_id")) as staged:
+            before, after = seen.read().first() if seen.version() else (None, None)
+            if is_next_batch(seen, number):
+                ends = [end for end in (after, staged.metrics["last"]) if end is not None]
+                before, after = after, max(ends, default=None)
+                note = [F.lit(end).cast("long") for end in (before, after)]
+                publish(seen, spark.range(0, 1, 1, 1).select(note).toDF("before", "after"), number)
+            is_new = F.lit(True) if before is None else F.col("first_row_id") > before
+            on_batch(staged.rows.withColumn("is_new", is_new), number)
+
+    return marked
