@@ -6,8 +6,8 @@ shorter it gets with the toxic dictionary. A logistic curve, calibrated on texts
 dictionaries have not seen, turns the numbers of windows at each gain threshold into a probability.
 
 Most of a toxic text is ordinary language, so dictionaries of each class's most frequent strings
-would differ by chance alone. Here both end in the same common words, which cancel out, and each
-begins with the words that mark its own class. A word also marks toxic text if its stem does, so
+would differ by chance alone. Here both begin with the same common words, which cancel out, and each
+ends in the words that mark its own class. A word also marks toxic text if its stem does, so
 that the rare forms of an insult pool their evidence.
 """
 
@@ -28,7 +28,7 @@ from tillcast.sources.scratch import stage
 
 TOXIC_FROM = 0.3
 
-_COMMON_BYTES, _MARKER_BYTES = 100_000, 28_000
+_COMMON_BYTES, _MARKER_BYTES = 220_000, 28_000
 _LONGEST_WORD = 64
 _STEM_BYTES = range(5, 10)
 
@@ -49,13 +49,14 @@ _PRIOR_STRENGTH = 0.3
 
 _PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
-# zstandard seeks no match in the last bytes of its input, and stores input that barely shrinks.
-_WINDOW_END = b" " + bytes(16)
+# zstandard seeks no match in the last 16 bytes of its input, and stores input that barely shrinks.
+_WINDOW_END = b" " + bytes(40)
+_FILLER = b"\1"
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """Each dictionary's own part, the part that both end in, and the size of the windows."""
+    """Each dictionary's own part, the part that both begin with, and the size of the windows."""
 
     toxic: bytes
     ordinary: bytes
@@ -75,13 +76,13 @@ class Dictionaries:
         settings = zstandard.ZstdCompressionParameters(
             strategy=zstandard.STRATEGY_LAZY,
             window_log=20,
-            hash_log=17,
-            chain_log=17,
-            search_log=4,
+            hash_log=20,
+            chain_log=19,
+            search_log=6,
             min_match=_SHORTEST_MATCH,
             write_content_size=False,
         )
-        content = own_part + self.common
+        content = self.common + own_part + _FILLER * 8
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=settings)
         return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
@@ -131,7 +132,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = TOXIC_
 
 
 def train(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, window_words: int = 4
+    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, window_words: int = 2
 ) -> ToxicityModel:
     """Fit a model on the documents for which `labels` (doc_id, toxic) says 0 or 1.
 
@@ -202,10 +203,10 @@ class _Vocabulary:
             by_frequency = sorted(words, key=lambda word: (sum(uses[word]), word))
             return b" ".join([b"", *by_frequency, b""])[-size:]
 
-        common = packed(others, _COMMON_BYTES) + b"\1" * 8
+        common = packed(others, _COMMON_BYTES)
         toxic = packed([word for word in markers if uses[word][0]], _MARKER_BYTES)
         ordinary = packed([word for word in others if not uses[word][0]], len(toxic))
-        return *(own.rjust(len(toxic) + 8, b"\1") for own in (toxic, ordinary)), common
+        return *(own.rjust(len(toxic) + 8, _FILLER) for own in (toxic, ordinary)), common
 
 
 def _word_uses(examples: DataFrame) -> DataFrame:
