@@ -62,17 +62,22 @@ def drop_contaminated(
 def _search(
     documents: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int
 ) -> tuple[Staged, Lookup]:
-    """The scan of `_hits`, and the `spans` and `item_ids` of each contaminated text `key`."""
+    """The `_winnowed` rows that matter, and each contaminated `key`'s `spans` and `item_ids`."""
     with stage(_item_windows(benchmark, window_words, gram_words), "item-windows") as windows:
         fingerprints = windows.rows.groupBy("fingerprint").agg(
             F.collect_set(F.struct("offset", "length")).alias("extents")
         )
         lengths = [row.length for row in windows.rows.select("length").distinct().collect()]
-        with lookup(fingerprints, "item-fingerprints") as known:
-            hits = _hits(documents, known, sorted(lengths) or [window_words], gram_words)
-            scanned = stage(hits, "fingerprint-hits")
-        with lookup(windows.rows.select("window", "item_id").distinct(), "item-ids") as items:
-            return scanned, _matches(documents, scanned.rows, items)
+        with (
+            lookup(fingerprints, "item-fingerprints") as known,
+            lookup(windows.rows.select("window", "item_id").distinct(), "item-ids") as items,
+        ):
+            marks = _winnowed(documents, sorted(lengths) or [window_words], gram_words)
+            marks = marks.withColumn("fingerprint", F.shiftright("mark", _POSITION_BITS))
+            marks = known.screen(marks, "fingerprint").where("is_first OR may_match")
+            scanned = stage(marks, "fingerprints")
+            hits = known.attach(scanned.rows.where("may_match").drop("may_match"), "fingerprint")
+            return scanned, _matches(documents, hits, items)
 
 
 def _item_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
@@ -99,33 +104,11 @@ def _item_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> D
     )
 
 
-def _hits(
-    documents: DataFrame, known: Lookup, lengths: Sequence[int], gram_words: int
-) -> DataFrame:
-    """A row with the `candidates` windows for each known fingerprint in a document.
-
-    Each document also has one row that `is_first`, hit or not, so that it is split only once.
-    """
-    fingerprints = _winnowed(documents, lengths, gram_words).withColumns(
-        {"fingerprint": F.shiftright("mark", _POSITION_BITS), "position": _position(F.col("mark"))}
-    )
-    candidates = F.transform(
-        "extents",
-        lambda extent: F.struct(
-            (F.col("position") - extent.offset).alias("start"), extent.length.alias("length")
-        ),
-    )
-    return (
-        known.attach(fingerprints, "fingerprint", "left")
-        .where(F.col("is_first") | F.col("extents").isNotNull())
-        .select("doc_id", "key", "n_words", "is_first", candidates.alias("candidates"))
-    )
-
-
 def _matches(documents: DataFrame, hits: DataFrame, items: Lookup) -> Lookup:
     """Extend the hits to whole windows, and keep those that an item has word for word."""
     suspects = (
-        hits.select("doc_id", "key", "n_words", F.inline("candidates"))
+        hits.select("doc_id", "key", "n_words", "mark", F.inline("extents"))
+        .withColumn("start", _position(F.col("mark")) - F.col("offset"))
         .where("start >= 0 AND start + length <= n_words")
         .groupBy("key")
         .agg(
@@ -179,6 +162,7 @@ def _mark(word_hashes: Sequence[Column], position: Column) -> Column:
 def _winnowed(documents: DataFrame, lengths: Sequence[int], gram_words: int) -> DataFrame:
     """The least `mark` of each window of these lengths, unless the window before has the same.
 
+    Each document also has one row that `is_first`, marked or not, so that it is split only once.
     Windows are rows, because generated code hashes several times as fast as lambdas over arrays.
     Each row refers to a chunk of the text's word hashes, so its size does not grow with the text.
     """

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.membership import KeyFilter
 from tillcast.operators.skew import salted_join
 from tillcast.sources.scratch import Staged, stage
 
@@ -24,12 +25,27 @@ class Lookup(Staged):
     def attach(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join `rows` to this table. Null keys match, and no hot key of `rows` lands in one task.
 
-        A small table is broadcast. Otherwise both sides are shuffled and hot keys are salted.
+        A small table is broadcast. Otherwise only the rows that pass `screen` are shuffled, with
+        their hot keys salted.
         """
-        if (self.metrics["bytes"] or 0) > MOST_BROADCAST_BYTES:
-            return salted_join(rows, self.rows, key, how)
-        small = F.broadcast(self.rows.withColumnRenamed(key, "_key"))
-        return rows.join(small, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
+        if (self.metrics["bytes"] or 0) <= MOST_BROADCAST_BYTES:
+            small = F.broadcast(self.rows.withColumnRenamed(key, "_key"))
+            return rows.join(small, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
+        screened = self.screen(rows, key)
+        joined = salted_join(screened.where("may_match"), self.rows, key, how)
+        if how in ("left", "left_anti"):
+            joined = joined.unionByName(screened.where("NOT may_match"), allowMissingColumns=True)
+        return joined.drop("may_match")
+
+    def screen(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add `may_match`, which is false only for keys that this table lacks, without a shuffle.
+
+        It is always true if even a Bloom filter of the table's keys is too large to broadcast.
+        """
+        keys = KeyFilter.build(self.rows, key, len(self))
+        if keys.fits_broadcast:
+            return keys.probe(rows, key, "may_match")
+        return rows.withColumn("may_match", F.lit(True))
 
 
 def lookup(rows: DataFrame, label: str, **metrics: Column) -> Lookup:
