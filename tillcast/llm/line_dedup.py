@@ -147,8 +147,7 @@ class LineIndex:
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         buckets = next((run.buckets for run in self._all_runs()), partitions)
         name = f"{first:010d}-{last:010d}-{level}-{buckets}-{uuid.uuid4().hex[:8]}"
-        system, location = filesystem.locate(self.spark, filesystem.join(self.folder, name))
-        path = system.makeQualified(location).toString()
+        path = filesystem.locate(self.spark, filesystem.join(self.folder, name))[1].toString()
         with self._table_name() as table:
             writer = rows.write.bucketBy(buckets, *_HASH).sortBy(*_HASH)
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -25,8 +25,8 @@ from tillcast.functions.columns import computed_once
 
 METRICS = ("inner_product", "euclidean")
 
-# Below this squared norm, every score of two integer vectors fits 64 bits.
-_LARGEST_SQUARED_NORM = {"long": 2.0**61, "double": 1e300}
+# Below this squared norm, every inner product fits its type. Distances are up to four times that.
+_LARGEST_SQUARED_NORM = {"long": 9.2e18, "double": 1e300}
 
 _PAIRS_AT_ONCE, _VALUES_AT_ONCE = 1 << 20, 1 << 17
 
@@ -67,8 +67,9 @@ def top_k(
         raise ValueError(f"Unknown metric {metric!r}; choose from {METRICS}.")
     kinds = [rows.schema["vector"].dataType.elementType for rows in (queries, candidates)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
-    queries = _usable(queries, number).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    candidates = _usable(candidates, number)
+    limit = _LARGEST_SQUARED_NORM[number] / (4 if metric == "euclidean" else 1)
+    queries, candidates = (_usable(rows, number, limit) for rows in (queries, candidates))
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, k, metric, segment_lengths)
@@ -83,11 +84,11 @@ def top_k(
     )
 
 
-def _usable(rows: DataFrame, number: str) -> DataFrame:
+def _usable(rows: DataFrame, number: str, limit: float) -> DataFrame:
     vector = computed_once(F.col("vector").cast(f"array<{number}>"))
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return rows.select(F.col("vec_id").cast("long"), vector.alias("vector")).where(
-        F.col("vec_id").isNotNull() & (squared_norm < _LARGEST_SQUARED_NORM[number])
+        F.col("vec_id").isNotNull() & (squared_norm < limit)
     )
 
 
