@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.folders import DataFolder
-from tillcast.llm import lookups
+from tillcast.llm import lookups, near_dedup
 
 
 @pytest.fixture(scope="session")
@@ -19,3 +19,4 @@ def any_lookup_size(request, monkeypatch) -> None:
     """Runs a test also as if every lookup table were too large to broadcast."""
     if request.param == "shuffled":
         monkeypatch.setattr(lookups, "MOST_BROADCAST_BYTES", -1)
+        monkeypatch.setattr(near_dedup, "HOT_KEY_ROWS", 0)

@@ -27,7 +27,7 @@ from tillcast.llm.components import connected_components
 from tillcast.llm.darts import band_hashes, signatures, strips
 from tillcast.llm.expressions import text_key
 from tillcast.llm.lookups import Lookup, lookup
-from tillcast.operators.skew import first_per_key, salted_join
+from tillcast.operators.skew import HOT_KEY_ROWS, first_per_key, salted_join
 from tillcast.sources.scratch import stage
 
 # Leaders per bucket grow by this factor each pass, up to what Spark can pick on the map side.
@@ -165,8 +165,15 @@ class _Linker:
     def _leaders(self, members: DataFrame, count: int) -> Lookup:
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("rank")))
         first = members.withColumn("place", place).where(F.col("place") <= count)
-        leaders = F.collect_list(F.struct("rank", "group", "weight", "reach"))
-        return self.hold(lookup(first.groupBy("bucket").agg(leaders.alias("leaders")), "leaders"))
+        leaders = first.groupBy("bucket").agg(
+            F.collect_list(F.struct("rank", "group", "weight", "reach")).alias("leaders"),
+            F.struct(
+                F.min("rank").alias("rank"),
+                F.min("weight").alias("weight"),
+                F.max("reach").alias("reach"),
+            ).alias("extremes"),
+        )
+        return self.hold(lookup(leaders, "leaders"))
 
     def _follow(
         self, leaders: Lookup, members: DataFrame, contents: DataFrame, so_far: Lookup | None
@@ -175,25 +182,33 @@ class _Linker:
         led = leaders.attach(members, "bucket")
         links = self._links(led, contents)
         components = self.hold(connected_components(links.union(so_far.rows) if so_far else links))
-        rest = led.where(F.col("rank") < F.array_min("leaders.rank")).drop("leaders")
+        rest = led.where(F.col("rank") < F.col("extremes.rank")).drop("leaders", "extremes")
         rest = components.attach(rest, "node", "left")
         group = F.coalesce("component", "node")
         return components, rest.withColumn("group", group).drop("component")
 
     def _links(self, led: DataFrame, contents: DataFrame) -> DataFrame:
         """The links between members and the leaders that rank above them in another group."""
+
+        def may_link(other: Column) -> Column:
+            most_shared = F.least("reach", other.reach)
+            return self.likeness.is_reached(most_shared, F.col("weight"), other.weight)
+
         leader = F.col("leader")
-        most_shared = F.least("reach", leader.reach)
         pairs = (
-            led.withColumn("leader", F.explode("leaders"))
+            led.where(may_link(F.col("extremes")))
+            .withColumn("leader", F.explode("leaders"))
             .where((F.col("rank") < leader["rank"]) & (F.col("group") != leader.group))
-            .where(self.likeness.is_reached(most_shared, F.col("weight"), leader.weight))
+            .where(may_link(leader))
             .select(F.col("node").alias("member"), "leader.rank.node")
-            .distinct()
         )
-        pairs = self.hold(stage(pairs, "pairs")).rows
-        both = salted_join(pairs, contents, "node", "inner")
-        both = both.join(contents.toDF("member", "own"), "member")
+        pairs = self.hold(lookup(pairs.distinct(), "pairs"))
+        theirs, own = (
+            pairs.screen(contents.toDF(*names), names[0]).where("may_match").drop("may_match")
+            for names in (("node", "shingles"), ("member", "own"))
+        )
+        join = salted_join if len(pairs) > HOT_KEY_ROWS else DataFrame.join
+        both = join(pairs.rows, theirs, "node", "inner").join(own, "member")
         shared = F.size(F.array_intersect("own", "shingles"))
         linked = self.likeness.is_reached(shared, F.size("own"), F.size("shingles"))
         return both.where(linked).select("member", "node")
@@ -240,4 +255,5 @@ class _Linker:
             .drop("uses")
         )
         is_early_enough = self.likeness.is_reached(reach, F.col("weight"), reach)
-        return nodes.attach(buckets, "node").where(is_early_enough)
+        members = nodes.attach(buckets, "node").where(is_early_enough)
+        return self.hold(stage(members, "members")).rows
