@@ -1,10 +1,10 @@
 """The command line, from made-up CSV files to exports."""
 
 from tests.support.compare import assert_same_rows, records
-from tests.support.rows import DELIVERY, HEADER, counts, csv_line, feed, table, write_file
+from tests.support.rows import DELIVERY, HEADER, counts, csv_line, feed, frame, table, write_file
 from tillcast.cli import main
 from tillcast.queries import sql
-from tillcast.schemas import TABLE_SCHEMAS
+from tillcast.schemas import LOTS_SCHEMA, OFFERS_SCHEMA, TABLE_SCHEMAS
 from tillcast.session import overridden
 from tillcast.sources.database import Database
 
@@ -56,6 +56,8 @@ def test_a_store_is_loaded_corrected_and_published(spark, tmp_path, store, capsy
     call("forecast", output=output, **at)
     call("refresh", output=output, **at)
     call("export", table="forecast_sales", output=output, **at)
+    download = output / "forecast_sales_data.csv"
+    assert call("import-csv", table="forecast_sales", source=download, **at) == 0
     call("view", table="forecast_inventory", **at)
     assert "Product_name" in capsys.readouterr().out
     assert sorted(path.stem for path in output.iterdir()) == [
@@ -79,6 +81,17 @@ def test_streams_catch_up_and_end(spark, tmp_path, store):
     assert {name: store.derived(name).read().count() for name in sizes} == sizes
 
 
+def test_streamed_invoices_draw_the_stock_down(spark, tmp_path, store):
+    write_file(tmp_path / "in" / "1.csv", MARCH)
+    lot = {"branch": "A", "product_line": "Food", "units": 6}
+    frame(spark, LOTS_SCHEMA, [lot]).write.parquet(f"{store.root}/stock_on_hand.parquet")
+    frame(spark, OFFERS_SCHEMA, []).write.parquet(f"{store.root}/supplier_lead_times.parquet")
+
+    call("stream-stock", source=tmp_path / "in", store=store.root, checkpoint=tmp_path / "progress")
+    alerts = store.derived("stock_alerts").read()
+    assert alerts.select("level", "invoice_id").collect() == [("stockout", "M-3")]
+
+
 def test_a_database_is_named_by_session_settings(spark, tmp_path, store):
     source, database = write_file(tmp_path / "in.csv", DELIVERY), Database.embedded(spark)
     assert call("load-database", source=source) == 1

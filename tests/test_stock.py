@@ -3,9 +3,13 @@
 import random
 from datetime import timedelta
 
-from tests.support.rows import START, frame, table
+import pytest
+
+from tests.support.rows import START, frame, inventory_of, sales_of, table
 from tillcast.forecasting import replenishment, stock_planning
 from tillcast.operators.store_checks import unrealistic_values
+from tillcast.reports.sales import trend
+from tillcast.reports.stock import movement, sales_beside_movement
 from tillcast.schemas import LOTS_SCHEMA, OFFERS_SCHEMA
 
 
@@ -86,3 +90,15 @@ def test_a_slip_is_found_in_small_lines_and_ordinary_variation_is_not(spark):
     ]
     found = unrealistic_values(table(spark, "products", rows))["product_line", "stored_value"]
     assert sorted(found.collect()) == [("five rows", 100.0), ("no spread", 1_000_000.0)]
+
+
+def test_trend_and_stock_reports_take_a_grain_and_refuse_unknown_ones(spark):
+    sales, inventory = sales_of(spark, [1.0] * 9), inventory_of(spark, tea=[2] * 9)
+    weeks = [START, START + timedelta(7)]
+
+    revenue = trend(sales, grain="week")["week_start", "revenue"]
+    assert sorted(revenue.collect()) == list(zip(weeks, [7.0, 2.0]))
+    units = movement(inventory, sales, "week")["week_start", "stock_quantity"]
+    assert sorted(units.collect()) == list(zip(weeks, [14, 4]))
+    with pytest.raises(ValueError, match="Unknown grain"):
+        sales_beside_movement(inventory, sales, ["week", "decade"])

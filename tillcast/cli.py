@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.errors import UnusableInputError
+from tillcast.forecasting.stock_planning import stock_positions
 from tillcast.operators.cleaning import rejects
 from tillcast.operators.publishing import FORECAST_VIEWS, labels_of
 from tillcast.plans import exports, forecasts, imports, loading, maintenance, nightly
@@ -179,8 +180,10 @@ def stream_stock(
 ) -> None:
     """Load CSV files as they arrive, drawing the stock down and raising alerts."""
     files = ingest.csv_deliveries(spark, source, in_parts=in_parts)
-    opening, progress = inputs.positions(spark, store), _stream_run(checkpoint, "stock", every)
-    await_all(stock_alerts.start_stock_alerts(files, opening, Store(spark, store), progress))
+    tables, progress = Store(spark, store), _stream_run(checkpoint, "stock", every)
+    lots, offers = inputs.lots(spark, store), inputs.offers(spark, store)
+    opening = stock_positions(tables.read("products"), lots, offers)
+    await_all(stock_alerts.start_stock_alerts(files, opening, tables, progress))
 
 
 def stream_dashboards(spark: SparkSession, store: str, checkpoint: str, every: str | None) -> None:

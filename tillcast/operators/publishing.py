@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.display import display_label, iso_text
@@ -96,7 +96,7 @@ def forecasts_side_by_side(sales: DataFrame, inventory: DataFrame, hold: Hold =
     return left.join(right, "row_no", "full")
 
 
-def number_rows(rows: DataFrame, order: str, hold: Hold = keep) -> DataFrame:
+def number_rows(rows: DataFrame, order: Column | str, hold: Hold = keep) -> DataFrame:
     """Add `row_no`, counting from 1 in the given order, without moving all rows to one task.
 
     Each sorted range counts its own rows and starts where the earlier ranges end. The ranges are

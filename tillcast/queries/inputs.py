@@ -43,10 +43,15 @@ def lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(_path(data_dir, "stock_on_hand"))
 
 
+def offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each supplier delivers a product line to a branch."""
+    return spark.read.parquet(_path(data_dir, "supplier_lead_times"))
+
+
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock and reorder point of each branch and product line after the stored sales."""
-    offers = spark.read.parquet(_path(data_dir, "supplier_lead_times"))
-    return stock_positions(stored(spark, data_dir, "products"), lots(spark, data_dir), offers)
+    products = stored(spark, data_dir, "products")
+    return stock_positions(products, lots(spark, data_dir), offers(spark, data_dir))
 
 
 def trial_store(spark: SparkSession, data_dir: str) -> Store:
