@@ -59,6 +59,7 @@ def test_insults_at_the_end_of_a_very_long_text_count(spark, model):
 def test_odd_rows_stay_with_all_their_columns(spark, model):
     rows = with_clashing_columns(documents(spark, ODD_ROWS))
     assert tuples(toxicity.drop_toxic(rows, model)) == tuples(rows)
+    assert tuples(rows.where("doc_id < 903").select(model.score())) == [(0.0,)] * 3
 
 
 def test_the_model_does_not_depend_on_the_layout_of_its_examples(examples, model):

@@ -6,13 +6,13 @@ the totals per source are shuffled; the documents stay where they are read.
 """
 
 from collections.abc import Callable, Mapping
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.expressions import long_array, whole_text
+from tillcast.llm.expressions import whole_text
 from tillcast.llm.lookups import Lookup, lookup
+from tillcast.operators.publishing import number_rows
 from tillcast.sources.scratch import stage
 
 # Adds a column `weight` to a table with one row per `source`.
@@ -32,16 +32,9 @@ def cycled_weights(*cycle: float) -> Weighing:
 
     def weigh(sources: DataFrame) -> DataFrame:
         # Sources can be as many as web hosts, so they are numbered by ranges, not in one task.
-        position = F.monotonically_increasing_id() % (1 << 33)
-        ordered = sources.orderBy(F.asc_nulls_last("source")).withColumns(
-            {"part": F.spark_partition_id(), "position": position}
-        )
-        ordered = stage(ordered, "ordered-sources").rows
-        counts = dict(ordered.groupBy("part").count().collect())
-        sizes = [counts.get(part, 0) for part in range(max(counts, default=0))]
-        rank = long_array(accumulate(sizes, initial=0))[F.col("part")] + F.col("position")
-        weight = F.lit(list(map(float, cycle)))[(rank % len(cycle)).cast("int")]
-        return ordered.withColumn("weight", weight).drop("part", "position")
+        numbered = number_rows(sources, F.asc_nulls_last("source"))
+        turn = ((F.col("row_no") - 1) % len(cycle)).cast("int")
+        return numbered.withColumn("weight", F.lit(list(map(float, cycle)))[turn]).drop("row_no")
 
     return weigh
 

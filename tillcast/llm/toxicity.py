@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillcast.llm.batches import apply_to_texts
+from tillcast.llm.expressions import let
 from tillcast.sources.scratch import stage
 
 TOXIC_FROM = 0.3
@@ -64,7 +65,7 @@ class Dictionaries:
     window_words: int
 
     def features(self, text: Column | str) -> Column:
-        """For each gain threshold, the logarithm of the windows that reach it and their share."""
+        """1, the logarithms of the windows that reach each gain from 0 up, and their shares."""
 
         def prepare() -> Callable:
             tools = _match_filter(self.toxic), *map(self._compressor, (self.toxic, self.ordinary))
@@ -118,12 +119,14 @@ class ToxicityModel:
     def score(self, text: Column | str = "text") -> Column:
         """The probability that the whole text is toxic. It depends on nothing but the text.
 
-        Null, empty and wordless texts have no windows and get the model's base rate.
+        Null, empty and wordless texts have no windows and score 0.
         """
-        terms = F.zip_with(
-            self.dictionaries.features(text), F.lit(list(self.weights)), lambda x, w: x * w
-        )
-        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
+
+        def probability(features: Column) -> Column:
+            odds = sum(features[index] * weight for index, weight in enumerate(self.weights))
+            return F.when(features[1] > 0, 1 / (1 + F.exp(-odds))).otherwise(0.0)
+
+        return let(self.dictionaries.features(text), probability)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = TOXIC_FROM) -> DataFrame:
