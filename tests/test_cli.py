@@ -88,8 +88,9 @@ def test_streamed_invoices_draw_the_stock_down(spark, tmp_path, store):
     frame(spark, OFFERS_SCHEMA, []).write.parquet(f"{store.root}/supplier_lead_times.parquet")
 
     call("stream-stock", source=tmp_path / "in", store=store.root, checkpoint=tmp_path / "progress")
-    alerts = store.derived("stock_alerts").read()
-    assert alerts.select("level", "invoice_id").collect() == [("stockout", "M-3")]
+    alerts = store.derived("stock_alerts").read().select("level", "invoice_id", "balance")
+    # A line that never sold has a reorder point of 0, so it runs out before it falls below that.
+    assert sorted(alerts.collect()) == [("low", "M-4", -4), ("stockout", "M-3", 0)]
 
 
 def test_a_database_is_named_by_session_settings(spark, tmp_path, store):

@@ -1,7 +1,8 @@
 """Path handling through Hadoop's file system API, so that every URI Spark reads works here."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def join(folder: str, *names: str) -> str:
@@ -25,6 +26,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(joined.split("\0")) if joined else []
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The paths that Spark has listed for a scan, as one column. They never leave the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    return listed.select(F.regexp_replace("value", r"^(\w+):///", "$1:/"))
+
+
 def hidden_files(spark: SparkSession, pattern: str) -> list[str]:
     """The files at or directly under the pattern that Spark skips for their names.
 

@@ -26,8 +26,7 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(path, wholetext=True)
     texts = files.selectExpr("_metadata.file_path AS upload_id", "value AS csv_text")
     # A scan passes over files of no bytes, but their senders need a verdict too.
-    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "path string")
-    listed = listed.select(F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("upload_id"))
+    listed = filesystem.input_files(files).toDF("upload_id")
     empty = listed.join(texts, "upload_id", "left_anti").withColumn("csv_text", F.lit(""))
     hidden = [(name, None) for name in filesystem.hidden_files(spark, path)]
     unread = spark.createDataFrame(hidden, "upload_id string, csv_text string")
