@@ -122,18 +122,22 @@ def _numbered(lines: DataFrame) -> DataFrame:
         .select(
             *_BLOCK,
             "start",
+            "line_count",
             "lines_before",
             F.max(last_end).over(earlier).alias("end_before"),
             F.max(last_end).over(Window.partitionBy("file_path")).alias("final_end"),
         )
     )
 
-    line_no = F.col("lines_before") + F.col("place")
+    # The files are scanned twice. Were they cut differently, lines would otherwise go missing.
+    line_no = F.when(F.expr("place <= line_count"), F.expr("lines_before + place")).otherwise(
+        F.raise_error("The files or their blocks changed while they were read; try again.")
+    )
     record_end = F.when(_state_after(F.col("start")) == 0, line_no)
     previous_end = F.max(record_end).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
     first_line = F.coalesce(previous_end, "end_before", F.lit(0)) + 1
     is_unclosed = line_no > F.zeroifnull("final_end")
-    return lines.join(blocks, _BLOCK).select(
+    return lines.join(blocks, _BLOCK, "left").select(
         *given,
         line_no.alias("line_no"),
         F.when(is_unclosed, line_no).otherwise(first_line).alias("first_line"),
