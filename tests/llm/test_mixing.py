@@ -54,6 +54,29 @@ def test_each_document_is_emitted_by_its_rate(spark, any_lookup_size):
     assert_in_the_jvm(mixed)
 
 
+def test_small_sources_of_unequal_documents_come_near_their_targets(spark):
+    sizes = {n: 1 + (n // 60) ** 2 for n in range(1800)}
+    rows = documents(spark, [(n, "w " * size, f"host{n % 60}") for n, size in sizes.items()])
+    rates = mixing.source_rates(rows, mixing.cycled_weights(1), budget=0.4)
+    kept = [row.doc_id for row in mixing.mix(rows, rates).select("doc_id").collect()]
+
+    for source in rates.rows.collect():
+        taken = sum(sizes[n] for n in kept if f"host{n % 60}" == source.source)
+        assert taken == pytest.approx(source.target, rel=0.05)
+    by_length = Counter(n // 600 for n in kept)
+    assert [count / 600 for count in by_length.values()] == pytest.approx([0.4] * 3, abs=0.06)
+
+
+def test_with_one_seed_a_draw_does_not_depend_on_other_documents(spark):
+    rows = documents(spark, [(n, "some words", "web") for n in range(400)])
+
+    def kept(corpus, seed):
+        rates = mixing.source_rates(corpus, WEIGHTS, budget=0.5, seeds=[seed])
+        return tuples(mixing.mix(corpus, rates).where("doc_id < 200"))
+
+    assert kept(rows, 7) == kept(rows.where("doc_id < 200"), 7) != kept(rows, 8)
+
+
 def test_odd_rows_are_repeated_with_all_their_columns(spark):
     rows = with_clashing_columns(documents(spark, [*ODD_ROWS, (5, "unwanted", "other")]))
     rates = mixing.source_rates(rows, mixing.named_weights({None: 1}), budget=9, max_repeats=2)

@@ -3,9 +3,14 @@
 A document's size is its number of words between ASCII white space. Sizes are summed per source,
 the budget is shared by weight, and a source's target over its size is its repetition rate. Only
 the totals per source are shuffled; the documents stay where they are read.
+
+The fraction of a rate is met by one Bernoulli draw per document. In a source of few or very unequal
+documents such draws can miss the target widely, so each source tries several seeds and keeps the
+one that comes nearest. See Fuller, "Some design properties of a rejective sampling procedure"
+(2009): a document's chance stays close to the fraction unless it is much of its source.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,17 +45,61 @@ def cycled_weights(*cycle: float) -> Weighing:
 
 
 def source_rates(
-    documents: DataFrame, weigh: Weighing, budget: float = 1.0, max_repeats: float = 3.0
+    documents: DataFrame,
+    weigh: Weighing,
+    budget: float = 1.0,
+    max_repeats: float = 3.0,
+    seeds: Sequence[int] = range(64),
 ) -> Lookup:
-    """`source`, `source_size`, `target` and `rate` of each source. Null is a source too.
+    """`source`, `source_size`, `target`, `rate` and `seed` of each source. Null is a source too.
 
     The targets share `budget` times the size of the corpus by weight. None exceeds `max_repeats`
     times its source; the excess is shared again among the others, as long as there are any. A
-    source without words or weight has rate 0.
+    source without words or weight has rate 0. Of `seeds` that come equally near, the least is
+    kept. With a single seed, no document's draw depends on any other document.
+    """
+    measured = documents.select("source", _size().alias("size"), _identity().alias("identity"))
+    with (
+        stage(measured, "document-sizes") as sizes,
+        _rates(sizes.rows, weigh, budget, max_repeats) as rates,
+    ):
+        trials = [
+            F.struct(
+                F.abs(F.sum(F.col("size") * _copy_count(seed)) - F.col("target")).alias("miss"),
+                seed.alias("seed"),
+            )
+            for seed in (F.lit(number).cast("long") for number in seeds)
+        ]
+        by_source = rates.attach(sizes.rows, "source").groupBy(*rates.rows.columns)
+        seeded = by_source.agg(F.array_min(F.array(*trials)).seed.alias("seed"))
+        return lookup(seeded, "source-seeds")
+
+
+def mix(documents: DataFrame, rates: Lookup) -> DataFrame:
+    """Each row floor(rate) times, and once more with the probability of the rate's fraction.
+
+    The draw is a hash of the seed, id and text, null or not, so reruns and retried tasks agree
+    and repeated rows are each taken equally often. All columns stay as they are.
     """
-    sizes = documents.groupBy("source").agg(F.sum(_size()).alias("source_size"))
+    return _copies(documents, rates).where(F.col("copy").isNotNull()).select("row.*")
+
+
+def audit(documents: DataFrame, rates: Lookup) -> DataFrame:
+    """`doc_id`, `size`, `source_size`, `target` and the words `taken` by the copies of `mix`.
+
+    A null text has size 0. Repeated rows are reported as one, with the words taken of them all.
+    """
+    copies = _copies(documents, rates)
+    return copies.groupBy("row.doc_id", "size", "source_size", "target").agg(
+        (F.count("copy") * F.col("size")).alias("taken")
+    )
+
+
+def _rates(sizes: DataFrame, weigh: Weighing, budget: float, max_repeats: float) -> Lookup:
+    """Raise the words per unit of weight until the sources that are not full hold the rest."""
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     size, weight = F.col("source_size"), F.col("weight")
-    with stage(weigh(sizes), "source-sizes", total=F.sum(size)) as sources:
+    with stage(weigh(totals), "source-sizes", total=F.sum(size)) as sources:
         wanted = budget * (sources.metrics["total"] or 0)
         per_weight = 0.0
         while True:
@@ -69,35 +118,23 @@ def source_rates(
         return lookup(rates.drop("weight"), "source-rates")
 
 
-def mix(documents: DataFrame, rates: Lookup, seed: int = 0) -> DataFrame:
-    """Each row floor(rate) times, and once more with the probability of the rate's fraction.
-
-    The draw is a hash of the seed, id and text, null or not, so reruns and retried tasks agree
-    and repeated rows are each taken equally often. All columns stay as they are.
-    """
-    return _copies(documents, rates, seed).where(F.col("copy").isNotNull()).select("row.*")
-
-
-def audit(documents: DataFrame, rates: Lookup, seed: int = 0) -> DataFrame:
-    """`doc_id`, `size`, `source_size`, `target` and the words `taken` by the copies of `mix`.
-
-    A null text has size 0. Repeated rows are reported as one, with the words taken of them all.
-    """
-    copies = _copies(documents, rates, seed)
-    return copies.groupBy("row.doc_id", "size", "source_size", "target").agg(
-        (F.count("copy") * F.col("size")).alias("taken")
-    )
-
-
-def _copies(documents: DataFrame, rates: Lookup, seed: int) -> DataFrame:
+def _copies(documents: DataFrame, rates: Lookup) -> DataFrame:
     """Each `row` once per `copy`, or once with a null `copy` if the mix leaves it out."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2.0**53
     row = F.struct("*").alias("row")
-    rows = documents.select(row, "source", _size().alias("size"), draw.alias("draw"))
-    copies = (F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("int")).cast("int")
+    rows = documents.select(row, "source", _size().alias("size"), _identity().alias("identity"))
+    copies = _copy_count(F.col("seed"))
     numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
     return rates.attach(rows, "source", "left").withColumn("copy", F.explode_outer(numbers))
 
 
+def _copy_count(seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64("identity", seed), 11) / 2.0**53
+    return (F.floor("rate") + (draw < F.col("rate") % 1).cast("int")).cast("int")
+
+
+def _identity() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def _size() -> Column:
     return F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
