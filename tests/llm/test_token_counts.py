@@ -2,6 +2,8 @@
 
 import os
 import random
+from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_ROWS, documents, plan_of, text_of, tuples, with_clashing_columns
-from tillcast.llm.token_counts import count_tokens
+from tillcast.llm import token_counts
+from tillcast.llm.token_counts import count_tokens, frequent_pieces
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 
@@ -51,6 +54,27 @@ def test_counts_equal_the_library_whatever_the_tiers_hold(spark, name, tiers):
     assert "Exchange" not in plan_of(counted)
 
 
+def test_no_cut_falls_inside_a_pre_token(spark):
+    texts = ["".join(parts) for parts in product(" \n\x1c\xa0 's1.é—", repeat=4)]
+    texts += [f"a{chr(first)}{chr(second)}s" for first, second in product(range(128), repeat=2)]
+    counted = count_tokens(documents(spark, list(enumerate(texts))), BYTE_LEVEL)
+    expected = dict(enumerate(map(library_count(BYTE_LEVEL), texts)))
+    assert dict(counted.select("doc_id", "n_tokens").collect()) == expected
+
+
+def test_the_table_is_gathered_from_all_documents_over_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "SUMMARIES_PER_MERGE", 2)
+    texts = [f" every {n}" + " third" * (n % 3 == 0) for n in range(9000)] + [" last" * 500]
+    with frequent_pieces(documents(spark, list(enumerate(texts))).repartition(8), 3) as frequent:
+        uses = Counter(f" {word}" for text in texts for word in text.split())
+        assert dict(frequent.rows.collect()) == dict(uses.most_common(3))
+
+
+@pytest.mark.parametrize("text, tokens", [(None, 0), ("", 0), ("a", 1)])
+def test_a_corpus_of_almost_no_bytes_is_counted(spark, text, tokens):
+    assert count_tokens(documents(spark, [(1, text)]), BYTE_LEVEL).first().n_tokens == tokens
+
+
 def test_other_columns_stay_and_an_empty_table_gives_no_rows(spark):
     rows = with_clashing_columns(documents(spark, ODD_ROWS))
     assert tuples(count_tokens(rows, BYTE_LEVEL).drop("n_bytes", "n_tokens")) == tuples(rows)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-_PIECE_BYTES = 1 << 21
+_PORTION_BYTES = 1 << 21
 
 # Each row also counts as this many bytes, for the working memory that even an empty text needs.
 _ROW_BYTES = 2048
@@ -30,13 +30,15 @@ def apply_to_texts(
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for texts in batches:
-            yield pa.concat_arrays([pa.array(compute(part), arrow_type) for part in _pieces(texts)])
+            results = [pa.array(compute(part), arrow_type) for part in portions(texts)]
+            yield pa.concat_arrays(results)
 
     return over_texts(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
-def _pieces(texts: pa.Array) -> Iterator[pa.Array]:
+def portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in slices of about two megabytes."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PIECE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PORTION_BYTES)) + 1
     for start, stop in zip([0, *cuts], [*cuts, len(texts)]):
         yield texts[start:stop]

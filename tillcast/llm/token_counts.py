@@ -3,35 +3,48 @@
 A byte-level BPE tokenizer cuts a text into *pre-tokens* and encodes each on its own, so the text's
 count is the sum of their lengths. The lengths of the frequent pre-tokens come from a broadcast hash
 table. The others are encoded where they occur and kept in a bounded cache of the Python worker.
-Pre-tokens are never shuffled.
+
+Texts are cut in bulk, wherever the bytes alone prove that a pre-token ends. A *piece* is thus
+nearly always one pre-token, and else a few whole ones, which the tokenizer tells apart itself.
+
+Nothing is shuffled. To find the frequent pieces, every task keeps a summary of bounded size of all
+its texts, and the summaries are written down and merged level by level.
 """
 
+import math
 import os
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
+import re
+import string
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import lru_cache, partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tillcast.llm.batches import apply_to_texts
+from tillcast.llm.batches import apply_to_texts, portions
 from tillcast.llm.expressions import whole_text
+from tillcast.sources.scratch import Staged, stage
 
-# The pattern by which byte-level BPE cuts a text.
-_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SUMMARIES_PER_MERGE = 64
 
-# Byte-level vocabularies spell the bytes that Latin-1 does not print with letters from U+0100 on.
-_UNPRINTED = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-_SPELLING = [256 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte for byte in range(256)]
+_SUMMARY = "piece string, uses long"
 
-# Longer pre-tokens enter neither tier, which bounds the size of both.
+# Longer pieces enter neither tier, which bounds the size of both.
 _LONGEST_KEPT = 48
 
+# No pre-token goes on from one of these classes into another, or into white space. The apostrophe
+# is the exception, because of endings such as 's.
+_CLASSES = (string.ascii_letters, string.digits, string.punctuation)
+
+# The bytes with which a white space character can begin in UTF-8.
+_WHITE_SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+
 
 def count_tokens(
     documents: DataFrame,
@@ -39,34 +52,21 @@ def count_tokens(
     folder: str | None = None,
     table_entries: int = 1 << 16,
     cache_entries: int = 1 << 18,
-    table_documents: int = 4000,
 ) -> DataFrame:
     """The documents with `n_bytes` and `n_tokens` added or replaced, row for row.
 
     `tokenizer` names a tokenizers `.json` or sentencepiece `.model` file in `folder`, by default
     that of the environment variable TOKENIZER_DIR; only this process reads it. Counts equal the
     library's for the whole text, without added special tokens, truncation or padding. Null counts
-    as the empty text. Tokenizers that are not plain byte-level ones encode each text whole.
-
-    The table holds the `table_entries` most frequent pre-tokens of about `table_documents` random
-    documents. It only saves work: whatever it lacks is encoded exactly, so no count depends on it.
+    as the empty text. Texts that hold a special token are encoded whole, and so are all texts if
+    the tokenizer is not a plain byte-level one. The sizes of the two tiers affect speed only.
     """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), tokenizer)
     suffix, definition = path.suffix, path.read_bytes()
-
-    def frequent_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = _Encoder(suffix, definition), Counter()
-        for batch in batches:
-            for text in batch[0].to_pylist():
-                seen.update(encoder.pre_tokens(text) or ())
-        frequent = (piece for piece, _ in seen.most_common(table_entries))
-        kept = [piece for piece in frequent if len(piece) <= _LONGEST_KEPT]
-        lengths = pa.array(map(encoder.pre_token_length, kept), pa.int32())
-        yield pa.record_batch({"piece": pa.array(kept, pa.string()), "length": lengths})
-
-    share = min(1.0, table_documents / max(1, documents.count()))
-    drawn = documents.sample(share, seed=0).select(F.make_valid_utf8(whole_text())).repartition(1)
-    table = dict(drawn.mapInArrow(frequent_lengths, "piece string, length int").collect())
+    encoder, table = _Encoder(suffix, definition), {}
+    if encoder.is_byte_level:
+        with frequent_pieces(documents, table_entries) as frequent:
+            table = {row.piece: encoder.length(row.piece) for row in frequent.rows.collect()}
     shared = documents.sparkSession.sparkContext.broadcast({"file": definition, "table": table})
 
     def prepare() -> Callable:
@@ -74,7 +74,7 @@ def count_tokens(
         own = shared.value
         if "counter" not in own:
             own["counter"] = _TwoTiers(_Encoder(suffix, own["file"]), own["table"], cache_entries)
-        return lambda texts: list(map(own["counter"].count, texts.to_pylist()))
+        return own["counter"].counts
 
     return documents.withColumns(
         {
@@ -84,65 +84,125 @@ def count_tokens(
     )
 
 
+def frequent_pieces(documents: DataFrame, entries: int) -> Staged:
+    """At most that many rows of `piece` and `uses`: the most frequent pieces of all the texts.
+
+    Uses are too low for a piece that was at some time too rare to stay in a summary.
+    """
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = (_uses(texts) for batch in batches for texts in portions(batch[0]))
+        return _most_used(uses, entries)
+
+    def written(rows: DataFrame, compute: Callable) -> Staged:
+        return stage(rows.mapInArrow(compute, _SUMMARY), "frequent-pieces", entries=F.count("*"))
+
+    summaries = written(documents.select(F.make_valid_utf8(whole_text())), summarize)
+    while summaries.metrics["entries"] > entries:
+        with summaries as level:
+            tasks = math.ceil(level.metrics["entries"] / (entries * SUMMARIES_PER_MERGE))
+            summaries = written(level.rows.coalesce(tasks), partial(_most_used, entries=entries))
+    return summaries
+
+
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all the texts in order, and where each text's pieces start and the last end."""
+    texts = texts.cast(pa.large_string())
+    edges = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]]
+    edges = edges - edges[0]
+
+    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    is_parted, is_led = _pair_rules()
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = is_led[pairs]
+    # A space that ends one text does not lead the first word of the next.
+    is_cut[edges - 1] = False
+    is_cut[1:-1] |= is_parted[pairs]
+    is_cut[edges] = True
+
+    cuts = np.flatnonzero(is_cut)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pieces, np.searchsorted(cuts, edges)
+
+
+def _pair_rules() -> tuple[np.ndarray, np.ndarray]:
+    """For every two bytes: whether a pre-token must start at the second, and at the first."""
+    is_parted, is_led = np.zeros((2, 256, 256), bool)
+    for members in _CLASSES:
+        others = [ord(character) for character in string.printable if character not in members]
+        is_parted[np.ix_(list(members.replace("'", "").encode()), others)] = True
+    is_led[ord(" ")] = np.isin(np.arange(256), _WHITE_SPACE_LEADS, invert=True)
+    return is_parted.ravel(), is_led.ravel()
+
+
+def _uses(texts: pa.Array) -> pa.RecordBatch:
+    pieces, uses = _cut(texts)[0].value_counts().flatten()
+    counted = pa.record_batch({"piece": pieces.cast(pa.string()), "uses": uses})
+    return counted.filter(pc.less_equal(pc.utf8_length(pieces), _LONGEST_KEPT))
+
+
+def _most_used(batches: Iterable[pa.RecordBatch], entries: int) -> Iterator[pa.RecordBatch]:
+    kept = []
+    for batch in batches:
+        by_piece = pa.Table.from_batches([*kept, batch]).group_by("piece", use_threads=False)
+        totals = by_piece.aggregate([("uses", "sum")]).rename_columns(["piece", "uses"])
+        most = np.argsort(-totals["uses"].to_numpy(), kind="stable")[:entries]
+        kept = totals.take(most).to_batches()
+    yield from kept
+
+
 class _Encoder:
-    """One tokenizer's ways of counting."""
+    """One tokenizer: its `length` of a text, and whether texts may be cut into pieces for it."""
 
     def __init__(self, suffix: str, definition: bytes):
-        self._pattern = regex.compile(_PRE_TOKEN)
-        self._is_known = lru_cache(maxsize=None)(self._library_agrees_on)
-        self._is_byte_level = False
+        self.is_byte_level = False
         if suffix == ".model":
             self._encode = SentencePieceProcessor(model_proto=definition).encode
             return
         library = Tokenizer.from_buffer(definition)
         library.no_truncation()
         library.no_padding()
-        self._encode = lambda text: library.encode(text, add_special_tokens=False)
-        self._model, self._cutter = library.model, library.pre_tokenizer
+        self._encode = partial(library.encode, add_special_tokens=False)
         self._specials = [token.content for token in library.get_added_tokens_decoder().values()]
-        self._is_byte_level = (
+        cutter = library.pre_tokenizer
+        self.is_byte_level = (
             library.normalizer is None
-            and isinstance(self._cutter, pre_tokenizers.ByteLevel)
-            and self._cutter.use_regex
-            and not self._cutter.add_prefix_space
+            and isinstance(cutter, pre_tokenizers.ByteLevel)
+            and cutter.use_regex
+            and not cutter.add_prefix_space
         )
 
-    def pre_tokens(self, text: str) -> list[str] | None:
-        """The text's pre-tokens, or None if only the library can tell how it is cut."""
-        if not self._is_byte_level or any(special in text for special in self._specials):
-            return None
-        if not text.isascii() and not all(map(self._is_known, set(text))):
-            return None
-        return self._pattern.findall(text, concurrent=False)
-
-    def pre_token_length(self, piece: str) -> int:
-        return len(self._model.tokenize(piece.encode().decode("latin-1").translate(_SPELLING)))
-
-    def text_length(self, text: str) -> int:
+    def length(self, text: str) -> int:
         return len(self._encode(text))
 
-    def _library_agrees_on(self, character: str) -> bool:
-        """Whether it is a letter, digit or space to both, which may know different Unicode."""
-        probe = character.join("a1!a")
-        cuts = [span for _, span in self._cutter.pre_tokenize_str(probe)]
-        return cuts == [match.span() for match in self._pattern.finditer(probe)]
+    def rows_with_specials(self, texts: pa.Array) -> list[int]:
+        if not self._specials:
+            return []
+        pattern = "|".join(map(re.escape, self._specials))
+        return pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist()
 
 
 class _TwoTiers(dict):
-    """The broadcast table, which hands its misses to a cache of recently encoded pre-tokens."""
+    """The broadcast table, which hands its misses to a cache of recently encoded pieces."""
 
     def __init__(self, encoder: _Encoder, table: Mapping[str, int], cache_entries: int):
         self.update(table)
         self._encoder = encoder
-        self._recent = lru_cache(cache_entries)(encoder.pre_token_length)
+        self._recent = lru_cache(cache_entries)(encoder.length)
 
     def __missing__(self, piece: str) -> int:
         if len(piece) > _LONGEST_KEPT:
-            return self._encoder.pre_token_length(piece)
+            return self._encoder.length(piece)
         return self._recent(piece)
 
-    def count(self, text: str) -> int:
-        pieces = self._encoder.pre_tokens(text)
-        if pieces is None:
-            return self._encoder.text_length(text)
-        return sum(map(self.__getitem__, pieces))
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        if not self._encoder.is_byte_level:
+            return np.fromiter(map(self._encoder.length, texts.to_pylist()), np.int64)
+        pieces, starts = _cut(texts)
+        coded = pieces.dictionary_encode()
+        lengths = np.fromiter(map(self.__getitem__, coded.dictionary.to_numpy(False)), np.int64)
+        counts = np.diff(np.r_[0, lengths[coded.indices.to_numpy()].cumsum()][starts])
+        for row in self._encoder.rows_with_specials(texts):
+            counts[row] = self._encoder.length(texts[row].as_py())
+        return counts
