@@ -5,7 +5,13 @@ from datetime import datetime, timedelta
 from urllib.parse import urlsplit
 
 from tests.llm.support import assert_in_the_jvm, rows_of, tuples, with_clashing_columns
-from tillcast.llm.url_filter import ACTIONS, judge_captures, validity_intervals
+from tillcast.llm.url_filter import (
+    ACTIONS,
+    drop_blocked,
+    judge_captures,
+    nearby_intervals,
+    validity_intervals,
+)
 
 
 def day(number: int | None) -> datetime | None:
@@ -63,6 +69,39 @@ def test_verdicts_equal_a_replay_of_random_lists(spark, any_lookup_size):
     assert_in_the_jvm(judged)
 
 
+def test_a_capture_meets_little_of_a_long_history(spark):
+    listed = entries(spark, [("x", "a.test", "block", 2 * n, 2 * n + 1) for n in range(2000)])
+    fetched = captures(spark, [(n, "https://a.test", n) for n in range(4000)])
+    met = nearby_intervals(fetched, listed).groupBy("page_id").count()
+
+    assert max(row["count"] for row in met.collect()) <= 17
+    blocked = judge_captures(fetched, listed).where("verdict = 'blocked'")
+    assert sorted(row.page_id for row in blocked.collect()) == list(range(0, 4000, 2))
+
+
+def test_intervals_of_every_length_hold_from_their_start_to_just_before_their_end(spark):
+    second = 1 / 86_400
+    spans = [(start, start + second * 3**power) for start in (-30_000, 0) for power in range(23)]
+    spans += [(-30_000, None), (0, None)]
+    listed = [("x", f"h{n}.test", "block", *span) for n, span in enumerate(spans)]
+    fetched, expected = [], []
+    for n, (start, end) in enumerate(spans):
+        last = (end or 500_000) - second / 2
+        times = [start - second / 2, start, (start + last) / 2, last, end or last]
+        fetched += [(5 * n + place, f"h{n}.test", time) for place, time in enumerate(times)]
+        expected += [False, True, True, True, end is None]
+    judged = judge_captures(captures(spark, fetched), entries(spark, listed)).orderBy("page_id")
+    assert [row.verdict == "blocked" for row in judged.collect()] == expected
+
+
+def test_dropping_keeps_all_other_rows_with_their_columns(spark, any_lookup_size):
+    listed = entries(spark, [("x", "bad.test", "block", 1, 3)])
+    kept = [(1, "bad.test", 0), (2, "bad.test", None), (None, None, 2), *[(3, "good.test", 2)] * 2]
+    rows = captures(spark, [*kept, (None, "bad.test", 1), *[(3, "www.bad.test/a", 2)] * 2])
+    remaining = drop_blocked(with_clashing_columns(rows), listed)
+    assert tuples(remaining) == tuples(with_clashing_columns(captures(spark, kept)))
+
+
 def test_restated_entries_merge_into_one_interval(spark):
     rows = [("x", "*.A.test/", "block", number, None) for number in range(30)]
     rows += [("x", "a.test", "remove", 30, None), ("x", "a.test", "block", 40, 45)]

@@ -4,6 +4,11 @@ A list entry has a `list_name`, a `pattern`, an `action` ('block', 'allow' or 'r
 `effective_at` and an `expires_at` that may be null. A pattern is a domain, which covers its
 subdomains, optionally with a path, which covers everything below it. Schemes, user names, ports,
 queries, fragments and the case of hosts do not count.
+
+A capture is never joined to a rule's whole history. Time is divided into *cells* of several widths,
+each 16 times the one before, and an interval is filed under the one or two narrowest cells that are
+as long as it is. A capture looks into the cell of each width that holds its fetch time. A list's
+intervals for one rule do not overlap, so it finds at most 17 of them there.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import computed_once
 from tillcast.llm.expressions import let
-from tillcast.llm.lookups import lookup
+from tillcast.llm.lookups import Lookup, lookup
 
 # Of one list's entries for a pattern at the same instant, the later action here holds.
 ACTIONS = ("remove", "allow", "block")
@@ -22,6 +27,9 @@ _URL = (
 )
 _ADDRESS = r"^(\[.*|[0-9.]+)$"
 
+# A cell of `bits` is 2 ** bits microseconds wide. Two of the widest cover all time.
+_BITS_PER_WIDTH, _MOST_BITS = 4, 63
+
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """`list_name`, `rule`, `action`, `valid_from` and `valid_to` (exclusive; null if open).
@@ -79,26 +87,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Each capture is looked up under its domains and path prefixes, down to the depth of the longest
     rule. The join does not gather a host's captures, so a hot host costs nothing extra.
     """
-    intervals = lookup(
-        validity_intervals(entries),
-        "url-intervals",
-        labels=F.max("labels"),
-        segments=F.max("segments"),
-    )
-    depths = intervals.metrics["labels"] or 1, intervals.metrics["segments"] or 0
-    parts, fetched_at = F.col("parts"), F.col("fetched_at").cast("timestamp")
-    has_host = F.size(parts.labels) > 0
-    lookups = (
-        captures.select("page_id", "url", "fetched_at")
-        .withColumn("parts", computed_once(_parts(F.col("url"))))
-        .withColumn("host", F.when(has_host, F.array_join(parts.labels, ".")))
-        .withColumn("rule", F.explode_outer(F.when(has_host, _covering_rules(parts, *depths))))
-        .drop("parts")
-    )
-
-    in_force = (fetched_at >= F.col("valid_from")) & F.coalesce(
-        fetched_at < F.col("valid_to"), F.lit(True)
-    )
+    fetched_at = _fetch_time()
     allows = (F.col("action") == "allow").alias("allows")
     claim = F.struct("labels", "segments", allows, "valid_from", "list_name", "rule")
     verdict = (
@@ -108,15 +97,80 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .otherwise("blocked")
     )
     return (
-        intervals.attach(lookups, "rule", "left")
+        nearby_intervals(captures, entries)
+        .where("is_first OR in_force")
         .groupBy("page_id", "url", "fetched_at", "host")
-        .agg(F.max(F.when(in_force, claim)).alias("winner"))
+        .agg(F.max(F.when(F.col("in_force"), claim)).alias("winner"))
         .select("*", verdict.alias("verdict"), "winner.list_name", "winner.rule")
         .withColumn("listed_since", F.col("winner.valid_from"))
         .drop("winner")
     )
 
 
+def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows that `judge_captures` does not find blocked, with all their columns.
+
+    Invalid captures stay, and repeated rows stay repeated.
+    """
+    key = F.struct("url", "fetched_at").alias("key")
+    blocked = judge_captures(captures, entries).where("verdict = 'blocked'").select(key).distinct()
+    rows = captures.select(F.struct("*").alias("row"), key)
+    return lookup(blocked, "blocked-captures").attach(rows, "key", "left_anti").select("row.*")
+
+
+def nearby_intervals(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """The captures, joined to the `validity_intervals` in their cells, which may be `in_force`.
+
+    Every capture has a row that `is_first`, whether or not any interval is near.
+    """
+    cells = _cells(validity_intervals(entries))
+    depths = cells.metrics["labels"] or 1, cells.metrics["segments"] or 0
+    widths = F.lit(sorted(cells.metrics["widths"]) or [_MOST_BITS])
+    parts, fetched_at = F.col("parts"), _fetch_time()
+    has_host = F.size(parts.labels) > 0
+    rules = F.when(has_host, _covering_rules(parts, *depths))
+    probes = (
+        captures.select("page_id", "url", "fetched_at")
+        .withColumn("parts", computed_once(_parts(F.col("url"))))
+        .withColumn("host", F.when(has_host, F.array_join(parts.labels, ".")))
+        .select("*", F.posexplode_outer(rules).alias("rule_no", "rule"))
+        .select("*", F.posexplode(widths).alias("width_no", "bits"))
+        .withColumn("is_first", F.coalesce("rule_no", F.lit(0)) + F.col("width_no") == 0)
+        .withColumn("cell", _cell(F.unix_micros(fetched_at)))
+        .select("page_id", "url", "fetched_at", "host", "is_first", "cell")
+    )
+    has_ended = F.coalesce(fetched_at >= F.col("valid_to"), F.lit(False))
+    in_force = F.coalesce(fetched_at >= F.col("valid_from"), F.lit(False)) & ~has_ended
+    return cells.attach(probes, "cell", "left").withColumn("in_force", in_force).drop("cell")
+
+
+def _cells(intervals: DataFrame) -> Lookup:
+    """Each interval once for every `cell` that it is filed under."""
+    first = F.unix_micros("valid_from")
+    last = F.coalesce(F.unix_micros("valid_to") - 1, F.lit(2**_MOST_BITS - 1))
+    needed = F.length(F.bin(F.try_subtract(last, first)))
+    bits = F.least(F.ceil(needed / _BITS_PER_WIDTH) * _BITS_PER_WIDTH, F.lit(_MOST_BITS))
+    filed = intervals.withColumn("bits", bits.cast("int")).withColumn(
+        "cell", F.explode(F.array_distinct(F.array(_cell(first), _cell(last))))
+    )
+    return lookup(
+        filed.drop("bits"),
+        "url-intervals",
+        labels=F.max("labels"),
+        segments=F.max("segments"),
+        widths=F.collect_set("cell.bits"),
+    )
+
+
+def _cell(microseconds: Column) -> Column:
+    number = F.call_function("shiftright", microseconds, F.col("bits"))
+    return F.struct("rule", "bits", number.alias("number"))
+
+
+def _fetch_time() -> Column:
+    return F.col("fetched_at").cast("timestamp")
+
+
 def _parts(url: Column) -> Column:
     """The `labels` of the host and the `segments` of the path. An IP address is one label."""
 
