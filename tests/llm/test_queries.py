@@ -57,6 +57,10 @@ def test_the_mix_has_the_plain_targets(spark, corpus, texts):
     assert {row.doc_id: row["size"] for row in rows} == sizes
     assert all(row.target == pytest.approx(targets[sources[row.doc_id]]) for row in rows)
     assert sum(row.taken for row in rows) == pytest.approx(totals.total(), rel=0.1)
+    taken = Counter()
+    for row in rows:
+        taken[sources[row.doc_id]] += row.taken
+    assert taken == pytest.approx(targets, rel=0.1)
 
 
 def test_secret_digests_match_plain_searches(spark, corpus, texts):
