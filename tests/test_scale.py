@@ -54,10 +54,15 @@ def test_repeats_are_dropped_before_cleaning_shuffles(spark, awkward):
 
 
 def test_an_upload_is_split_once_even_under_a_filter(spark, awkward):
-    plan = plan_of(upload_checks.unreadable_files(inputs.uploads(spark, awkward.path)))
+    scanned = upload_checks.scan(inputs.uploads(spark, awkward.path))
+    plan = plan_of(upload_checks.unreadable_files(scanned))
     assert plan.count("regexp_extract_all(csv_text") == plan.count("regexp_extract(csv_text") == 1
 
 
+def test_reading_a_scan_does_not_split_the_uploads_again(spark, awkward):
+    assert "csv_text" not in plan_of(QUERIES["csv_scan"](spark, awkward.path))
+
+
 def test_validation_splits_each_upload_once(spark, awkward):
     plan = plan_of(upload_checks.verdicts(inputs.uploads(spark, awkward.path)))
     assert plan.count("FileScan") == plan.count("regexp_extract_all(csv_text") == 1

@@ -11,15 +11,18 @@ from tillcast.sources.uploads import raw_records, split_uploads
 
 
 def scan(uploads: DataFrame) -> DataFrame:
-    """Every record of every well-formed file, typed but not cleaned."""
-    records = raw_records(split_uploads(uploads).where("long_records = 0"))
-    return cleaning.typed(records.drop("extra_fields"))
+    """Every record of every well-formed file, typed but not cleaned, with its file's `fault`.
+
+    A file that gives no records has one row with a null `record_no`.
+    """
+    files = split_uploads(uploads)
+    files = files.withColumn("records", F.when(F.col("long_records") == 0, F.col("records")))
+    return cleaning.typed(raw_records(files, "fault").drop("extra_fields"))
 
 
-def unreadable_files(uploads: DataFrame) -> DataFrame:
-    """The files that `scan` takes no records from, as 'hidden', 'empty' or 'malformed'."""
-    files = split_uploads(uploads).select("upload_id", F.col("fault").alias("reason"))
-    return files.where(F.col("reason").isin("hidden", "empty", "malformed"))
+def unreadable_files(scanned: DataFrame) -> DataFrame:
+    """The files that a `scan` took no records from, as 'hidden', 'empty' or 'malformed'."""
+    return scanned.where("record_no IS NULL").select("upload_id", F.col("fault").alias("reason"))
 
 
 def raw_batch(uploads: DataFrame) -> DataFrame:

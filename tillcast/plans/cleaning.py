@@ -116,8 +116,9 @@ def report_files(files: DataFrame, key: str, report: Table) -> None:
 
 def scan_uploads(uploads: DataFrame, unreadable: Table) -> DataFrame:
     """Type every record of the uploads without cleaning, and report files that cannot be read."""
-    report_files(upload_checks.unreadable_files(uploads), "upload_id", unreadable)
-    return upload_checks.scan(uploads)
+    scanned = stage(upload_checks.scan(uploads), "scanned-uploads").rows
+    report_files(upload_checks.unreadable_files(scanned), "upload_id", unreadable)
+    return scanned.dropna(subset="record_no").drop("fault")
 
 
 def clean_uploads(uploads: DataFrame, quarantine: Table) -> CleanedBatch:
