@@ -8,9 +8,13 @@ and then chained per file, which tells each block its starting state. The rules
 fields are those of `functions.csv_text`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -21,6 +25,7 @@ from tillcast.sources.scratch import Discardable, Staged, stage
 TOO_MANY_FIELDS, UNCLOSED_QUOTE = "too_many_fields", "unclosed_quote"
 
 _BLOCK = ["file_path", "block"]
+_WALKED = dict(place="long", ends_0="boolean", nth_0="long", ends_1="boolean", nth_1="long")
 
 
 def file_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -35,9 +40,10 @@ def file_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
 @dataclass(frozen=True)
 class CsvFiles(Discardable):
-    """Staged files: their numbered lines, and one row per file with its `headers`."""
+    """Staged files: their lines, their blocks, and one row per file with its `headers`."""
 
     lines: Staged
+    blocks: Staged
     files: Staged
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
@@ -52,15 +58,16 @@ class CsvFiles(Discardable):
             csv_text.field_counts(F.array("record"))[0] > F.size("headers"), TOO_MANY_FIELDS
         )
         return (
-            _joined(self.lines.rows)
+            _joined(_numbered(self.lines.rows, self.blocks.rows).drop("header_end"))
             .join(by_block, _BLOCK)
             .where("line_no > header_line")
             .withColumns({"fields": csv_text.fields_of("record"), "fault": fault})
         )
 
     def discard(self) -> None:
-        """Free the staged lines and files."""
+        """Free the staged lines, blocks and files."""
         self.lines.discard()
+        self.blocks.discard()
         self.files.discard()
 
 
@@ -70,78 +77,116 @@ def split_files(lines: DataFrame, required: Sequence[str]) -> CsvFiles:
     Further columns must describe the file. The metric `lacking` of the files names one such file
     and those headers, if there is any.
     """
-    numbered = stage(_numbered(lines), "csv-lines")
+    walked = stage(_walked(lines), "csv-lines", codec="zstd")
+    blocks = stage(_blocks(walked.rows), "csv-blocks")
+    tops = _numbered(walked.rows, blocks.rows).where("header_end IS NULL OR line_no <= header_end")
+    listed = blocks.rows.groupBy("file_path").agg(F.collect_list("block").alias("blocks"))
     files = (
-        _joined(numbered.rows)
+        _joined(tops)
         .groupBy(*lines.drop("block", "line").columns)
         .agg(
             F.min("line_no").alias("header_line"),
             csv_text.fields_of(F.min_by("record", "line_no")).alias("headers"),
-            F.collect_set("block").alias("blocks"),
         )
+        .join(listed, "file_path")
         .withColumn("lacking", csv_text.absent_headers("headers", tuple(required)))
     )
     example = F.min(F.when(F.size("lacking") > 0, F.struct("file_path", "lacking")))
-    return CsvFiles(numbered, stage(files, "csv-files", lacking=example))
+    return CsvFiles(walked, blocks, stage(files, "csv-files", lacking=example))
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """The lines with their `line_no`, from 1, and the `first_line` of their record."""
+def _walked(lines: DataFrame) -> DataFrame:
+    """The lines with their `place` in the block, from 1, and their part in a record.
+
+    For either state in which the block may start, `ends_<state>` says whether the line ends a
+    record, and `nth_<state>` which of that record's lines in the block it is. One task reads a
+    block from top to bottom, so this needs neither a shuffle nor a sort.
+    """
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            differs = pc.or_(*[pc.not_equal(batch[key][1:], batch[key][:-1]) for key in _BLOCK])
+            cuts = np.flatnonzero(differs.to_numpy(zero_copy_only=False)) + 1
+            yield from (batch[low:high] for low, high in pairwise([0, *cuts, len(batch)]))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = None
+        for piece in pieces(batches):
+            if (own_block := [piece[key][0].as_py() for key in _BLOCK]) != block:
+                block, seen, states, last_ends = own_block, 0, [0, 1], [0, 0]
+            outside, inside = piece["from_outside"].to_numpy(), piece["from_inside"].to_numpy()
+            steps = np.arange(1, len(piece) + 1)
+            flips = np.cumsum(outside > inside)
+            last_forced = np.maximum.accumulate(steps * (outside == inside))
+            places, seen = seen + steps, seen + len(piece)
+            found = {"place": places}
+            for start in (0, 1):
+                anchors = np.append(states[start], outside + flips)
+                after = (anchors[last_forced] + flips) % 2
+                ends = np.maximum.accumulate(np.append(last_ends[start], places * (after == 0)))
+                found |= {f"ends_{start}": after == 0, f"nth_{start}": places - ends[:-1]}
+                states[start], last_ends[start] = after[-1], ends[-1]
+            yield pa.record_batch({name: piece[name] for name in given} | found)
+
     given = lines.columns
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    in_block = Window.partitionBy(*_BLOCK).orderBy("sequence")
-    lines = lines.withColumns(
-        {
-            # One task reads a block from top to bottom, so this follows the order of its lines.
-            "sequence": F.monotonically_increasing_id(),
-            "from_outside": csv_text.ends_in_quotes("line").cast("int"),
-            "from_inside": csv_text.ends_in_quotes(F.concat(F.lit('"'), "line")).cast("int"),
-        }
-    )
+    reopened = csv_text.ends_in_quotes(F.concat(F.lit('"'), "line"))
+    effects = {
+        "from_outside": csv_text.ends_in_quotes("line").cast("int"),
+        "from_inside": (~F.col("line").contains('"') | reopened).cast("int"),
+    }
+    added = ", ".join(f"{name} {kind}" for name, kind in _WALKED.items())
+    return lines.withColumns(effects).mapInArrow(walk, f"{lines.schema.toDDL()}, {added}")
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each block of the `_walked` lines, with its `start` state and the `lines_before` it.
+
+    `end_before` is the last earlier line that ends a record, `final_end` the file's last such
+    line, and `header_end` the one that ends the file's first record that is not empty.
+    """
+    has_text = ~F.col("line").isin("", "\r")
+    facts = []
+    for start in (0, 1):
+        end = F.when(F.col(f"ends_{start}"), F.col("place"))
+        facts.append(F.min(F.when(has_text, end)).alias(f"first_{start}"))
+        facts.append(F.max(end).alias(f"last_{start}"))
+    blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("line_count"), *facts)
+
+    from_outside, from_inside = (F.expr(f"int(NOT last_{s} <=> line_count)") for s in (0, 1))
     flips = (from_outside > from_inside).cast("int")
     forced = F.when(from_outside == from_inside, from_outside)
-    lines = _chained(lines, flips, forced, in_block)
-    lines = lines.withColumn("place", F.row_number().over(in_block))
-
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.count("*").alias("line_count"),
-        F.max("flips").alias("own_flips"),
-        F.max_by((F.col("anchor") + F.col("flips")) % 2, "place").alias("own_forced"),
-        *[
-            F.max(F.when(_state_after(F.lit(start)) == 0, F.col("place"))).alias(f"end_{start}")
-            for start in (0, 1)
-        ],
-    )
-    in_file = Window.partitionBy("file_path").orderBy("block")
+    whole_file = Window.partitionBy("file_path")
+    in_file = whole_file.orderBy("block")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    last_end = F.col("lines_before") + F.expr("if(start = 0, end_0, end_1)")
-    blocks = (
-        _chained(blocks, F.col("own_flips"), F.col("own_forced"), in_file)
+    first_end = F.expr("lines_before + if(start = 0, first_0, first_1)")
+    last_end = F.expr("lines_before + if(start = 0, last_0, last_1)")
+    return (
+        _chained(blocks, flips, forced, in_file)
         .withColumn("start", F.lag(_state_after(F.lit(0)), 1, 0).over(in_file))
         .withColumn("lines_before", F.zeroifnull(F.sum("line_count").over(earlier)))
         .select(
             *_BLOCK,
             "start",
-            "line_count",
             "lines_before",
             F.max(last_end).over(earlier).alias("end_before"),
-            F.max(last_end).over(Window.partitionBy("file_path")).alias("final_end"),
+            F.max(last_end).over(whole_file).alias("final_end"),
+            F.min(first_end).over(whole_file).alias("header_end"),
         )
     )
 
-    # The files are scanned twice. Were they cut differently, lines would otherwise go missing.
-    line_no = F.when(F.expr("place <= line_count"), F.expr("lines_before + place")).otherwise(
-        F.raise_error("The files or their blocks changed while they were read; try again.")
-    )
-    record_end = F.when(_state_after(F.col("start")) == 0, line_no)
-    previous_end = F.max(record_end).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+
+def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The `_walked` lines with their `line_no`, from 1, and the `first_line` of their record."""
+    line_no, nth = F.expr("lines_before + place"), F.expr("if(start = 0, nth_0, nth_1)")
+    previous_end = F.when(nth < F.col("place"), line_no - nth)
     first_line = F.coalesce(previous_end, "end_before", F.lit(0)) + 1
     is_unclosed = line_no > F.zeroifnull("final_end")
-    return lines.join(blocks, _BLOCK, "left").select(
-        *given,
+    return lines.join(blocks, _BLOCK).select(
+        *lines.drop(*_WALKED).columns,
+        "header_end",
         line_no.alias("line_no"),
         F.when(is_unclosed, line_no).otherwise(first_line).alias("first_line"),
-        record_end.isNotNull().alias("ends_record"),
+        F.expr("if(start = 0, ends_0, ends_1)").alias("ends_record"),
         is_unclosed.alias("is_unclosed"),
     )
 

@@ -74,16 +74,17 @@ def keep(staged: Staged) -> Staged:
     return staged
 
 
-def stage(rows: DataFrame, label: str, **metrics: Column) -> Staged:
+def stage(rows: DataFrame, label: str, *, codec: str | None = None, **metrics: Column) -> Staged:
     """Compute the rows once into a new scratch folder and read them from there.
 
     The named aggregates in `metrics` are gathered during the write, at no extra pass.
+    `codec` names another Parquet compression than the session's.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *[value.alias(name) for name, value in metrics.items()])
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     observed = observation.get if metrics else {}
     return Staged(spark.read.schema(rows.schema).parquet(path), observed, path)
