@@ -172,6 +172,28 @@ def test_each_stock_alert_is_raised_once_across_restarts(spark, tmp_path, store,
     assert store.derived("stock_balances").read().first().balance == -9
 
 
+def test_only_the_sales_of_pairs_that_alert_are_put_in_order(
+    spark, tmp_path, store, catch_up, monkeypatch
+):
+    ordered, with_running_sum = [], stock_alerts.with_running_sum
+
+    def noting(rows, *arguments):
+        ordered.extend(row.product_line for row in rows.collect())
+        return with_running_sum(rows, *arguments)
+
+    monkeypatch.setattr(stock_alerts, "with_running_sum", noting)
+    schema = "branch string, product_line string, on_hand long, reorder_point long"
+    opening = spark.createDataFrame([("A", "Food", 10, 6)], schema)
+    sales = feed(spark, {"invoice_id": "a"}, {"invoice_id": "b", "product_line": "Toys"})
+    sales.write.parquet(str(tmp_path / "in"))
+    files = parquet_stream(spark, str(tmp_path / "in"), FEED_SCHEMA)
+    catch_up(lambda run: stock_alerts.start_stock_alerts(files, opening, store, run))
+
+    alerts = store.derived("stock_alerts").read().select("level", "invoice_id", "balance")
+    assert sorted(alerts.collect()) == [("low", "b", -1), ("stockout", "b", -1)]
+    assert ordered == ["Toys"]
+
+
 def test_daily_sales_follow_the_store_and_restate_old_days(spark, store, catch_up):
     def start(run):
         return dashboards.start_daily_sales(appends(store, "sales"), store.derived("daily"), run)

@@ -8,6 +8,7 @@ from tillcast.forecasting.history import SHELF_KEYS
 from tillcast.operators.skew import first_per_key, with_running_sum
 from tillcast.plans.cleaning import clean_files
 from tillcast.plans.loading import plan_load
+from tillcast.sources.scratch import stage
 from tillcast.sources.store import Store
 from tillcast.streaming.ingest import raw_arrivals
 from tillcast.streaming.runtime import StreamRun, is_next_batch, publish
@@ -43,24 +44,37 @@ def start_stock_alerts(
                 before = balances.read() if number else opening
                 sold = plan.rows.where("to_sales").dropna(subset=list(SHELF_KEYS))
                 if is_next_batch(alerts, number):
-                    alerts.append(_raised(sold, before), progress=number)
+                    with stage(_about_to_alert(sold, before), "alerting-pairs") as alerting:
+                        alerts.append(_raised(sold, alerting.rows), progress=number)
                 publish(balances, _drawn_down(sold, before), number)
             plan.apply(store)
 
     return run.start(arrivals, on_batch)
 
 
-def _raised(sold: DataFrame, balances: DataFrame) -> DataFrame:
-    """Balances never rise, so the first row below a level raises it, unless an earlier one has."""
-    stretch = F.struct("file_id", F.floor(F.col("row_id") / _ROWS_PER_STRETCH))
-    drawn = with_running_sum(sold, balances, SHELF_KEYS, stretch, "row_id", "quantity")
+def _about_to_alert(sold: DataFrame, balances: DataFrame) -> DataFrame:
+    """The balances of the pairs that the sales take below a level; only their order matters."""
+    totals = sold.groupBy(*SHELF_KEYS).agg(F.sum("quantity").alias("running_sum"))
+    below = _newly_below(totals.join(balances, list(SHELF_KEYS), "left"))
+    return below.select(*balances.columns).distinct()
+
+
+def _newly_below(drawn: DataFrame) -> DataFrame:
+    """A row for each `level` not yet raised that drawing the `running_sum` falls below."""
     levels = F.create_map(F.lit("low"), "reorder_point", F.lit("stockout"), F.lit(1))
-    below = (
+    return (
         drawn.fillna({"balance": 0, "reorder_point": 0, "sold": False})
         .select("*", F.explode(levels).alias("level", "least"))
         .where("balance - running_sum < least AND NOT (sold AND balance < least)")
-        .withColumn("balance", F.col("balance") - F.col("running_sum"))
     )
+
+
+def _raised(sold: DataFrame, balances: DataFrame) -> DataFrame:
+    """The alerts of the pairs in `balances`, which never rise: each level's first row below it."""
+    stretch = F.struct("file_id", F.floor(F.col("row_id") / _ROWS_PER_STRETCH))
+    watched = sold.join(balances, list(SHELF_KEYS), "left_semi")
+    drawn = with_running_sum(watched, balances, SHELF_KEYS, stretch, "row_id", "quantity")
+    below = _newly_below(drawn).withColumn("balance", F.col("balance") - F.col("running_sum"))
     return first_per_key(below, [*SHELF_KEYS, "level"], ["file_id", "row_id"]).select(
         *SHELF_KEYS, "level", "row_id", "invoice_id", "balance", "reorder_point"
     )
