@@ -6,7 +6,12 @@ from contextlib import contextmanager
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# A file stream lists its whole inbox at every trigger. Spark would start one task per folder for
+# that, up to 10,000, and starting a task takes far longer than listing a folder.
+FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+
 DEFAULTS = {
+    **FEW_LISTING_TASKS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
